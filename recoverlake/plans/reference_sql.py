@@ -1,0 +1,26 @@
+"""Plain-SQL statements of what the queries compute, for cross-checking.
+
+Each ``<name>.sql`` file in ``sql/`` holds the final part of one query; the
+shared ``silver_tables.sql`` states the silver cleansing rules as common
+table expressions over the six raw tables (registered as views under their
+own names). The statements are written for DuckDB.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+PREFIX_FILE = "silver_tables.sql"
+
+
+def available() -> list[str]:
+    """Names of the queries that have a SQL statement."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.name != PREFIX_FILE)
+
+
+def reference_sql(name: str) -> str:
+    """The complete statement for ``name``: shared silver CTEs plus its body."""
+    prefix = (SQL_DIR / PREFIX_FILE).read_text().strip()
+    body = (SQL_DIR / f"{name}.sql").read_text().strip()
+    return f"WITH {prefix}\n{body}"
