@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoverlake.operators import cleanse, kpis
+from recoverlake.operators import analytics, cleanse, kpis
 from recoverlake.plans.context import load_raw, load_silver
 
 # ---------------------------------------------------------------- silver
@@ -114,3 +114,148 @@ def total_cash_collected(spark: SparkSession, root: str) -> DataFrame:
     """Grand total of clean cash collected."""
     s = load_silver(spark, root)
     return kpis.total_cash_collected(s.payments, s.settlements)
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def _s(spark: SparkSession, root: str):
+    return load_silver(spark, root)
+
+
+def account_360(spark: SparkSession, root: str) -> DataFrame:
+    """One wide summary row per clean account."""
+    raw = load_raw(spark, root)
+    s = cleanse.SilverTables.cleanse(raw)
+    return analytics.account_360(s.accounts, s.activities, s.ptps, s.payments, s.settlements,
+                                 raw.plain("debtors"))
+
+
+def account_cash_waterfall(spark: SparkSession, root: str) -> DataFrame:
+    """Balances against cash received per clean account."""
+    s = _s(spark, root)
+    return analytics.account_cash_waterfall(s.accounts, s.payments, s.settlements)
+
+
+def debtor_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Exposure and cash collected per debtor."""
+    s = _s(spark, root)
+    return analytics.debtor_exposure(s.accounts, s.payments, s.settlements)
+
+
+def cash_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    """Cash collected and book share per assigned agent."""
+    s = _s(spark, root)
+    return analytics.cash_by_agent(s.accounts, s.payments, s.settlements)
+
+
+def recovery_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Recovery and cash per debtor region."""
+    raw = load_raw(spark, root)
+    s = cleanse.SilverTables.cleanse(raw)
+    return analytics.recovery_by_region(s.accounts, raw.plain("debtors"), s.payments, s.settlements)
+
+
+def recovery_by_debtor_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Recovery per debtor age band and employment status."""
+    raw = load_raw(spark, root)
+    s = cleanse.SilverTables.cleanse(raw)
+    return analytics.recovery_by_debtor_segment(s.accounts, raw.plain("debtors"))
+
+
+def recovery_by_creditor(spark: SparkSession, root: str) -> DataFrame:
+    """Recovery per normalised original creditor."""
+    return analytics.recovery_by_creditor(_s(spark, root).accounts)
+
+
+def account_status_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Clean accounts and balances per stored status."""
+    return analytics.account_status_distribution(_s(spark, root).accounts)
+
+
+def ptp_kept_rate_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    """Kept rate per assigned agent."""
+    s = _s(spark, root)
+    return analytics.ptp_kept_rate_by_agent(s.ptps, s.accounts)
+
+
+def discount_effect_on_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Recovery of settled accounts per discount band."""
+    s = _s(spark, root)
+    return analytics.discount_effect_on_recovery(s.settlements, s.accounts)
+
+
+def right_party_contact_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Right-party contact rate per agent."""
+    return analytics.right_party_contact_rate(_s(spark, root).activities)
+
+
+def agent_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts and promises per agent per day."""
+    return analytics.agent_activity_daily(_s(spark, root).activities)
+
+
+def channel_outcome_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Promise and payment conversion per contact channel."""
+    return analytics.channel_outcome_conversion(_s(spark, root).activities)
+
+
+def monthly_activity_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts per month and channel."""
+    return analytics.monthly_activity_volume(_s(spark, root).activities)
+
+
+def payment_method_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Payments per month and method."""
+    return analytics.payment_method_mix_monthly(_s(spark, root).payments)
+
+
+def duplicate_payment_suspects(spark: SparkSession, root: str) -> DataFrame:
+    """Payments that look captured twice under different ids."""
+    return analytics.duplicate_payment_suspects(_s(spark, root).payments)
+
+
+def most_contacted_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most contacted accounts."""
+    return analytics.most_contacted_accounts(_s(spark, root).activities, k=20)
+
+
+def ptp_amount_share(spark: SparkSession, root: str) -> DataFrame:
+    """Promise size against the account balance floored at 100."""
+    s = _s(spark, root)
+    return analytics.ptp_amount_share(s.ptps, s.accounts)
+
+
+def enrich_activities_with_account(spark: SparkSession, root: str) -> DataFrame:
+    """Clean activities with their account's agent and balances."""
+    s = _s(spark, root)
+    return analytics.enrich_activities_with_account(s.activities, s.accounts)
+
+
+def settlement_balance_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Settlements whose balance differs from their account's."""
+    s = _s(spark, root)
+    return analytics.settlement_balance_mismatch(s.settlements, s.accounts)
+
+
+def settlement_amount_check(spark: SparkSession, root: str) -> DataFrame:
+    """Settlements whose amount is not balance less discount."""
+    return analytics.settlement_amount_check(_s(spark, root).settlements)
+
+
+def cash_report_text(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly cash as rand report text."""
+    s = _s(spark, root)
+    return analytics.cash_report_text(kpis.monthly_cash_collected(s.payments, s.settlements))
+
+
+def days_to_first_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Days from placement to first clean payment per account."""
+    s = _s(spark, root)
+    return analytics.days_to_first_payment(s.accounts, s.payments)
+
+
+def placement_cohort_liquidation(spark: SparkSession, root: str) -> DataFrame:
+    """Vintage liquidation curve by placement month."""
+    s = _s(spark, root)
+    return analytics.placement_cohort_liquidation(s.accounts, s.payments, s.settlements)

@@ -38,7 +38,7 @@ payments_clean AS (
 settlements_clean AS (
     SELECT settlement_id, account_id, TRY_CAST(original_balance AS DECIMAL(18,2)) AS original_balance,
            TRY_CAST(settled_amount AS DECIMAL(18,2)) AS settled_amount,
-           CASE WHEN isfinite(discount_pct) THEN discount_pct END AS discount_pct,
+           discount_pct,
            settlement_date, approved_by
     FROM settlements s
     WHERE settled_amount > 0 AND isfinite(settled_amount)
