@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoverlake.operators import analytics, cleanse, kpis
+from recoverlake.operators import analytics, cleanse, kpis, timeline
 from recoverlake.plans.context import load_raw, load_silver
 
 # ---------------------------------------------------------------- silver
@@ -259,3 +259,52 @@ def placement_cohort_liquidation(spark: SparkSession, root: str) -> DataFrame:
     """Vintage liquidation curve by placement month."""
     s = _s(spark, root)
     return analytics.placement_cohort_liquidation(s.accounts, s.payments, s.settlements)
+
+
+# ---------------------------------------------------------------- timelines
+
+
+def contact_frequency_breach(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts contacted more than three times within seven days."""
+    return timeline.contact_frequency_breach(_s(spark, root).activities, limit=3, span_days=7)
+
+
+def account_contact_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Contact sessions per account split by gaps of more than two days."""
+    return timeline.account_contact_sessions(_s(spark, root).activities, gap_days=2)
+
+
+def last_contact_before_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Latest contact on or before each clean payment."""
+    s = _s(spark, root)
+    return timeline.last_contact_before_payment(s.payments, s.activities)
+
+
+def channel_payment_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Payments attributed to the channel of the last contact within 30 days."""
+    s = _s(spark, root)
+    return timeline.channel_payment_attribution(
+        timeline.last_contact_before_payment(s.payments, s.activities), window_days=30)
+
+
+def broken_promise_followup(spark: SparkSession, root: str) -> DataFrame:
+    """Broken promises without a contact in the following seven days."""
+    s = _s(spark, root)
+    return timeline.broken_promise_followup(s.ptps, s.activities, s.accounts, days=7)
+
+
+def wrong_number_skip_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with three or more wrong-number attempts."""
+    return timeline.wrong_number_skip_trace(_s(spark, root).activities, min_wrong=3)
+
+
+def ptp_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Promises checked against payments made inside their window."""
+    s = _s(spark, root)
+    return timeline.ptp_payment_reconciliation(s.ptps, s.payments)
+
+
+def payment_allocation_to_promises(spark: SparkSession, root: str) -> DataFrame:
+    """First-in first-out allocation of payments to promises per account."""
+    s = _s(spark, root)
+    return timeline.payment_allocation_to_promises(s.ptps, s.payments)
