@@ -11,7 +11,12 @@ from recoverlake.sources.raw import RawTables
 
 
 def load_raw(spark: SparkSession, root: str) -> RawTables:
-    """The six raw feeds under ``root`` (one Parquet table each)."""
+    """The six raw feeds under ``root`` (one Parquet table each).
+
+    Dates, months and hours are defined in UTC, so the session time zone is
+    pinned to UTC before any plan is built.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return RawTables.load(spark, root)
 
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoverlake.operators import analytics, cleanse, kpis, timeline
+from recoverlake.operators import analytics, checks, cleanse, kpis, timeline
 from recoverlake.plans.context import load_raw, load_silver
+from recoverlake.sources.schemas import TABLES
 
 # ---------------------------------------------------------------- silver
 
@@ -308,3 +309,31 @@ def payment_allocation_to_promises(spark: SparkSession, root: str) -> DataFrame:
     """First-in first-out allocation of payments to promises per account."""
     s = _s(spark, root)
     return timeline.payment_allocation_to_promises(s.ptps, s.payments)
+
+
+# ---------------------------------------------------------------- checks
+
+
+def _raw_plain(spark: SparkSession, root: str) -> dict:
+    raw = load_raw(spark, root)
+    return {t: raw.plain(t) for t in TABLES}
+
+
+def raw_schema_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Raw tables checked against their declared schemas and domains."""
+    return checks.raw_schema_validation(_raw_plain(spark, root))
+
+
+def data_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Column profile of every raw table."""
+    return checks.data_quality_profile(_raw_plain(spark, root))
+
+
+def recompute_debt_age(spark: SparkSession, root: str) -> DataFrame:
+    """Days overdue and bucket recomputed against 2026-06-01."""
+    return checks.recompute_debt_age(_s(spark, root).accounts)
+
+
+def ptp_due_status(spark: SparkSession, root: str) -> DataFrame:
+    """Promise due state against 2026-06-01 and whether the status fits."""
+    return checks.ptp_due_status(_s(spark, root).ptps)
