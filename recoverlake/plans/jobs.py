@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoverlake.operators import analytics, checks, cleanse, kpis, timeline
+from recoverlake.plans import refresh
 from recoverlake.plans.context import load_raw, load_silver
-from recoverlake.sources.schemas import TABLES
+from recoverlake.session import fresh_work_dir
+from recoverlake.sources.schemas import CLEANSED_TABLES, TABLES
 
 # ---------------------------------------------------------------- silver
 
@@ -337,3 +339,42 @@ def recompute_debt_age(spark: SparkSession, root: str) -> DataFrame:
 def ptp_due_status(spark: SparkSession, root: str) -> DataFrame:
     """Promise due state against 2026-06-01 and whether the status fits."""
     return checks.ptp_due_status(_s(spark, root).ptps)
+
+
+# ---------------------------------------------------------------- layered refresh
+
+
+def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land the six raw tables in a fresh bronze layer; rows per table."""
+    run = refresh.RefreshRun(spark, fresh_work_dir(spark, "bronze"), _now())
+    counts = refresh.bronze_ingest(run, load_raw(spark, root))
+    return spark.createDataFrame(list(counts.items()), "table_name string, rows_ingested bigint")
+
+
+def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver from the raw tables, then the five gold tables from the
+    stored silver tables; report their row counts and the kept rate."""
+    run = refresh.RefreshRun(spark, fresh_work_dir(spark, "gold"), _now())
+    silver = load_silver(spark, root, run.run_ts)
+    for t in CLEANSED_TABLES:
+        run.write(silver.get(t), "silver", refresh.SILVER_NAMES[t])
+    counts, rate = refresh.gold_refresh(run, refresh.silver_tables(run))
+    return refresh.gold_report(spark, counts, rate)
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Raw to bronze to silver to gold in a fresh output folder."""
+    return refresh.full_refresh(spark, root, fresh_work_dir(spark, "refresh"), run_ts=_now())
+
+
+def refresh_restart_after_failure(spark: SparkSession, root: str) -> DataFrame:
+    """A refresh stopped after its eighth write (mid-silver), resumed with the
+    same run time; rows of every table of the three layers afterwards."""
+    return refresh.restart_drill(spark, root, fresh_work_dir(spark, "restart"), stop_after=8,
+                                 run_ts=_now())
+
+
+def _now():
+    import datetime as dt
+
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
