@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoverlake.operators import analytics, checks, cleanse, kpis, timeline
+from recoverlake.operators import analytics, approx, checks, cleanse, kpis, models, timeline
 from recoverlake.plans import refresh
 from recoverlake.plans.context import load_raw, load_silver
 from recoverlake.session import fresh_work_dir
@@ -378,3 +378,40 @@ def _now():
     import datetime as dt
 
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+# ---------------------------------------------------------------- approximate and learned
+
+
+def approx_accounts_contacted_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct accounts contacted per month."""
+    return approx.approx_accounts_contacted_monthly(_s(spark, root).activities)
+
+
+def approx_balance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate current-balance quantiles per debt age bucket."""
+    return approx.approx_balance_quantiles(_s(spark, root).accounts)
+
+
+def approx_heavy_contact_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts holding at least 1% of all raw contact attempts."""
+    return approx.heavy_contact_accounts(load_raw(spark, root).plain("collection_activities"))
+
+
+def ptp_kept_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Kept probability for every distinct clean promise."""
+    raw = load_raw(spark, root)
+    s = cleanse.SilverTables.cleanse(raw)
+    return models.ptp_kept_propensity(s.ptps, s.accounts, raw.plain("debtors"))
+
+
+def debtor_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """Behaviour segments of debtors."""
+    s = _s(spark, root)
+    return models.debtor_segmentation(s.accounts, s.activities, s.payments, s.settlements)
+
+
+def cash_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Cash forecast for the next three months."""
+    s = _s(spark, root)
+    return models.cash_forecast(s.payments, s.settlements, horizon=3)
