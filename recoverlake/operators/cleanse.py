@@ -172,10 +172,11 @@ def first_order_per_key(valid_accounts: DataFrame) -> DataFrame:
         F.min(F.struct(*ORDER_COLS)).alias("_first"))
 
 
-def quarantine(raw: RawTables, silver: SilverTables) -> DataFrame:
+def quarantine(raw: RawTables, keys: DataFrame) -> DataFrame:
     """Every rejected input row with the first rule it failed.
 
-    Output keeps the full original row in ``row`` (a struct) next to
+    ``keys`` are the clean account ids (see :func:`account_keys`). Output
+    keeps the full original row in ``row`` (as JSON text) next to
     ``table_name``, ``record_id`` (the row's first column), ``account_id``
     and ``reason``: ``bad_amount``, ``duplicate_key`` (accounts) or
     ``orphan`` (children, checked before the amount).
@@ -195,7 +196,7 @@ def quarantine(raw: RawTables, silver: SilverTables) -> DataFrame:
         F.to_json(F.struct(*data_cols)).alias("row"),
     ).where(F.col("reason").isNotNull())
     parts = [out]
-    keys = silver.keys.select(F.col("_key"), F.lit(True).alias("_hit"))
+    keys = keys.select(F.col("_key"), F.lit(True).alias("_hit"))
     for t in ["collection_activities", "ptps", "payments", "settlements"]:
         child = raw.get(t)
         cols = [c for c in child.columns if c not in ORDER_COLS]

@@ -54,7 +54,7 @@ def silver_reject_counts(spark: SparkSession, root: str) -> DataFrame:
 def rejected_rows_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected row with the first rule it failed."""
     raw = load_raw(spark, root)
-    q = cleanse.quarantine(raw, cleanse.SilverTables.cleanse(raw))
+    q = cleanse.quarantine(raw, cleanse.SilverTables.cleanse(raw).keys)
     return q.select("table_name", "record_id", "account_id", "reason")
 
 

@@ -19,6 +19,8 @@ scratch, so the layers end identical to an uninterrupted run.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -76,22 +78,44 @@ class RefreshRun:
         rows = log.where(F.col("run_id") == self.run_id).select("layer", "table_name", "rows").collect()
         return {(r["layer"], r["table_name"]): r["rows"] for r in rows}
 
-    def write(self, df: DataFrame, layer: str, table: str) -> int:
-        """Overwrite one table and log it; skipped if this run already did."""
-        if (layer, table) in self.done:
-            return self.done[(layer, table)]
-        if self.stop_after is not None and self.writes >= self.stop_after:
-            raise StopRequested(f"stopped before writing {layer}/{table}")
-        obs = Observation(f"rows_{layer}_{table}_{self.writes}")
+    def _write_one(self, df: DataFrame, layer: str, table: str) -> int:
+        obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
             .parquet(self.path(layer, table))
-        rows = int(obs.get["rows"])
-        entry = self.spark.createDataFrame(
-            [(self.run_id, layer, table, rows)], "run_id string, layer string, table_name string, rows bigint")
-        entry.write.mode("append").parquet(f"{self.out_root}/_runlog")
-        self.done[(layer, table)] = rows
-        self.writes += 1
-        return rows
+        return int(obs.get["rows"])
+
+    def write_many(self, items: list[tuple[DataFrame, str, str]]) -> dict[str, int]:
+        """Overwrite several independent tables concurrently, then log them.
+
+        Each table is its own Spark job; submitting them from parallel
+        threads lets small tables share the cluster instead of queueing.
+        Tables this run already wrote are skipped. The run log gets one
+        append per group, after every write in it has committed.
+        """
+        todo = [(df, layer, table) for df, layer, table in items if (layer, table) not in self.done]
+        if self.stop_after is not None and todo:
+            room = self.stop_after - self.writes
+            if room <= 0:
+                raise StopRequested(f"stopped before writing {todo[0][1]}/{todo[0][2]}")
+            todo = todo[:room]
+        if todo:
+            with ThreadPoolExecutor(max_workers=min(len(todo), 8)) as pool:
+                counts = list(pool.map(lambda it: self._write_one(*it), todo))
+            entries = [(self.run_id, layer, table, n) for (_, layer, table), n in zip(todo, counts)]
+            self.spark.createDataFrame(
+                entries, "run_id string, layer string, table_name string, rows bigint"
+            ).coalesce(1).write.mode("append").parquet(f"{self.out_root}/_runlog")
+            for (_, layer, table), n in zip(todo, counts):
+                self.done[(layer, table)] = n
+            self.writes += len(todo)
+        missing = [(layer, table) for _, layer, table in items if (layer, table) not in self.done]
+        if missing:
+            raise StopRequested(f"stopped before writing {missing[0][0]}/{missing[0][1]}")
+        return {table: self.done[(layer, table)] for _, layer, table in items}
+
+    def write(self, df: DataFrame, layer: str, table: str) -> int:
+        """Overwrite one table and log it; skipped if this run already did."""
+        return self.write_many([(df, layer, table)])[table]
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
@@ -101,7 +125,7 @@ def bronze_ingest(run: RefreshRun, raw: RawTables) -> dict[str, int]:
     """Land each raw table unchanged plus ``_ingested_ts`` and its input
     order columns; returns rows ingested per table."""
     ts = cleanse.run_timestamp(run.run_ts)
-    return {t: run.write(raw.get(t).withColumn("_ingested_ts", ts), "bronze", t) for t in TABLES}
+    return run.write_many([(raw.get(t).withColumn("_ingested_ts", ts), "bronze", t) for t in TABLES])
 
 
 def read_bronze(run: RefreshRun) -> RawTables:
@@ -113,20 +137,19 @@ def silver_refresh(run: RefreshRun, bronze: RawTables) -> dict[str, tuple[int, i
     """Cleanse bronze into silver: accounts first, then each child against the
     stored clean account keys. Returns (clean, rejected) per table."""
     ts = cleanse.run_timestamp(run.run_ts)
-    inputs = {t: run.read("bronze", t) for t in CLEANSED_TABLES}
-    in_rows = {t: run.done.get(("bronze", t)) for t in CLEANSED_TABLES}
-    counts = {}
-    accounts = cleanse.silver_accounts(bronze.accounts, ts)
-    counts["accounts"] = run.write(accounts, "silver", SILVER_NAMES["accounts"])
-    stored = run.read("silver", SILVER_NAMES["accounts"])
-    keys = cleanse.account_keys(stored)
-    for t in ["collection_activities", "ptps", "payments", "settlements"]:
-        counts[t] = run.write(cleanse.silver_child(bronze.get(t), t, keys, ts), "silver", SILVER_NAMES[t])
-    silver = silver_tables(run)
-    run.write(cleanse.quarantine(bronze, silver), "silver", "quarantine")
+    counts = {"accounts": run.write(cleanse.silver_accounts(bronze.accounts, ts), "silver",
+                                    SILVER_NAMES["accounts"])}
+    keys = cleanse.account_keys(run.read("silver", SILVER_NAMES["accounts"]))
+    children = ["collection_activities", "ptps", "payments", "settlements"]
+    written = run.write_many(
+        [(cleanse.silver_child(bronze.get(t), t, keys, ts), "silver", SILVER_NAMES[t]) for t in children]
+        + [(cleanse.quarantine(bronze, keys), "silver", "quarantine")])
+    counts.update({t: written[SILVER_NAMES[t]] for t in children})
     out = {}
     for t in CLEANSED_TABLES:
-        n_in = in_rows[t] if in_rows[t] is not None else inputs[t].count()
+        n_in = run.done.get(("bronze", t))
+        if n_in is None:
+            n_in = run.read("bronze", t).count()
         out[t] = (counts[t], n_in - counts[t])
     return out
 
@@ -150,8 +173,11 @@ def gold_frames(silver: cleanse.SilverTables) -> dict[str, DataFrame]:
 
 def gold_refresh(run: RefreshRun, silver: cleanse.SilverTables) -> tuple[dict[str, int], float]:
     """Write the five gold tables; returns their row counts and the kept rate."""
-    counts = {name: run.write(df, "gold", name) for name, df in gold_frames(silver).items()}
-    rate = kpis.ptp_kept_rate(silver.ptps).first()["ptp_kept_rate"]
+    counts = run.write_many([(df, "gold", name) for name, df in gold_frames(silver).items()])
+    statuses = run.read("gold", "ptp_status_summary")
+    kept = statuses.agg(F.coalesce(F.sum(F.when(F.col("status") == "kept", F.col("count"))), F.lit(0)).alias("k"),
+                        F.coalesce(F.sum(F.when(F.col("status") == "broken", F.col("count"))), F.lit(0)).alias("b"))
+    rate = kept.select(kpis.kept_rate(F.col("k"), F.col("b"))).first()[0]
     return counts, float(rate)
 
 
@@ -182,9 +208,11 @@ def full_refresh(spark: SparkSession, in_root: str, out_root: str,
     for t, (clean, rejected) in cleaned.items():
         report += [("clean_rows", t, float(clean)), ("rejected_rows", t, float(rejected))]
     report.append(("ptp_kept_rate", None, rate))
-    for r in kpis.top_agents(run.read("silver", SILVER_NAMES["accounts"]), 5).collect():
+    board = run.read("gold", "agent_performance_leaderboard")
+    for r in board.orderBy(F.desc("total_recovered"), F.asc("assigned_agent")).limit(5).collect():
         report.append(("top_agent_recovered", r["assigned_agent"], float(r["total_recovered"])))
-    total = kpis.total_cash_collected(silver.payments, silver.settlements).first()[0]
+    monthly = run.read("gold", "monthly_cash_collected")
+    total = monthly.agg(F.coalesce(F.sum("total_cash_collected"), F.lit(0))).first()[0]
     report.append(("total_cash_collected", None, float(total)))
     return spark.createDataFrame(report, "metric string, item string, value double")
 
