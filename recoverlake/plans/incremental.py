@@ -39,12 +39,9 @@ def insert_new_accounts(spark: SparkSession, table_path: str, batch: DataFrame,
     fresh = cleanse.silver_accounts(batch, cleanse.run_timestamp(run_ts))
     keys = existing.select(F.col("account_id").alias("_key"))
     new_rows = cleanse.matches_key(fresh, keys, "left_anti").select(*existing.columns)
-    obs_name = f"inserted_{abs(hash(table_path)) % 10**8}_{dt.datetime.now().timestamp():.0f}"
-    from pyspark.sql import Observation
-
-    obs = Observation(obs_name)
-    new_rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(table_path)
-    return int(obs.get["rows"])
+    before = existing.count()
+    new_rows.write.mode("append").parquet(table_path)
+    return spark.read.parquet(table_path).count() - before
 
 
 def append_payment_batch(spark: SparkSession, silver_path: str, log_path: str, batch_id: str,

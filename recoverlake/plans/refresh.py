@@ -8,8 +8,9 @@ Layout under an output root::
     gold/<kpi>                the five KPI tables
     _runlog                   one row per completed write (run id, layer, table, rows)
 
-Every write replaces its table (``mode("overwrite")``), and row counts come
-from an ``Observation`` on the write itself, so counting never re-reads data.
+Every write replaces its table (``mode("overwrite")``). Row counts are taken
+from the written Parquet files, whose footers carry them, so counting reads
+metadata rather than data.
 A write is recorded in the run log only after it has committed. Running again
 with the same ``run_ts`` resumes: writes already logged for that run are
 skipped, and anything a stopped run left half-written is written again from
@@ -19,12 +20,11 @@ scratch, so the layers end identical to an uninterrupted run.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoverlake.functions.rules import DEFAULT_AS_OF
@@ -79,10 +79,8 @@ class RefreshRun:
         return {(r["layer"], r["table_name"]): r["rows"] for r in rows}
 
     def _write_one(self, df: DataFrame, layer: str, table: str) -> int:
-        obs = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-            .parquet(self.path(layer, table))
-        return int(obs.get["rows"])
+        df.write.mode("overwrite").parquet(self.path(layer, table))
+        return self.read(layer, table).count()
 
     def write_many(self, items: list[tuple[DataFrame, str, str]]) -> dict[str, int]:
         """Overwrite several independent tables concurrently, then log them.
