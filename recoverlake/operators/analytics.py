@@ -1,12 +1,13 @@
 """Collections analytics over silver tables.
 
 Per-account rollups (account_360, cash waterfall, debtor exposure, cash by
-agent, recovery by region) all start from :func:`account_facts`: the clean
-accounts and the four clean child tables are projected to one wide schema,
-unioned and aggregated once by ``account_id``. That is a single shuffle
-instead of four joins, partial aggregation shrinks a hot account to one row
-per input partition before the exchange, and a missing account id groups with
-itself exactly as the null-safe cleansing join defined it.
+agent, recovery by region) all start from :func:`account_facts`: the four
+clean child tables are projected to one narrow schema of measures, unioned
+and hash-aggregated once by ``account_id``, then joined to the accounts. That
+is one aggregation and one join instead of four joins, partial aggregation
+shrinks a hot account to one row per input partition before the exchange,
+and a missing account id groups with itself exactly as the null-safe
+cleansing join defined it.
 """
 
 from __future__ import annotations
@@ -38,55 +39,67 @@ def _null(typ: str) -> Column:
     return F.lit(None).cast(typ)
 
 
-def account_facts(accounts: DataFrame, activities: DataFrame, ptps: DataFrame,
-                  payments: DataFrame, settlements: DataFrame) -> DataFrame:
+def account_facts(accounts: DataFrame, activities: DataFrame | None, ptps: DataFrame | None,
+                  payments: DataFrame | None, settlements: DataFrame | None) -> DataFrame:
     """One row per clean account with its attributes and child rollups:
     activities, last_activity_date, promises, kept, paid, payments,
-    last_payment_date, settled (counts 0 and sums 0 when nothing matches)."""
-    acct_types = dict(accounts.dtypes)
+    last_payment_date, settled (counts 0 and sums 0 when nothing matches).
+
+    The child tables are projected to numeric and date measures only,
+    unioned and hash-aggregated once by account id (partial aggregation
+    absorbs hot accounts before the shuffle); the rollup then meets the
+    accounts in a single null-safe join.
+    """
     measures = {
-        "_acct": "int", "activities": "bigint", "last_activity_date": "date",
-        "promises": "bigint", "kept": "bigint", "paid": MONEY_SUM, "payments": "bigint",
+        "activities": "bigint", "last_activity_date": "date", "promises": "bigint",
+        "kept": "bigint", "paid": MONEY_SUM, "payments": "bigint",
         "last_payment_date": "date", "settled": MONEY_SUM,
     }
 
-    def shape(df: DataFrame, attrs: dict, values: dict) -> DataFrame:
-        cols = [F.col(KEY)]
-        for a in ACCOUNT_ATTRS:
-            cols.append((attrs[a] if a in attrs else _null(acct_types[a])).alias(a))
-        for m, typ in measures.items():
-            cols.append((values[m] if m in values else _null(typ)).cast(typ).alias(m))
-        return df.select(*cols)
+    def shape(df: DataFrame, values: dict) -> DataFrame:
+        return df.select(F.col(KEY), *[(values[m] if m in values else _null(t)).cast(t).alias(m)
+                                       for m, t in measures.items()])
 
-    parts = [shape(accounts, {a: F.col(a) for a in ACCOUNT_ATTRS}, {"_acct": F.lit(1)})]
+    parts = []
     if activities is not None:
-        parts.append(shape(activities, {}, {"activities": F.lit(1),
-                                            "last_activity_date": F.col("activity_date")}))
+        parts.append(shape(activities, {"activities": F.lit(1),
+                                        "last_activity_date": F.col("activity_date")}))
     if ptps is not None:
-        parts.append(shape(ptps, {}, {"promises": F.lit(1),
-                                      "kept": F.when(F.col("status") == "kept", 1).otherwise(0)}))
+        parts.append(shape(ptps, {"promises": F.lit(1),
+                                  "kept": F.when(F.col("status") == "kept", 1).otherwise(0)}))
     if payments is not None:
-        parts.append(shape(payments, {}, {"paid": F.col("amount"), "payments": F.lit(1),
-                                          "last_payment_date": F.col("payment_date")}))
+        parts.append(shape(payments, {"paid": F.col("amount"), "payments": F.lit(1),
+                                      "last_payment_date": F.col("payment_date")}))
     if settlements is not None:
-        parts.append(shape(settlements, {}, {"settled": F.col("settled_amount")}))
+        parts.append(shape(settlements, {"settled": F.col("settled_amount")}))
+    attrs = accounts.select(KEY, *ACCOUNT_ATTRS)
+    if not parts:
+        return attrs.select("*", *[(F.lit(0) if t != "date" else _null("date")).cast(t).alias(m)
+                                   for m, t in measures.items()])
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    zero = F.lit(0)
-    agg = union.groupBy(KEY).agg(
-        *[F.max(a).alias(a) for a in ACCOUNT_ATTRS],
-        F.max("_acct").alias("_acct"),
-        F.coalesce(F.sum("activities"), zero).cast("bigint").alias("activities"),
+    rollup = union.groupBy(F.col(KEY).alias("_rk")).agg(
+        F.sum("activities").alias("activities"),
         F.max("last_activity_date").alias("last_activity_date"),
-        F.coalesce(F.sum("promises"), zero).cast("bigint").alias("promises"),
-        F.coalesce(F.sum("kept"), zero).cast("bigint").alias("kept"),
-        money_sum("paid").alias("paid"),
-        F.coalesce(F.sum("payments"), zero).cast("bigint").alias("payments"),
+        F.sum("promises").alias("promises"),
+        F.sum("kept").alias("kept"),
+        F.sum("paid").alias("paid"),
+        F.sum("payments").alias("payments"),
         F.max("last_payment_date").alias("last_payment_date"),
-        money_sum("settled").alias("settled"),
-    )
-    return agg.where(F.col("_acct") == 1).drop("_acct")
+        F.sum("settled").alias("settled"))
+    j = attrs.join(rollup, attrs[KEY].eqNullSafe(rollup["_rk"]), "left")
+    zero = F.lit(0)
+    return j.select(
+        KEY, *ACCOUNT_ATTRS,
+        F.coalesce("activities", zero).cast("bigint").alias("activities"),
+        "last_activity_date",
+        F.coalesce("promises", zero).cast("bigint").alias("promises"),
+        F.coalesce("kept", zero).cast("bigint").alias("kept"),
+        F.coalesce("paid", zero).cast(MONEY_SUM).alias("paid"),
+        F.coalesce("payments", zero).cast("bigint").alias("payments"),
+        "last_payment_date",
+        F.coalesce("settled", zero).cast(MONEY_SUM).alias("settled"))
 
 
 def distinct_debtors(debtors: DataFrame) -> DataFrame:

@@ -45,6 +45,14 @@ def positive(c: str) -> Column:
     return F.coalesce(nan_to_null(F.col(c)) > F.lit(0), F.lit(False))
 
 
+def above_zero(c: str) -> Column:
+    """Filter form of :func:`positive`: ``c > 0 AND NOT isnan(c)``.
+
+    A null amount makes the predicate null, which a filter drops, and the
+    plain comparison can be pushed to the Parquet reader."""
+    return (F.col(c) > F.lit(0)) & ~F.isnan(F.col(c))
+
+
 def cast_money(df: DataFrame, table: str) -> DataFrame:
     """Cast the table's money columns to decimal(18,2), NaN as null."""
     cols = MONEY_COLUMNS.get(table, [])
@@ -84,7 +92,7 @@ def matches_key(child: DataFrame, keys: DataFrame, how: str = "left_semi") -> Da
 def silver_accounts(accounts: DataFrame, ingested_ts: Column) -> DataFrame:
     """Cleanse raw accounts: reject bad balances, keep the first valid row
     per account id, add ``recovery_pct`` and the ingest time."""
-    valid = accounts.where(positive("original_balance"))
+    valid = accounts.where(above_zero("original_balance"))
     first = keep_first(valid)
     base = [c for c in accounts.columns if c not in ORDER_COLS and c != "_ingested_ts"]
     out = first.select(
@@ -100,7 +108,7 @@ def silver_child(child: DataFrame, table: str, keys: DataFrame, ingested_ts: Col
     the table has one) is above zero. No deduplication, no fan-out."""
     amount = AMOUNT_COLUMNS.get(table)
     if amount:
-        child = child.where(positive(amount))
+        child = child.where(above_zero(amount))
     kept = matches_key(child, keys)
     base = [c for c in child.columns if c not in ORDER_COLS and c != "_ingested_ts"]
     kept = kept.select(*base)

@@ -20,6 +20,13 @@ from recoverlake.functions.rules import (
 )
 
 
+def sorted_small(df: DataFrame, *order) -> DataFrame:
+    """Order a small aggregated result (a few rows per bucket, status, band,
+    month or agent) in one partition: a single-partition exchange and a
+    local sort, without the sampling pass a global range sort runs."""
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def money_sum(c) -> Column:
     """Sum of a money column as decimal(28,2); 0 when every value is null."""
     c = F.col(c) if isinstance(c, str) else c
@@ -46,14 +53,14 @@ def recovery_by_debt_age_bucket(accounts: DataFrame) -> DataFrame:
                  money_sum("original_balance").alias("total_original_balance"),
                  money_sum("current_balance").alias("total_current_balance"),
                  avg_fraction_pct().alias("avg_recovery_pct"))
-            .orderBy("debt_age_bucket"))
+            .transform(sorted_small, "debt_age_bucket"))
 
 
 def ptp_status_summary(ptps: DataFrame) -> DataFrame:
     """Rows per exact, non-null promise status."""
     return (ptps.where(F.col("status").isNotNull())
             .groupBy("status").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
-            .orderBy("status"))
+            .transform(sorted_small, "status"))
 
 
 def kept_rate(kept: Column, broken: Column, empty_value=0.0) -> Column:
@@ -77,7 +84,7 @@ def agent_performance_leaderboard(accounts: DataFrame) -> DataFrame:
             .groupBy("assigned_agent")
             .agg(F.count("account_id").cast("bigint").alias("accounts_managed"),
                  money_sum(F.col("original_balance") - F.col("current_balance")).alias("total_recovered"))
-            .orderBy(F.desc("total_recovered"), F.asc("assigned_agent")))
+            .transform(sorted_small, F.desc("total_recovered"), F.asc("assigned_agent")))
 
 
 def top_agents(accounts: DataFrame, k: int = 5) -> DataFrame:
@@ -117,7 +124,7 @@ def settlement_discount_analysis(settlements: DataFrame) -> DataFrame:
                     F.coalesce("total_original", F.lit(0)).cast(MONEY_SUM).alias("total_original"),
                     F.coalesce("total_settled", F.lit(0)).cast(MONEY_SUM).alias("total_settled"),
                     "_band_pos")
-            .orderBy("_band_pos").drop("_band_pos"))
+            .transform(sorted_small, "_band_pos").drop("_band_pos"))
 
 
 def monthly_payments(payments: DataFrame) -> DataFrame:
@@ -147,7 +154,7 @@ def monthly_cash_collected(payments: DataFrame, settlements: DataFrame) -> DataF
     return (j.select(F.coalesce("_pm", "_sm").alias("month"),
                      pc.alias("payments_collected"), sc.alias("settlements_collected"),
                      (pc + sc).cast(MONEY_SUM).alias("total_cash_collected"))
-            .orderBy(F.asc_nulls_last("month")))
+            .transform(sorted_small, F.asc_nulls_last("month")))
 
 
 def total_cash_collected(payments: DataFrame, settlements: DataFrame) -> DataFrame:

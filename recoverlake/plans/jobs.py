@@ -15,6 +15,7 @@ from recoverlake.operators import analytics, approx, checks, cleanse, kpis, mode
 from recoverlake.plans import refresh
 from recoverlake.plans.context import load_raw, load_silver
 from recoverlake.session import fresh_work_dir
+from recoverlake.sources.raw import RawTables
 from recoverlake.sources.schemas import CLEANSED_TABLES, TABLES
 
 # ---------------------------------------------------------------- silver
@@ -347,7 +348,7 @@ def ptp_due_status(spark: SparkSession, root: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land the six raw tables in a fresh bronze layer; rows per table."""
     run = refresh.RefreshRun(spark, fresh_work_dir(spark, "bronze"), _now())
-    counts = refresh.bronze_ingest(run, load_raw(spark, root))
+    counts = refresh.bronze_ingest(run, RawTables.load(spark, root, ordered=tuple(TABLES)))
     return spark.createDataFrame(list(counts.items()), "table_name string, rows_ingested bigint")
 
 

@@ -198,7 +198,7 @@ def full_refresh(spark: SparkSession, in_root: str, out_root: str,
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     run = RefreshRun(spark, out_root.rstrip("/"), run_ts, stop_after)
-    ingested = bronze_ingest(run, RawTables.load(spark, in_root))
+    ingested = bronze_ingest(run, RawTables.load(spark, in_root, ordered=tuple(TABLES)))
     cleaned = silver_refresh(run, read_bronze(run))
     silver = silver_tables(run)
     _, rate = gold_refresh(run, silver)

@@ -85,12 +85,18 @@ class RawTables:
     settlements: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "RawTables":
-        return cls(**{t: read_table(spark, root, t, fmt) for t in TABLES})
+    def load(cls, spark: SparkSession, root: str, fmt: str = "parquet",
+             ordered: tuple[str, ...] = ("accounts",)) -> "RawTables":
+        """Load the six feeds; tables in ``ordered`` (by default only the
+        accounts, the one table deduplicated keep-first) carry the order
+        columns, the others are read plainly so their scans skip file
+        metadata. Pass ``ordered=TABLES`` to record order everywhere."""
+        return cls(**{t: read_table(spark, root, t, fmt) if t in ordered or fmt != "parquet"
+                      else spark.read.parquet(f"{root}/{t}.parquet") for t in TABLES})
 
     def get(self, table: str) -> DataFrame:
         return getattr(self, table)
 
     def plain(self, table: str) -> DataFrame:
         """The table without order columns, exactly as it was sent."""
-        return self.get(table).drop(*ORDER_COLS)
+        return self.get(table).drop(*[c for c in ORDER_COLS if c in self.get(table).columns])

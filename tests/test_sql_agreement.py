@@ -4,7 +4,7 @@ smallest sample and on the sample with nulls, repeats and repeated keys."""
 import duckdb
 import pytest
 
-from recoverlake.plans import jobs
+from recoverlake.plans import building_blocks, jobs
 from recoverlake.plans.reference_sql import available, reference_sql
 from recoverlake.streaming import jobs as streams
 from recoverlake.testing import diff, duckdb_rows, duckdb_views, spark_rows
@@ -13,7 +13,10 @@ NAMES = available()
 
 
 def _query(name):
-    return getattr(jobs, name, None) or getattr(streams, name)
+    for module in (jobs, building_blocks, streams):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 @pytest.fixture(scope="module")
