@@ -22,6 +22,7 @@ from recoverlake.operators import cleanse, kpis
 from recoverlake.plans.context import load_raw, load_silver
 from recoverlake.session import fresh_work_dir
 from recoverlake.sources.raw import ORDER_COLS
+from recoverlake.sources.sinks import write_csv_report
 
 AS_OF = "2026-06-01"
 
@@ -165,11 +166,6 @@ def format_amount(spark: SparkSession, root: str) -> DataFrame:
     return per.select("account_id", "paid", format_rand("paid").alias("paid_text"))
 
 
-def write_csv_report(df: DataFrame, path: str) -> None:
-    """Replace a headed CSV report at ``path`` (quotes escaped by doubling)."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-
-
 def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cash written as a headed CSV report and read back as text."""
     s = load_silver(spark, root)

@@ -16,6 +16,7 @@ from recoverlake.plans import refresh
 from recoverlake.plans.context import load_raw, load_silver
 from recoverlake.session import fresh_work_dir
 from recoverlake.sources.raw import RawTables
+from recoverlake.sources.sinks import write_csv_report
 from recoverlake.sources.schemas import CLEANSED_TABLES, TABLES
 
 # ---------------------------------------------------------------- silver
@@ -128,11 +129,15 @@ def _s(spark: SparkSession, root: str):
 
 
 def account_360(spark: SparkSession, root: str) -> DataFrame:
-    """One wide summary row per clean account."""
+    """One wide summary row per clean account, written as a summary table
+    in a fresh work folder and read back."""
     raw = load_raw(spark, root)
     s = cleanse.SilverTables.cleanse(raw)
-    return analytics.account_360(s.accounts, s.activities, s.ptps, s.payments, s.settlements,
-                                 raw.plain("debtors"))
+    summary = analytics.account_360(s.accounts, s.activities, s.ptps, s.payments, s.settlements,
+                                    raw.plain("debtors"))
+    path = fresh_work_dir(spark, "account-360") + "/account_360"
+    summary.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def account_cash_waterfall(spark: SparkSession, root: str) -> DataFrame:
@@ -248,9 +253,15 @@ def settlement_amount_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cash_report_text(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly cash as rand report text."""
+    """Monthly cash as rand report text, written as a headed CSV report in a
+    fresh work folder and read back."""
     s = _s(spark, root)
-    return analytics.cash_report_text(kpis.monthly_cash_collected(s.payments, s.settlements))
+    report = analytics.cash_report_text(kpis.monthly_cash_collected(s.payments, s.settlements))
+    path = fresh_work_dir(spark, "cash-report") + "/monthly_cash_report"
+    write_csv_report(report.coalesce(1), path)
+    return (spark.read.option("header", True).option("escape", '"')
+            .schema("month_label string, payments_text string, settlements_text string, total_text string")
+            .csv(path))
 
 
 def days_to_first_payment(spark: SparkSession, root: str) -> DataFrame:
