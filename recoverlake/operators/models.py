@@ -137,29 +137,27 @@ def cash_forecast(payments: DataFrame, settlements: DataFrame, horizon: int = 3,
                   history_months: int = 12) -> DataFrame:
     """Forecast monthly cash for the ``horizon`` months after the last month
     of history with a least-squares linear trend over the last
-    ``history_months`` complete months; includes a ~95% band from the fit's
-    residual spread. The monthly series is aggregated first, so the fit
-    runs over a handful of rows."""
+    ``history_months`` months; includes a ~95% band from the fit's residual
+    spread. The monthly series is aggregated first, and the fit's
+    coefficients are scalar subqueries over those few rows."""
     monthly = monthly_cash_collected(payments, settlements).where(F.col("month").isNotNull())
     idx = (F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int") - 1)
     series = monthly.select(idx.alias("t"), F.col("total_cash_collected").cast("double").alias("y"))
     last = series.agg(F.max("t")).scalar()
-    recent = series.where(F.col("t") > last - history_months)
-    fit = recent.agg(F.count(F.lit(1)).alias("n"), F.avg("t").alias("mt"), F.avg("y").alias("my"),
-                     F.covar_pop("t", "y").alias("cov"), F.var_pop("t").alias("vt"))
-    slope = F.when(F.col("vt") > 0, F.col("cov") / F.col("vt")).otherwise(F.lit(0.0))
-    fit = fit.select("n", "mt", "my", slope.alias("b"))
-    resid = recent.join(fit, how="left").select(
-        "n", (F.col("y") - (F.col("my") + F.col("b") * (F.col("t") - F.col("mt")))).alias("r"))
-    spread = resid.groupBy("n").agg(F.stddev_samp("r").alias("s"))
-    ahead = fit.join(spread, "n").select(
-        "mt", "my", "b", "s", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    t = last + F.col("h")
-    point = F.col("my") + F.col("b") * (t - F.col("mt"))
-    band = F.lit(1.96) * F.coalesce(F.col("s"), F.lit(0.0))
+    recent = series.where(F.col("t") > last - F.lit(history_months))
+    mean_t = recent.agg(F.avg("t")).scalar()
+    mean_y = recent.agg(F.avg("y")).scalar()
+    slope = recent.agg(F.when(F.var_pop("t") > 0, F.covar_pop("t", "y") / F.var_pop("t"))
+                       .otherwise(F.lit(0.0))).scalar()
+    fitted = mean_y + slope * (F.col("t") - mean_t)
+    spread = recent.agg(F.stddev_samp(F.col("y") - fitted)).scalar()
+    ahead = series.agg(F.max("t").alias("_last")).select(
+        "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    t = F.col("_last") + F.col("h")
+    point = mean_y + slope * (t - mean_t)
+    band = F.lit(1.96) * F.coalesce(spread, F.lit(0.0))
     month = F.format_string("%04d-%02d", F.floor(t / 12).cast("int"), (t % 12 + 1).cast("int"))
     return ahead.select(month.alias("month"), F.col("h").cast("int").alias("months_ahead"),
                         point.cast(MONEY_SUM).alias("forecast_cash"),
                         (point - band).cast(MONEY_SUM).alias("lower"),
                         (point + band).cast(MONEY_SUM).alias("upper")).orderBy("month")
-

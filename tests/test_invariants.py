@@ -111,7 +111,9 @@ def test_keep_first_across_files(spark, odd_dir):
 @pytest.mark.parametrize("name", ["silver_payments", "account_360", "ptp_payment_reconciliation",
                                   "contact_frequency_breach", "last_contact_before_payment",
                                   "broken_promise_followup", "placement_cohort_liquidation",
-                                  "most_contacted_accounts", "cash_by_agent"])
+                                  "most_contacted_accounts", "cash_by_agent", "cash_forecast",
+                                  "account_status_distribution", "ptp_kept_propensity",
+                                  "approx_heavy_contact_accounts"])
 def test_plans_stay_native(spark, sf_small, name):
     plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
