@@ -23,6 +23,7 @@ from recoverlake.functions.rules import (
     MONEY_SUM,
     RIGHT_PARTY_OUTCOMES,
     norm_label,
+    pct,
     round_half_even,
 )
 
@@ -257,3 +258,34 @@ def payment_allocation_to_promises(ptps: DataFrame, payments: DataFrame) -> Data
         (F.col("_len") > 0) & F.col("_ptp").isNotNull() & F.col("_pay").isNotNull())
     return seg.groupBy(KEY, F.col("_ptp").alias("ptp_id"), F.col("_pay").alias("payment_id")).agg(
         F.sum("_len").cast(MONEY_SUM).alias("allocated"))
+
+
+def promise_cure_rate(ptps: DataFrame, payments: DataFrame, accounts: DataFrame,
+                      days: int = 30) -> DataFrame:
+    """Per stored debt age bucket: broken promises and how many were cured by
+    a clean payment on the same account within ``days`` days after the
+    promised date (a missing account never matches).
+
+    The cure test is a range sum S(promised + days) - S(promised) of the
+    account's running payment total, evaluated with the same (account, day)
+    sweep as the reconciliation, so no promise meets each payment.
+    """
+    broken = (ptps.where((F.col("status") == "broken") & F.col("promised_date").isNotNull())
+              .dropDuplicates(["ptp_id"]))
+    daily = (payments.where(F.col("payment_date").isNotNull() & F.col(KEY).isNotNull())
+             .groupBy(KEY, F.col("payment_date").alias("_day")).agg(F.sum("amount").alias("_v")))
+    keyed = broken.where(F.col(KEY).isNotNull())
+    points = (keyed.select(KEY, F.col("promised_date").alias("_day"))
+              .unionByName(keyed.select(KEY, F.date_add("promised_date", days).alias("_day"))).distinct())
+    totals = running_total_at(points, daily)
+    hi = totals.select(F.col(KEY).alias("_hk"), F.col("_day").alias("_hd"), F.col("_total").alias("_hi"))
+    lo = totals.select(F.col(KEY).alias("_lk"), F.col("_day").alias("_ld"), F.col("_total").alias("_lo"))
+    j = broken.join(hi, (broken[KEY] == hi["_hk"]) & (F.date_add(broken["promised_date"], days) == hi["_hd"]), "left")
+    j = j.join(lo, (j[KEY] == lo["_lk"]) & (j["promised_date"] == lo["_ld"]), "left")
+    cured = F.coalesce(F.col("_hi") - F.col("_lo"), F.lit(0)) > 0
+    a = accounts.select(F.col(KEY).alias("_ak"), "debt_age_bucket")
+    j = j.withColumn("_cured", cured).join(a, j[KEY].eqNullSafe(a["_ak"]), "left")
+    per = j.groupBy("debt_age_bucket").agg(
+        F.count(F.lit(1)).cast("bigint").alias("broken_promises"),
+        F.count_if("_cured").cast("bigint").alias("cured"))
+    return per.withColumn("cure_rate_pct", pct("cured", "broken_promises"))

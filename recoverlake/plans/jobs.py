@@ -319,6 +319,12 @@ def ptp_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return timeline.ptp_payment_reconciliation(s.ptps, s.payments)
 
 
+def promise_cure_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Broken promises cured by a payment within 30 days, per debt age bucket."""
+    s = _s(spark, root)
+    return timeline.promise_cure_rate(s.ptps, s.payments, s.accounts, days=30)
+
+
 def payment_allocation_to_promises(spark: SparkSession, root: str) -> DataFrame:
     """First-in first-out allocation of payments to promises per account."""
     s = _s(spark, root)
