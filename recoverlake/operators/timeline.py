@@ -215,49 +215,76 @@ def ptp_payment_reconciliation(ptps: DataFrame, payments: DataFrame,
                     F.coalesce(agrees, F.lit(False)).alias("agrees"))
 
 
+FAR_FUTURE = dt.date(9999, 12, 31)
+
+
+def running_positions(items: DataFrame) -> DataFrame:
+    """Start and end of each item's amount range on its account's running
+    total, items ordered by (day, id) with missing days last.
+
+    Computed in two bounded steps: a window over the account's daily totals
+    (one row per day of history), then a running sum inside each (account,
+    day). No window ever spans all of an account's items.
+    """
+    day = F.coalesce(F.col("_d"), F.lit(FAR_FUTURE))
+    items = items.withColumn("_day", day)
+    daily = items.groupBy(KEY, "_side", "_day").agg(F.sum("_amt").alias("_day_amt"))
+    by_day = Window.partitionBy(KEY, "_side").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    daily = daily.withColumn("_day_start", F.coalesce(F.sum("_day_amt").over(by_day), F.lit(0)))
+    within = Window.partitionBy(KEY, "_side", "_day").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
+    items = items.withColumn("_in_day", F.sum("_amt").over(within))
+    d = daily.select(F.col(KEY).alias("_dk"), F.col("_side").alias("_ds"), F.col("_day").alias("_dd"),
+                     "_day_start")
+    j = items.join(d, items[KEY].eqNullSafe(d["_dk"]) & (items["_side"] == d["_ds"])
+                   & (items["_day"] == d["_dd"]), "inner")
+    end_ = (F.col("_day_start") + F.col("_in_day")).cast(MONEY_SUM)
+    return j.select(KEY, "_side", "_id", (end_ - F.col("_amt")).cast(MONEY_SUM).alias("_start"),
+                    end_.alias("_end"))
+
+
 def payment_allocation_to_promises(ptps: DataFrame, payments: DataFrame) -> DataFrame:
     """Allocate each account's payments to its promises first-in first-out.
 
     Promises are taken in (created_date, ptp_id) order and payments in
     (payment_date, payment_id) order; each distinct id counts once. Promise i
-    covers the amount range [P(i-1), P(i)) of its account's running promised
-    total, payment j covers [Q(j-1), Q(j)) of the running paid total, and the
-    allocation of j to i is the overlap of the two ranges. The overlaps are
-    found by sweeping the merged range starts once per account, so the output
-    has at most (promises + payments) rows per account and no pair of rows is
-    ever enumerated. Rows: account_id, ptp_id, payment_id, allocated; a
-    promise's unfilled remainder and unused payment amounts are not listed.
+    covers the range [P(i-1), P(i)) of its account's running promised total
+    and payment j covers [Q(j-1), Q(j)) of the running paid total; the amount
+    of j allocated to i is the overlap of the two ranges. Rows: account_id,
+    ptp_id, payment_id, allocated; unfilled promise remainders and unused
+    payment amounts are not listed.
+
+    The overlaps are found with a bucketed range join: every range is cut at
+    multiples of a bucket width (the mean item amount, so an item spans about
+    two buckets), promise and payment pieces are equi-joined on (account,
+    bucket), and each overlapping pair is kept only in the bucket where its
+    overlap starts. A hot account spreads over many buckets, and a bucket
+    holds only the few ranges that cross it, so no account's rows are paired
+    wholesale and no task takes a whole account.
     """
-    pr = (ptps.where(F.col("promised_amount").isNotNull()).dropDuplicates(["ptp_id"])
+    pr = (ptps.where(F.col("promised_amount") > 0).dropDuplicates(["ptp_id"])
           .select(KEY, F.col("ptp_id").alias("_id"), F.col("created_date").alias("_d"),
                   F.col("promised_amount").cast(MONEY_SUM).alias("_amt"), F.lit(0).alias("_side")))
-    pa = (payments.where(F.col("amount").isNotNull()).dropDuplicates(["payment_id"])
+    pa = (payments.where(F.col("amount") > 0).dropDuplicates(["payment_id"])
           .select(KEY, F.col("payment_id").alias("_id"), F.col("payment_date").alias("_d"),
                   F.col("amount").cast(MONEY_SUM).alias("_amt"), F.lit(1).alias("_side")))
-    both = pr.unionByName(pa)
-    run = Window.partitionBy(KEY, "_side").orderBy(F.asc_nulls_last("_d"), "_id") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    both = both.withColumn("_end", F.sum("_amt").over(run)).withColumn(
-        "_start", F.col("_end") - F.col("_amt"))
-    totals = both.groupBy(KEY).agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_end"))).alias("_ptot"),
-        F.max(F.when(F.col("_side") == 1, F.col("_end"))).alias("_qtot"))
-    starts = both.select(KEY, "_start", F.when(F.col("_side") == 0, F.col("_id")).alias("_ptp"),
-                         F.when(F.col("_side") == 1, F.col("_id")).alias("_pay"))
-    sweep = Window.partitionBy(KEY).orderBy("_start").rowsBetween(Window.unboundedPreceding, 0)
-    nxt = Window.partitionBy(KEY).orderBy("_start")
-    pts = (starts.groupBy(KEY, "_start").agg(F.max("_ptp").alias("_ptp"), F.max("_pay").alias("_pay"))
-           .withColumn("_ptp", F.last("_ptp", ignorenulls=True).over(sweep))
-           .withColumn("_pay", F.last("_pay", ignorenulls=True).over(sweep))
-           .withColumn("_next", F.lead("_start").over(nxt)))
-    totals = totals.withColumnRenamed(KEY, "_tk")
-    pts = pts.join(totals, pts[KEY].eqNullSafe(totals["_tk"]), "inner").drop("_tk")
-    cap = F.least("_ptot", "_qtot")
-    seg_end = F.least(F.coalesce("_next", cap), cap)
-    seg = pts.withColumn("_len", seg_end - F.col("_start")).where(
-        (F.col("_len") > 0) & F.col("_ptp").isNotNull() & F.col("_pay").isNotNull())
-    return seg.groupBy(KEY, F.col("_ptp").alias("ptp_id"), F.col("_pay").alias("payment_id")).agg(
-        F.sum("_len").cast(MONEY_SUM).alias("allocated"))
+    items = pr.unionByName(pa)
+    width = items.agg(F.greatest(F.avg("_amt").cast("double"), F.lit(1.0))).scalar()
+    pos = running_positions(items)
+    first_b = F.floor(F.col("_start").cast("double") / width).cast("long")
+    last_b = F.floor((F.col("_end").cast("double") - F.lit(0.005)) / width).cast("long")
+    pieces = pos.withColumn("_b", F.explode(F.sequence(first_b, F.greatest(first_b, last_b))))
+    p = pieces.where(F.col("_side") == 0).select(
+        F.col(KEY).alias("_pk"), F.col("_b").alias("_pb"), F.col("_id").alias("ptp_id"),
+        F.col("_start").alias("_ps"), F.col("_end").alias("_pe"))
+    q = pieces.where(F.col("_side") == 1).select(
+        KEY, "_b", F.col("_id").alias("payment_id"), F.col("_start").alias("_qs"),
+        F.col("_end").alias("_qe"))
+    pairs = q.join(p, q[KEY].eqNullSafe(p["_pk"]) & (q["_b"] == p["_pb"]), "inner")
+    lo = F.greatest("_ps", "_qs")
+    hi = F.least("_pe", "_qe")
+    owned = F.floor(lo.cast("double") / width).cast("long") == F.col("_b")
+    return pairs.where((hi > lo) & owned).select(
+        KEY, "ptp_id", "payment_id", (hi - lo).cast(MONEY_SUM).alias("allocated"))
 
 
 def promise_cure_rate(ptps: DataFrame, payments: DataFrame, accounts: DataFrame,

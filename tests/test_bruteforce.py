@@ -13,8 +13,8 @@ from tests.helpers import D
 def _alloc_bruteforce(promises, payments):
     """FIFO allocation, one account: lists of (id, date, amount)."""
     out = {}
-    pr = sorted(promises, key=lambda r: (r[1] is None, r[1], r[0]))
-    pa = sorted(payments, key=lambda r: (r[1] is None, r[1], r[0]))
+    pr = sorted(promises, key=lambda r: (r[1] is None, r[1] or D(1, 1, 1), r[0]))
+    pa = sorted(payments, key=lambda r: (r[1] is None, r[1] or D(1, 1, 1), r[0]))
     left = [[p[0], Decimal(str(p[2]))] for p in pr]
     i = 0
     for pid, _, amt in pa:
@@ -76,3 +76,27 @@ def test_contact_breach_matches_python(spark):
             want.add((d, n))
     assert got == want
     assert not math.isnan(len(got))
+
+
+def test_payment_allocation_random_against_fifo(spark):
+    import random
+    rnd = random.Random(7)
+    ptps, pays = [], []
+    for i in range(300):
+        acct = "HOT" if i % 3 else rnd.choice(["A", "B"])
+        day = D(2024, 1, 1 + rnd.randrange(20)) if rnd.random() > 0.05 else None
+        ptps.append((f"P{i:04d}", acct, day, round(rnd.choice([5, 50, 500, 5000]) * rnd.random() + 0.01, 2)))
+    for i in range(400):
+        acct = "HOT" if i % 4 else rnd.choice(["A", "B"])
+        day = D(2024, 1, 1 + rnd.randrange(20)) if rnd.random() > 0.05 else None
+        pays.append((f"Y{i:04d}", acct, day, round(rnd.choice([1, 30, 300, 3000]) * rnd.random() + 0.01, 2)))
+    p = spark.createDataFrame(ptps, "ptp_id string, account_id string, created_date date, promised_amount double") \
+        .withColumn("promised_amount", F.col("promised_amount").cast("decimal(18,2)"))
+    y = spark.createDataFrame(pays, "payment_id string, account_id string, payment_date date, amount double") \
+        .withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    got = {(r.ptp_id, r.payment_id): r.allocated for r in timeline.payment_allocation_to_promises(p, y).collect()}
+    want = {}
+    for acct in ["HOT", "A", "B"]:
+        want.update(_alloc_bruteforce([(r[0], r[2], r[3]) for r in ptps if r[1] == acct],
+                                      [(r[0], r[2], r[3]) for r in pays if r[1] == acct]))
+    assert got == want
