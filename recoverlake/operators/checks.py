@@ -1,8 +1,9 @@
 """Data checks: recomputed business rules and raw-table profiles.
 
-The profiles scan each raw table once: every per-column measure is one
+The schema check scans each raw table once: every per-column measure is one
 aggregate expression of a single wide aggregation, and the one-row result is
-unpivoted into (column, measure) rows with ``stack``.
+unpivoted into (column, measure) rows with ``stack``. The profile adds exact
+distinct counts from a single unpivot of (column, value) pairs.
 """
 
 from __future__ import annotations
@@ -103,9 +104,24 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _canonical_text(c: Column, dtype: T.DataType) -> Column:
+    """A text key that is equal exactly when values are equal as Spark groups
+    them (every NaN alike, -0.0 equal to 0.0)."""
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.when(F.isnan(c), F.lit("NaN")).when(c == 0, F.lit("0")).otherwise(c.cast("string"))
+    return c.cast("string")
+
+
 def data_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per raw table and column: rows, nulls, NaNs, distinct values (NaN as
-    one value) and least / greatest value as text (NaN excluded)."""
+    one value) and least / greatest value as text (NaN excluded).
+
+    Distinct counts come from one unpivot of (column, value) pairs, reduced
+    with a hash ``distinct`` (map-side, so repeated values never cross the
+    network twice) and counted per column; the other measures are one wide
+    aggregate. Both are joined on the column index, at most one row per
+    column.
+    """
     parts = []
     for table, df in tables.items():
         fields = df.schema.fields
@@ -117,7 +133,6 @@ def data_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
             aggs += [
                 F.count_if(c.isNull()).alias(f"_n{i}"),
                 (F.count_if(F.isnan(c)) if is_float else F.lit(0)).alias(f"_x{i}"),
-                F.countDistinct(c).alias(f"_d{i}"),
                 F.min(usable).alias(f"_lo{i}"),
                 F.max(usable).alias(f"_hi{i}"),
             ]
@@ -125,17 +140,24 @@ def data_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:
         rows = []
         for i, f in enumerate(fields):
             rows.append(F.struct(
+                F.lit(i).alias("_i"),
                 F.lit(f.name).alias("column_name"),
                 F.col(f"_n{i}").cast("bigint").alias("nulls"),
                 F.col(f"_x{i}").cast("bigint").alias("nans"),
-                F.col(f"_d{i}").cast("bigint").alias("distinct_values"),
                 _as_text(F.col(f"_lo{i}"), f.dataType).alias("min_value"),
                 _as_text(F.col(f"_hi{i}"), f.dataType).alias("max_value")))
-        exploded = agg.select(F.col("_rows").cast("bigint").alias("rows"),
-                              F.explode(F.array(*rows)).alias("_c"))
-        parts.append(exploded.select(F.lit(table).alias("table_name"), "_c.column_name", "rows",
-                                     "_c.nulls", "_c.nans", "_c.distinct_values",
-                                     "_c.min_value", "_c.max_value"))
+        measures = agg.select(F.col("_rows").cast("bigint").alias("rows"),
+                              F.explode(F.array(*rows)).alias("_c")).select("rows", "_c.*")
+        pairs = df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("_i"), _canonical_text(F.col(f"`{f.name}`"), f.dataType).alias("_v"))
+            for i, f in enumerate(fields)])).alias("_p")).select("_p._i", "_p._v")
+        distinct = (pairs.where(F.col("_v").isNotNull()).distinct()
+                    .groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_values")))
+        joined = measures.join(distinct, "_i", "left")
+        parts.append(joined.select(
+            F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "nans",
+            F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+            "min_value", "max_value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
