@@ -9,7 +9,6 @@ raw data it was pointed at.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recoverlake.operators import analytics, approx, checks, cleanse, kpis, models, timeline
 from recoverlake.plans import refresh
