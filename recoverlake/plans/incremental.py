@@ -5,8 +5,10 @@
   always win). The batch is cleansed exactly like a full load; surviving rows
   are appended, so a repeated batch inserts nothing.
 * :func:`append_payment_batch` cleanses one arrival batch of payments against
-  fixed clean accounts and appends it, recording the batch id in a small log
-  table; re-applying a recorded batch adds nothing.
+  fixed clean accounts and adds it as its own ``batch_id=`` folder of the
+  silver table, recording the batch id in a small log table; re-applying a
+  recorded batch adds nothing, and a batch interrupted before its log entry
+  is rewritten, not duplicated.
 """
 
 from __future__ import annotations
@@ -44,16 +46,33 @@ def insert_new_accounts(spark: SparkSession, table_path: str, batch: DataFrame,
     return spark.read.parquet(table_path).count() - before
 
 
+def applied_batches(spark: SparkSession, log_path: str) -> set[str]:
+    """Ids of the batches already recorded in the log at ``log_path``."""
+    log = _read_or_none(spark, log_path)
+    return set() if log is None else {r[0] for r in log.select("batch_id").distinct().collect()}
+
+
 def append_payment_batch(spark: SparkSession, silver_path: str, log_path: str, batch_id: str,
                          batch: DataFrame, keys: DataFrame,
-                         run_ts: dt.datetime | None = None) -> bool:
+                         run_ts: dt.datetime | None = None,
+                         applied: set[str] | None = None) -> bool:
     """Cleanse one payments batch and append it to ``silver_path`` unless
     ``batch_id`` is already in the log at ``log_path``. Returns whether the
-    batch was applied now."""
-    log = _read_or_none(spark, log_path)
-    if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    batch was applied now.
+
+    ``applied`` may carry the ids read once with :func:`applied_batches`
+    when many batches are applied in a row; it is updated in place. The log
+    entry is written only after the batch's rows have committed, so a stop
+    between the two re-applies the batch: the append then repeats, which is
+    why a batch is written under its own ``batch_id=`` folder with
+    ``overwrite`` rather than appended blindly.
+    """
+    if applied is None:
+        applied = applied_batches(spark, log_path)
+    if batch_id in applied:
         return False
     clean = cleanse.silver_child(batch, "payments", keys, cleanse.run_timestamp(run_ts))
-    clean.write.mode("append").parquet(silver_path)
+    clean.write.mode("overwrite").parquet(f"{silver_path}/batch_id={batch_id}")
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(log_path)
+    applied.add(batch_id)
     return True
