@@ -3,7 +3,8 @@
     spark-submit -m recoverlake.plans.cli --input <raw root> --output <out root>
     python -m recoverlake.plans.cli --input <raw root> --output <out root> [--as-of 2026-06-01]
 
-Reads the six raw Parquet tables under --input, writes bronze, silver and
+Reads the six raw tables under --input (Parquet, or headed CSV with
+--format csv), writes bronze, silver and
 gold under --output (replacing earlier output) and prints the run report.
 Running again with the same --run-ts resumes a stopped run.
 """
@@ -23,12 +24,14 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--output", required=True, help="folder for the bronze, silver and gold layers")
     ap.add_argument("--as-of", default="2026-06-01", help="reporting date, YYYY-MM-DD")
     ap.add_argument("--run-ts", default=None, help="run time, ISO format; reuse it to resume a run")
+    ap.add_argument("--format", default="parquet", choices=["parquet", "csv"],
+                    help="feed format under --input: <table>.parquet or headed <table>.csv")
     ap.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     args = ap.parse_args(argv)
     spark = build_session(args.master)
     run_ts = dt.datetime.fromisoformat(args.run_ts) if args.run_ts else None
     report = full_refresh(spark, args.input, args.output,
-                          as_of=dt.date.fromisoformat(args.as_of), run_ts=run_ts)
+                          as_of=dt.date.fromisoformat(args.as_of), run_ts=run_ts, fmt=args.format)
     for row in report.collect():
         print(f"{row['metric']}\t{row['item'] or ''}\t{row['value']}")
 

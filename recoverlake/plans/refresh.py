@@ -187,18 +187,20 @@ def gold_report(spark: SparkSession, counts: dict[str, int], kept_rate: float) -
 
 def full_refresh(spark: SparkSession, in_root: str, out_root: str,
                  as_of: dt.date = DEFAULT_AS_OF, run_ts: dt.datetime | None = None,
-                 stop_after: int | None = None) -> DataFrame:
+                 stop_after: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Raw to bronze to silver to gold in one run; returns the run report in
     long form (metric, item, value): rows ingested, clean and rejected rows,
     kept rate, the five top agents' recovered totals and total cash.
 
     ``as_of`` is the reporting date; the stored buckets and statuses are
-    trusted, so none of the written tables depends on it.
+    trusted, so none of the written tables depends on it. ``fmt`` is the
+    feed format under ``in_root``: ``parquet`` (``<table>.parquet``) or
+    ``csv`` (headed ``<table>.csv`` files or folders).
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     run = RefreshRun(spark, out_root.rstrip("/"), run_ts, stop_after)
-    ingested = bronze_ingest(run, RawTables.load(spark, in_root, ordered=tuple(TABLES)))
+    ingested = bronze_ingest(run, RawTables.load(spark, in_root, fmt=fmt, ordered=tuple(TABLES)))
     cleaned = silver_refresh(run, read_bronze(run))
     silver = silver_tables(run)
     _, rate = gold_refresh(run, silver)

@@ -66,3 +66,18 @@ def test_cli_runs(spark, sf_small, capsys):
     printed = capsys.readouterr().out
     assert "total_cash_collected" in printed
     assert spark.read.parquet(f"{out}/gold/ptp_status_summary").agg(F.sum("count")).first()[0] > 0
+
+
+def test_csv_feeds_give_the_same_gold(spark, sf_small, uninterrupted):
+    """The sample tables rewritten as headed CSV feeds refresh to the same gold."""
+    from recoverlake.sources.schemas import TABLES
+    feeds = tempfile.mkdtemp(prefix="recoverlake-csvfeeds-")
+    for t in TABLES:
+        (spark.read.parquet(f"{sf_small}/{t}.parquet").coalesce(1).write
+         .option("header", True).option("escape", '"').csv(f"{feeds}/{t}.csv"))
+    out = tempfile.mkdtemp(prefix="recoverlake-csvrefresh-")
+    refresh.full_refresh(spark, feeds, out, fmt="csv")
+    for name in refresh.GOLD_TABLES:
+        a = spark_rows(spark.read.parquet(f"{out}/gold/{name}"))
+        b = spark_rows(spark.read.parquet(f"{uninterrupted[0]}/gold/{name}"))
+        assert a == b, name
