@@ -151,18 +151,25 @@ def _tagged(df: DataFrame, kind: str) -> DataFrame:
                        for c, t in types.items()])
 
 
+def account_bucket(c: str, buckets: int):
+    """A stable bucket number for an account id (missing ids share one)."""
+    return F.pmod(F.xxhash64(F.coalesce(F.col(c), F.lit(""))), F.lit(buckets)).cast("int")
+
+
 def broken_promise_alert_stream(spark: SparkSession, folder: str, keys: DataFrame, out: str,
                                 checkpoint: str, ptp_glob: str | None = None,
                                 payment_glob: str | None = None,
-                                as_of: dt.date = DEFAULT_AS_OF) -> None:
+                                as_of: dt.date = DEFAULT_AS_OF, buckets: int = 64) -> None:
     """Alerts for due promises not covered by payments, as promise and
     payment files arrive in any order.
 
-    Each micro-batch (1) stores its cleansed rows under ``seen/batch=<id>``
-    (overwrite, so a replay is harmless), (2) re-reconciles only the accounts
-    it touched, against everything seen so far for them, and (3) writes
-    their promises' current alert state under ``state/batch=<id>``. The
-    current alert set is the latest state row per promise that is raised.
+    Each micro-batch (1) stores its cleansed rows under ``seen/batch=<id>``,
+    partitioned by an account-hash ``bucket`` (overwrite, so a replay is
+    harmless), (2) re-reconciles only the accounts it touched, reading only
+    the buckets those accounts fall in (partition pruning, at most
+    ``buckets`` values), and (3) writes their promises' current alert state
+    under ``state/batch=<id>``. The current alert set is the latest state row
+    per promise that is raised.
     """
     ptps = cleanse.silver_child(read_feed(spark, folder, "ptps", ptp_glob), "ptps", keys,
                                 F.current_timestamp())
@@ -171,9 +178,13 @@ def broken_promise_alert_stream(spark: SparkSession, folder: str, keys: DataFram
     both = _tagged(ptps, "ptp").unionByName(_tagged(pays, "payment"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/seen/batch={batch_id}")
-        seen = spark.read.parquet(f"{out}/seen").where(F.col("batch") <= batch_id)
-        touched = batch.select(F.col("account_id").alias("_key")).distinct()
+        batch = batch.withColumn("bucket", account_bucket("account_id", buckets))
+        batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/seen/batch={batch_id}")
+        stored = spark.read.parquet(f"{out}/seen/batch={batch_id}")
+        hit = [r[0] for r in stored.select("bucket").distinct().collect()]
+        seen = (spark.read.parquet(f"{out}/seen")
+                .where((F.col("batch") <= batch_id) & F.col("bucket").isin(hit)))
+        touched = stored.select(F.col("account_id").alias("_key")).distinct()
         mine = cleanse.matches_key(seen, touched)
         promises = mine.where(F.col("kind") == "ptp").select("account_id", *_PROMISE_COLS)
         payments = mine.where(F.col("kind") == "payment").select("account_id", *_PAYMENT_COLS)
