@@ -103,9 +103,9 @@ def account_facts(accounts: DataFrame, activities: DataFrame | None, ptps: DataF
 
 
 def distinct_debtors(debtors: DataFrame) -> DataFrame:
-    """One row per debtor id (repeated debtor rows are exact copies)."""
-    return debtors.select("debtor_id", "region", "age_band", "employment_status") \
-        .dropDuplicates(["debtor_id"])
+    """One row per debtor id: repeated debtor rows are exact copies, so a
+    ``distinct`` (a hash aggregate) removes them."""
+    return debtors.select("debtor_id", "region", "age_band", "employment_status").distinct()
 
 
 def with_debtor(df: DataFrame, debtors: DataFrame, cols: list[str]) -> DataFrame:
@@ -298,7 +298,7 @@ def duplicate_payment_suspects(payments) -> DataFrame:
 
 def most_contacted_accounts(activities, k: int = 20) -> DataFrame:
     """The ``k`` accounts with most distinct attempts, with share of all attempts."""
-    a = activities.where(F.col(KEY).isNotNull()).dropDuplicates(["activity_id"])
+    a = activities.where(F.col(KEY).isNotNull()).select("activity_id", KEY, "agent_id").distinct()
     per = a.groupBy(KEY).agg(F.count(F.lit(1)).cast("bigint").alias("attempts"),
                              F.countDistinct("agent_id").cast("bigint").alias("agents"))
     total = a.agg(F.count(F.lit(1))).scalar()

@@ -30,9 +30,15 @@ from recoverlake.functions.rules import (
 KEY = "account_id"
 
 
-def distinct_attempts(activities: DataFrame) -> DataFrame:
-    """One row per activity id (repeated rows of an id are exact copies)."""
-    return activities.dropDuplicates(["activity_id"])
+def distinct_attempts(activities: DataFrame, *cols: str) -> DataFrame:
+    """One row per activity id with the given columns.
+
+    Rows that share an activity id are exact copies, so a plain ``distinct``
+    over the projected columns removes the copies. It runs as a hash
+    aggregate on the projected columns only, where deduplicating by id
+    alone would carry every column (free-text notes included) through a
+    sort-based aggregate."""
+    return activities.select("activity_id", *cols).distinct()
 
 
 def _day_number(c) -> Column:
@@ -43,7 +49,7 @@ def _day_number(c) -> Column:
 def contact_frequency_breach(activities: DataFrame, limit: int = 3, span_days: int = 7) -> DataFrame:
     """(account, window_start) where attempts in [start, start + span - 1]
     exceed ``limit``; one candidate start per day with an attempt."""
-    a = distinct_attempts(activities).where(F.col(KEY).isNotNull())
+    a = distinct_attempts(activities, KEY, "activity_date").where(F.col(KEY).isNotNull())
     daily = a.groupBy(KEY, "activity_date").agg(F.count(F.lit(1)).alias("_n"))
     w = (Window.partitionBy(KEY).orderBy(_day_number("activity_date"))
          .rangeBetween(0, span_days - 1))
@@ -55,7 +61,7 @@ def contact_frequency_breach(activities: DataFrame, limit: int = 3, span_days: i
 def account_contact_sessions(activities: DataFrame, gap_days: int = 2) -> DataFrame:
     """Group each account's attempts into sessions split by quiet gaps of
     more than ``gap_days`` days between consecutive attempt dates."""
-    a = distinct_attempts(activities).where(F.col(KEY).isNotNull())
+    a = distinct_attempts(activities, KEY, "activity_date", "channel", "outcome").where(F.col(KEY).isNotNull())
     per_day = a.groupBy(KEY, "activity_date", norm_label("channel").alias("_ch")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max((F.col("outcome") == "promise_to_pay").cast("int")).alias("_p"))
@@ -161,7 +167,8 @@ def broken_promise_followup(ptps: DataFrame, activities: DataFrame, accounts: Da
 def wrong_number_skip_trace(activities: DataFrame, min_wrong: int = 3) -> DataFrame:
     """Accounts with at least ``min_wrong`` wrong-number attempts, whether a
     right-party contact happened after the last of them."""
-    a = distinct_attempts(activities).where(F.col(KEY).isNotNull() & F.col("outcome").isNotNull())
+    a = distinct_attempts(activities, KEY, "outcome", "activity_date").where(
+        F.col(KEY).isNotNull() & F.col("outcome").isNotNull())
     wrong = F.col("outcome") == "wrong_number"
     rpc = F.col("outcome").isin(RIGHT_PARTY_OUTCOMES)
     per = a.groupBy(KEY).agg(
@@ -246,7 +253,8 @@ def payment_allocation_to_promises(ptps: DataFrame, payments: DataFrame) -> Data
     """Allocate each account's payments to its promises first-in first-out.
 
     Promises are taken in (created_date, ptp_id) order and payments in
-    (payment_date, payment_id) order; each distinct id counts once. Promise i
+    (payment_date, payment_id) order; each distinct id counts once (rows that
+    share an id are exact copies, so a projected ``distinct`` removes them). Promise i
     covers the range [P(i-1), P(i)) of its account's running promised total
     and payment j covers [Q(j-1), Q(j)) of the running paid total; the amount
     of j allocated to i is the overlap of the two ranges. Rows: account_id,
@@ -261,12 +269,14 @@ def payment_allocation_to_promises(ptps: DataFrame, payments: DataFrame) -> Data
     holds only the few ranges that cross it, so no account's rows are paired
     wholesale and no task takes a whole account.
     """
-    pr = (ptps.where(F.col("promised_amount") > 0).dropDuplicates(["ptp_id"])
+    pr = (ptps.where(F.col("promised_amount") > 0)
           .select(KEY, F.col("ptp_id").alias("_id"), F.col("created_date").alias("_d"),
-                  F.col("promised_amount").cast(MONEY_SUM).alias("_amt"), F.lit(0).alias("_side")))
-    pa = (payments.where(F.col("amount") > 0).dropDuplicates(["payment_id"])
+                  F.col("promised_amount").cast(MONEY_SUM).alias("_amt"), F.lit(0).alias("_side"))
+          .distinct())
+    pa = (payments.where(F.col("amount") > 0)
           .select(KEY, F.col("payment_id").alias("_id"), F.col("payment_date").alias("_d"),
-                  F.col("amount").cast(MONEY_SUM).alias("_amt"), F.lit(1).alias("_side")))
+                  F.col("amount").cast(MONEY_SUM).alias("_amt"), F.lit(1).alias("_side"))
+          .distinct())
     items = pr.unionByName(pa)
     width = items.agg(F.greatest(F.avg("_amt").cast("double"), F.lit(1.0))).scalar()
     pos = running_positions(items)
