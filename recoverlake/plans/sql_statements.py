@@ -19,8 +19,13 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.name != PREFIX_FILE)
 
 
-def reference_sql(name: str) -> str:
-    """The complete statement for ``name``: shared silver CTEs plus its body."""
+def with_silver(body: str) -> str:
+    """A statement body preceded by the shared silver CTEs. The body is a
+    final ``SELECT`` or starts with ``, name AS (...)`` to add CTEs."""
     prefix = (SQL_DIR / PREFIX_FILE).read_text().strip()
-    body = (SQL_DIR / f"{name}.sql").read_text().strip()
-    return f"WITH {prefix}\n{body}"
+    return f"WITH {prefix}\n{body.strip()}"
+
+
+def statement(name: str) -> str:
+    """The complete statement for ``name``: shared silver CTEs plus its body."""
+    return with_silver((SQL_DIR / f"{name}.sql").read_text())

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 
 from recoverlake.plans import building_blocks, jobs
-from recoverlake.plans.reference_sql import available, reference_sql
+from recoverlake.plans.sql_statements import available, statement
 from recoverlake.streaming import jobs as streams
 from recoverlake.testing import diff, duckdb_rows, duckdb_views, spark_rows
 
@@ -36,7 +36,7 @@ def con_odd(odd_dir):
 def _check(spark, root, con, name):
     df = _query(name)(spark, root)
     df = df.drop(*[c for c in df.columns if c == "_ingested_ts"])
-    problem = diff(spark_rows(df), duckdb_rows(con, reference_sql(name)))
+    problem = diff(spark_rows(df), duckdb_rows(con, statement(name)))
     assert not problem, f"{name}: {problem}"
 
 
