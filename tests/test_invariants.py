@@ -118,3 +118,27 @@ def test_plans_stay_native(spark, sf_small, name):
     plan = getattr(jobs, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert bad not in plan, f"{name} uses {bad}"
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_amount_filter_reaches_the_scan(spark, sf_small):
+    plan = _plan(jobs.silver_payments(spark, sf_small))
+    assert "PushedFilters: [IsNotNull(amount), GreaterThan(amount,0.0)" in plan
+
+
+def test_scans_read_only_needed_columns(spark, sf_small):
+    plan = _plan(jobs.recovery_by_debt_age_bucket(spark, sf_small))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "accounts" in line][0]
+    for unused in ["original_creditor", "status", "assigned_agent", "placement_date"]:
+        assert unused not in scan
+
+
+def test_rollups_hash_aggregate_and_keep_first_limits_before_shuffle(spark, sf_small):
+    s = cleanse.SilverTables.cleanse(load_raw(spark, sf_small))
+    rollup = _plan(analytics.account_facts(s.accounts, s.activities, s.ptps, s.payments, s.settlements))
+    assert "SortAggregate" not in rollup
+    keep_first = _plan(jobs.silver_accounts(spark, sf_small))
+    assert "WindowGroupLimit" in keep_first and "Partial" in keep_first
