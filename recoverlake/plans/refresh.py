@@ -133,15 +133,16 @@ def read_bronze(run: RefreshRun) -> RawTables:
 
 def silver_refresh(run: RefreshRun, bronze: RawTables) -> dict[str, tuple[int, int]]:
     """Cleanse bronze into silver: accounts first, then each child against the
-    stored clean account keys. Returns (clean, rejected) per table."""
+    stored clean account keys. Returns (clean, rejected) per table. The
+    quarantine of rejected rows (:func:`quarantine_frame`) depends only on
+    bronze and the stored keys, so it is written alongside the gold tables."""
     ts = cleanse.run_timestamp(run.run_ts)
     counts = {"accounts": run.write(cleanse.silver_accounts(bronze.accounts, ts), "silver",
                                     SILVER_NAMES["accounts"])}
     keys = cleanse.account_keys(run.read("silver", SILVER_NAMES["accounts"]))
     children = ["collection_activities", "ptps", "payments", "settlements"]
     written = run.write_many(
-        [(cleanse.silver_child(bronze.get(t), t, keys, ts), "silver", SILVER_NAMES[t]) for t in children]
-        + [(cleanse.quarantine(bronze, keys), "silver", "quarantine")])
+        [(cleanse.silver_child(bronze.get(t), t, keys, ts), "silver", SILVER_NAMES[t]) for t in children])
     counts.update({t: written[SILVER_NAMES[t]] for t in children})
     out = {}
     for t in CLEANSED_TABLES:
@@ -169,9 +170,17 @@ def gold_frames(silver: cleanse.SilverTables) -> dict[str, DataFrame]:
     }
 
 
-def gold_refresh(run: RefreshRun, silver: cleanse.SilverTables) -> tuple[dict[str, int], float]:
-    """Write the five gold tables; returns their row counts and the kept rate."""
-    counts = run.write_many([(df, "gold", name) for name, df in gold_frames(silver).items()])
+def quarantine_frame(run: RefreshRun, bronze: RawTables) -> DataFrame:
+    """Every rejected bronze row with its reason, against the stored keys."""
+    return cleanse.quarantine(bronze, cleanse.account_keys(run.read("silver", SILVER_NAMES["accounts"])))
+
+
+def gold_refresh(run: RefreshRun, silver: cleanse.SilverTables,
+                 also: list[tuple[DataFrame, str, str]] | None = None) -> tuple[dict[str, int], float]:
+    """Write the five gold tables (plus any independent ``also`` tables in
+    the same concurrent group); returns the gold row counts and kept rate."""
+    written = run.write_many(list(also or []) + [(df, "gold", name) for name, df in gold_frames(silver).items()])
+    counts = {name: written[name] for name in GOLD_TABLES}
     statuses = run.read("gold", "ptp_status_summary")
     kept = statuses.agg(F.coalesce(F.sum(F.when(F.col("status") == "kept", F.col("count"))), F.lit(0)).alias("k"),
                         F.coalesce(F.sum(F.when(F.col("status") == "broken", F.col("count"))), F.lit(0)).alias("b"))
@@ -201,9 +210,10 @@ def full_refresh(spark: SparkSession, in_root: str, out_root: str,
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     run = RefreshRun(spark, out_root.rstrip("/"), run_ts, stop_after)
     ingested = bronze_ingest(run, RawTables.load(spark, in_root, fmt=fmt, ordered=tuple(TABLES)))
-    cleaned = silver_refresh(run, read_bronze(run))
+    bronze = read_bronze(run)
+    cleaned = silver_refresh(run, bronze)
     silver = silver_tables(run)
-    _, rate = gold_refresh(run, silver)
+    _, rate = gold_refresh(run, silver, also=[(quarantine_frame(run, bronze), "silver", "quarantine")])
     report = [("rows_ingested", t, float(n)) for t, n in ingested.items()]
     for t, (clean, rejected) in cleaned.items():
         report += [("clean_rows", t, float(clean)), ("rejected_rows", t, float(rejected))]
