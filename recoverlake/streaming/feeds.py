@@ -106,7 +106,14 @@ def read_monthly_cash(spark: SparkSession, out: str) -> DataFrame:
 def agent_hourly_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
                         file_glob: str | None = None) -> None:
     """Attempts and promises per agent per logged hour (UTC), counting each
-    activity id once across all micro-batches."""
+    activity id once across all micro-batches.
+
+    The stream runs in update mode: a micro-batch writes only the (agent,
+    hour) rows it changed, under ``updates/batch=<id>`` (overwrite, so a
+    replay is harmless). The result grows with the hours of history, so
+    rewriting all of it every batch would not scale; the current table is
+    the newest row per key (:func:`read_agent_hourly`).
+    """
     use_rocksdb_state(spark)
     stream = read_feed(spark, folder, "collection_activities", file_glob)
     once = stream.where(F.col("agent_id").isNotNull()).dropDuplicates(["activity_id"])
@@ -115,16 +122,21 @@ def agent_hourly_stream(spark: SparkSession, folder: str, out: str, checkpoint:
         F.count_if(F.col("outcome") == "promise_to_pay").cast("bigint").alias("promises"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/v={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
 
-    _run(hourly.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _run(hourly.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
 
 
 def read_agent_hourly(spark: SparkSession, out: str) -> DataFrame:
-    latest = _latest_version(spark, out)
-    if latest is None:
+    """Current attempts and promises per (agent, hour): the newest update of
+    each key across all micro-batches."""
+    try:
+        updates = spark.read.parquet(f"{out}/updates")
+    except AnalysisException:
         return spark.createDataFrame([], "agent_id string, hour_start timestamp, attempts bigint, promises bigint")
-    return latest
+    newest = updates.groupBy("agent_id", "hour_start").agg(
+        F.max_by(F.struct("attempts", "promises"), "batch").alias("_v"))
+    return newest.select("agent_id", "hour_start", "_v.attempts", "_v.promises")
 
 
 def activity_dedup_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
