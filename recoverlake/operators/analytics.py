@@ -21,6 +21,7 @@ from recoverlake.functions.rules import (
     discount_band,
     floored,
     month_key,
+    nan_to_null,
     norm_label,
     pct,
     round_half_even,
@@ -415,3 +416,19 @@ def placement_cohort_liquidation(accounts, payments, settlements) -> DataFrame:
     g = g.withColumn("cumulative_cash", F.sum("cash").over(w).cast(MONEY_SUM))
     return g.select("cohort", F.col("age").cast("int").alias("age"), "cash", "cumulative_cash",
                     pct("cumulative_cash", "placed").alias("liquidation_pct"))
+
+
+def settlement_approvals_by_manager(settlements: DataFrame, ceiling: float = 0.7) -> DataFrame:
+    """Per approving manager (missing approver as its own row): clean
+    settlements, distinct accounts, mean discount as a percentage, original
+    and settled totals, the discount given away, and how many discounts
+    were above ``ceiling`` (the usual upper limit), for sign-off oversight."""
+    d = nan_to_null("discount_pct")
+    return settlements.groupBy("approved_by").agg(
+        F.count(F.lit(1)).cast("bigint").alias("settlements"),
+        F.countDistinct(KEY).cast("bigint").alias("accounts"),
+        round_half_even(F.avg(d) * F.lit(100.0), 2).alias("avg_discount_pct"),
+        money_sum("original_balance").alias("total_original"),
+        money_sum("settled_amount").alias("total_settled"),
+        money_sum(F.col("original_balance") - F.col("settled_amount")).alias("discount_given"),
+        F.count_if(d > F.lit(ceiling)).cast("bigint").alias("above_ceiling"))

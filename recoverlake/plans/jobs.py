@@ -251,6 +251,11 @@ def settlement_amount_check(spark: SparkSession, root: str) -> DataFrame:
     return analytics.settlement_amount_check(_s(spark, root).settlements)
 
 
+def settlement_approvals_by_manager(spark: SparkSession, root: str) -> DataFrame:
+    """Settlements, discounts and ceiling breaches per approving manager."""
+    return analytics.settlement_approvals_by_manager(_s(spark, root).settlements, ceiling=0.7)
+
+
 def cash_report_text(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cash as rand report text, written as a headed CSV report in a
     fresh work folder and read back."""
