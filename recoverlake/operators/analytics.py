@@ -420,14 +420,16 @@ def placement_cohort_liquidation(accounts, payments, settlements) -> DataFrame:
 
 def settlement_approvals_by_manager(settlements: DataFrame, ceiling: float = 0.7) -> DataFrame:
     """Per approving manager (missing approver as its own row): clean
-    settlements, distinct accounts, mean discount as a percentage, original
-    and settled totals, the discount given away, and how many discounts
-    were above ``ceiling`` (the usual upper limit), for sign-off oversight."""
+    settlements, distinct accounts, mean discount as a percentage (averaged
+    over whole basis points, so the result does not depend on how rows are
+    partitioned), original and settled totals, the discount given away, and
+    how many discounts were above ``ceiling`` (the usual upper limit), for
+    sign-off oversight."""
     d = nan_to_null("discount_pct")
-    return settlements.groupBy("approved_by").agg(
+    return settlements.withColumn("_d", d).groupBy("approved_by").agg(
         F.count(F.lit(1)).cast("bigint").alias("settlements"),
         F.countDistinct(KEY).cast("bigint").alias("accounts"),
-        round_half_even(F.avg(d) * F.lit(100.0), 2).alias("avg_discount_pct"),
+        avg_fraction_pct("_d").alias("avg_discount_pct"),
         money_sum("original_balance").alias("total_original"),
         money_sum("settled_amount").alias("total_settled"),
         money_sum(F.col("original_balance") - F.col("settled_amount")).alias("discount_given"),
