@@ -434,3 +434,30 @@ def settlement_approvals_by_manager(settlements: DataFrame, ceiling: float = 0.7
         money_sum("settled_amount").alias("total_settled"),
         money_sum(F.col("original_balance") - F.col("settled_amount")).alias("discount_given"),
         F.count_if(d > F.lit(ceiling)).cast("bigint").alias("above_ceiling"))
+
+
+def payment_reversals_monthly(raw_payments: DataFrame, clean_payments: DataFrame,
+                              keys: DataFrame) -> DataFrame:
+    """Per calendar month: payment reversals (negative amounts) on clean
+    accounts, the amount reversed, clean cash collected and the net.
+
+    Reversals never reach the silver payments table, which keeps positive
+    amounts only, so this reads the raw feed restricted to clean accounts
+    (a null-safe semi join). Both sides are reduced to one row per month
+    before the full outer join on month (the null month matches itself).
+    """
+    from recoverlake.operators.cleanse import matches_key
+
+    rev = matches_key(raw_payments.where((F.col("amount") < 0) & ~F.isnan("amount")), keys)
+    r = rev.groupBy(month_key("payment_date").alias("_rm")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("reversals"),
+        money_sum(-F.col("amount").cast("decimal(18,2)")).alias("reversed_amount"))
+    c = clean_payments.groupBy(month_key("payment_date").alias("_cm")).agg(
+        money_sum("amount").alias("collected"))
+    j = r.join(c, r["_rm"].eqNullSafe(c["_cm"]), "full_outer")
+    collected = F.coalesce("collected", F.lit(0)).cast(MONEY_SUM)
+    reversed_ = F.coalesce("reversed_amount", F.lit(0)).cast(MONEY_SUM)
+    return j.select(F.coalesce("_rm", "_cm").alias("month"),
+                    F.coalesce("reversals", F.lit(0)).cast("bigint").alias("reversals"),
+                    reversed_.alias("reversed_amount"), collected.alias("collected"),
+                    (collected - reversed_).cast(MONEY_SUM).alias("net_collected"))

@@ -256,6 +256,13 @@ def settlement_approvals_by_manager(spark: SparkSession, root: str) -> DataFrame
     return analytics.settlement_approvals_by_manager(_s(spark, root).settlements, ceiling=0.7)
 
 
+def payment_reversals_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Reversed payments on clean accounts per month against clean cash."""
+    raw = load_raw(spark, root)
+    s = cleanse.SilverTables.cleanse(raw)
+    return analytics.payment_reversals_monthly(raw.plain("payments"), s.payments, s.keys)
+
+
 def cash_report_text(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cash as rand report text, written as a headed CSV report in a
     fresh work folder and read back."""
