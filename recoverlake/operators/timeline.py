@@ -26,6 +26,7 @@ from recoverlake.functions.rules import (
     pct,
     round_half_even,
 )
+from recoverlake.session import checkpoint_root
 
 KEY = "account_id"
 
@@ -267,7 +268,10 @@ def payment_allocation_to_promises(ptps: DataFrame, payments: DataFrame) -> Data
     bucket), and each overlapping pair is kept only in the bucket where its
     overlap starts. A hot account spreads over many buckets, and a bucket
     holds only the few ranges that cross it, so no account's rows are paired
-    wholesale and no task takes a whole account.
+    wholesale and no task takes a whole account. The running positions feed
+    both sides of the join and the bucket width, so they are checkpointed
+    once (to the session's checkpoint directory) instead of recomputed from
+    the raw tables for each use.
     """
     pr = (ptps.where(F.col("promised_amount") > 0)
           .select(KEY, F.col("ptp_id").alias("_id"), F.col("created_date").alias("_d"),
@@ -278,8 +282,9 @@ def payment_allocation_to_promises(ptps: DataFrame, payments: DataFrame) -> Data
                   F.col("amount").cast(MONEY_SUM).alias("_amt"), F.lit(1).alias("_side"))
           .distinct())
     items = pr.unionByName(pa)
-    width = items.agg(F.greatest(F.avg("_amt").cast("double"), F.lit(1.0))).scalar()
-    pos = running_positions(items)
+    checkpoint_root(items.sparkSession)
+    pos = running_positions(items).checkpoint()
+    width = pos.agg(F.greatest(F.avg(F.col("_end") - F.col("_start")).cast("double"), F.lit(1.0))).scalar()
     first_b = F.floor(F.col("_start").cast("double") / width).cast("long")
     last_b = F.floor((F.col("_end").cast("double") - F.lit(0.005)) / width).cast("long")
     pieces = pos.withColumn("_b", F.explode(F.sequence(first_b, F.greatest(first_b, last_b))))
