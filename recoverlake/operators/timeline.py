@@ -201,14 +201,15 @@ def ptp_payment_reconciliation(ptps: DataFrame, payments: DataFrame,
 
     paid_in_window = S(promised_date) - S(created_date - 1) where S is the
     account's running payment total; S is evaluated with one sweep over
-    (account, day) points.
+    (account, day) points and checkpointed, since both ends read it.
     """
     p = ptps.where(F.col("created_date").isNotNull() & F.col("promised_date").isNotNull())
     daily = (payments.where(F.col("payment_date").isNotNull())
              .groupBy(KEY, F.col("payment_date").alias("_day")).agg(F.sum("amount").alias("_v")))
     points = (p.select(KEY, F.col("promised_date").alias("_day"))
               .unionByName(p.select(KEY, F.date_sub("created_date", 1).alias("_day"))).distinct())
-    totals = running_total_at(points, daily)
+    checkpoint_root(p.sparkSession)
+    totals = running_total_at(points, daily).checkpoint()
     hi = totals.select(F.col(KEY).alias("_hk"), F.col("_day").alias("_hd"), F.col("_total").alias("_hi"))
     lo = totals.select(F.col(KEY).alias("_lk"), F.col("_day").alias("_ld"), F.col("_total").alias("_lo"))
     j = p.join(hi, p[KEY].eqNullSafe(hi["_hk"]) & (p["promised_date"] == hi["_hd"]), "left")
@@ -319,7 +320,8 @@ def promise_cure_rate(ptps: DataFrame, payments: DataFrame, accounts: DataFrame,
     keyed = broken.where(F.col(KEY).isNotNull())
     points = (keyed.select(KEY, F.col("promised_date").alias("_day"))
               .unionByName(keyed.select(KEY, F.date_add("promised_date", days).alias("_day"))).distinct())
-    totals = running_total_at(points, daily)
+    checkpoint_root(keyed.sparkSession)
+    totals = running_total_at(points, daily).checkpoint()
     hi = totals.select(F.col(KEY).alias("_hk"), F.col("_day").alias("_hd"), F.col("_total").alias("_hi"))
     lo = totals.select(F.col(KEY).alias("_lk"), F.col("_day").alias("_ld"), F.col("_total").alias("_lo"))
     j = broken.join(hi, (broken[KEY] == hi["_hk"]) & (F.date_add(broken["promised_date"], days) == hi["_hd"]), "left")
