@@ -10,6 +10,7 @@ fingerprints is corrected for bits that agree by chance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recoverlake.llm.minhash import mix, shingle_set
+from recoverlake.llm.minhash import mix, shingle_hashes
 
 BINS, BITS, WORDS = 512, 4, 5
 
 
+@lru_cache(maxsize=64)
+def picked(turn: int, attempts: int = 16) -> np.ndarray:
+    """The bins that each empty bin tries to copy, attempt by attempt."""
+    seed = np.arange(turn * attempts * BINS, (turn + 1) * attempts * BINS, dtype=np.uint64)
+    return (mix(seed) % np.uint64(BINS)).astype(np.intp).reshape(attempts, BINS)
+
+
 def fingerprint(text: str | None) -> str:
     """BINS values of BITS bits as hexadecimal digits; empty for a text without words."""
-    items = shingle_set(text, WORDS)
+    items = shingle_hashes(text, WORDS)
     if not len(items):
         return ""
     bins = np.full(BINS, np.uint64(0xFFFFFFFFFFFFFFFF))
@@ -34,10 +42,10 @@ def fingerprint(text: str | None) -> str:
     source, attempt = np.arange(BINS), 0
     empty = np.flatnonzero(~full)
     while len(empty):
-        attempt += 1
-        pick = mix(empty.astype(np.uint64) + np.uint64(attempt * BINS)) % np.uint64(BINS)
-        source[empty] = pick
-        empty = empty[~full[pick]]
+        hit = full[picked(attempt)[:, empty]]
+        done = hit.any(axis=0)
+        source[empty[done]] = picked(attempt)[hit.argmax(axis=0)[done], empty[done]]
+        empty, attempt = empty[~done], attempt + 1
     low = (bins[source] & np.uint64(2 ** BITS - 1)).astype(np.uint8)
     return (low[::2] << BITS | low[1::2]).tobytes().hex()
 
@@ -70,7 +78,13 @@ def with_fingerprints(rows: DataFrame, texts: dict[str, str], pairs: dict[str, t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = {new: [fingerprint(text.as_py()) for text in batch.column(old)] for old, new in texts.items()}
+            known: dict[str | None, str] = {}  # texts that a batch repeats are hashed once
+            prints = {new: [] for new in texts.values()}
+            for old, new in texts.items():
+                for text in batch.column(old).to_pylist():
+                    if text not in known:
+                        known[text] = fingerprint(text)
+                    prints[new].append(known[text])
             alike = {new: [likeness(x, y) for x, y in zip(prints[a], prints[b])] for new, (a, b) in pairs.items()}
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in passed), *(pa.array(x, pa.string()) for x in prints.values()),

@@ -32,8 +32,8 @@ def words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []
 
 
-def shingle_set(text: str | None, width: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's ``width``-word shingles.
+def shingle_hashes(text: str | None, width: int) -> np.ndarray:
+    """64-bit hashes of the text's ``width``-word shingles, in order.
 
     A text with fewer words has one shingle, its whole word sequence; a text
     without words has none.
@@ -48,7 +48,13 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     rolled = codes[:last]
     for k in range(1, width):
         rolled = mix(rolled) + codes[k:last + k]
-    return np.unique(mix(rolled))
+    return mix(rolled)
+
+
+def shingle_set(text: str | None, width: int) -> np.ndarray:
+    """The distinct hashes of :func:`shingle_hashes`, sorted."""
+    hashes = np.sort(shingle_hashes(text, width))
+    return hashes[np.append(hashes[:-1] != hashes[1:], [True] * (len(hashes) > 0))]
 
 
 def similarity_sketch(items: np.ndarray, bins: int) -> np.ndarray:
