@@ -163,6 +163,21 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                       component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
+def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one document of each group of near-duplicates, all columns kept.
+
+    The document with the smallest doc_id stays, one row of it if it repeats.
+    """
+    groups = saved(near_duplicates(documents, width, percent).where("doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.bool_or("kept").alias("kept")).where("n > 1 or not kept"))
+    rest = documents.join(broadcast_if_small(groups.select("doc_id")), "doc_id", "left_anti").select(*documents.columns)
+    again = groups.where("kept").select("doc_id")
+    if again.isEmpty():
+        return rest
+    return rest.unionByName(documents.join(broadcast_if_small(again), "doc_id", "left_semi")
+                            .dropDuplicates(["doc_id"]).select(*documents.columns))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents grouped at 85% of equal three-word shingles."""
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), width=3, percent=85)
