@@ -9,7 +9,7 @@ from recoverlake.llm.storage import saved
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """(node, component) for every node that occurs in ``links``.
+    """(node, component) for every node that ``links`` connects with another.
 
     ``links`` holds pairs of numeric node ids in columns ``a`` and ``b``; the
     component is the smallest id reachable. Pairs with a null side are ignored
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     low, high = F.least(a, b), F.greatest(a, b)
     edges = saved(links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
                   .select(high.alias("u"), low.alias("v")).where("u > v").distinct())
-    own = links.select(F.explode(F.array(a, b)).alias("node")).where("node is not null").distinct()
+    own = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     while True:
         # large star: larger neighbours (and the node) hang below the smallest of the neighbourhood
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
