@@ -3,29 +3,37 @@
 Each line is reduced to hashes of its character shingles: twelve characters from
 the start of every word (from every character in scripts without spaces), so that
 a long line costs a hash a word, and an edit changes the few shingles that touch
-it. Twelve MinHashes in six bands find lines that may be alike, exact set
-comparison confirms them, and a distributed union-find leaves one line of each
-component. Everything is built from DataFrame functions.
+it. Lines that agree in two of four MinHashes may be alike (97% of pairs at the
+threshold do, 99.6% at a similarity of 0.9), exact set comparison confirms them,
+and a distributed union-find leaves one line of each component. Everything is
+built from DataFrame functions.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoverlake.llm.components import connected_components
 from recoverlake.llm.storage import broadcast_if_small, saved
 
-#: Every word start, or every character of a script written without spaces, with what follows.
-SHINGLE = r"(?:(?<![^ ])(?=[^ ])|(?=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]))(?=(.{1,12}))"
+#: Letters of scripts written without spaces (Thai to Burmese, Khmer, Chinese, Japanese).
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF"
+
+#: Twelve characters from every word start, or from every letter of those scripts.
+SHINGLE = rf"(?=(.{{1,12}}))(?:[{_UNSPACED}]|[^ {_UNSPACED}]+) *"
 
-BANDS, ROWS = 6, 2
+#: MinHashes of a line; each pair of them is a band.
+HASHES = 4
+BANDS = list(combinations(range(HASHES), 2))
 SIMILARITY = 0.8
 
 
 def shingles(line: Column) -> Column:
-    """Distinct hashes of a line's character shingles."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s)))
+    """Hashes of a line's character shingles."""
+    return F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s))
 
 
 def _least(hashes: Column, number: int) -> Column:
@@ -48,24 +56,25 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     lines = _lines(documents).select(
         "doc_id", "line_no", F.xxhash64("line").alias("h1"), F.xxhash64("line", F.lit(1)).alias("h2"), shingles(F.col("line")).alias("s"))
-    bands = F.array(*(F.xxhash64(F.lit(b), *(_least(F.col("s"), b * ROWS + r) for r in range(ROWS))) for b in range(BANDS)))
-    lines = saved(lines.select("doc_id", "line_no", "h1", "h2", bands.alias("bands")))
+    hashes = [f"m{i}" for i in range(HASHES)]
+    lines = saved(lines.select("doc_id", "line_no", "h1", "h2", *(_least(F.col("s"), i).alias(m) for i, m in enumerate(hashes))))
 
     # equal lines are one node from here on
     first = F.min(F.struct("doc_id", "line_no"))
-    nodes = saved(lines.groupBy("h1", "h2").agg(first.alias("first"), F.first("bands").alias("bands"))
-                  .select("h1", "h2", "first.*", "bands", F.monotonically_increasing_id().alias("node")))
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    nodes = saved(lines.groupBy("h1", "h2").agg(first.alias("first"), *(F.first(m).alias(m) for m in hashes))
+                  .select("h1", "h2", "first.*", *hashes, F.monotonically_increasing_id().alias("node")))
+    bands = F.array(*(F.xxhash64(F.lit(n), *(hashes[i] for i in band)) for n, band in enumerate(BANDS)))
+    members = nodes.select("node", F.explode(bands).alias("bucket"))
+    centres = saved(members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"))
     # every line is compared with two of its bucket, so that a bucket's pairs stay as many as its lines
-    pairs = saved(members.join(centres, "bucket").select("node", F.explode(F.array("low", "high")).alias("centre"))
+    pairs = saved(members.join(broadcast_if_small(centres), "bucket").select("node", F.explode(F.array("low", "high")).alias("centre"))
                   .where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
 
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                    .join(nodes, "node").select("node", "doc_id", "line_no"))
     sources = broadcast_if_small(saved(wanted.select("doc_id").distinct()))
     sets = (_lines(documents.join(sources, "doc_id", "left_semi")).join(wanted, ["doc_id", "line_no"])
-            .select("node", shingles(F.col("line")).alias("s")).dropDuplicates(["node"]))
+            .select("node", F.array_distinct(shingles(F.col("line"))).alias("s")).dropDuplicates(["node"]))
     sets = saved(sets)
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("s").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("s").alias("y")), "b"))
