@@ -78,17 +78,19 @@ def with_fingerprints(rows: DataFrame, texts: dict[str, str], pairs: dict[str, t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known: dict[str | None, str] = {}  # texts that a batch repeats are hashed once
-            prints = {new: [] for new in texts.values()}
-            for old, new in texts.items():
-                for text in batch.column(old).to_pylist():
-                    if text not in known:
-                        known[text] = fingerprint(text)
-                    prints[new].append(known[text])
-            alike = {new: [likeness(x, y) for x, y in zip(prints[a], prints[b])] for new, (a, b) in pairs.items()}
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in passed), *(pa.array(x, pa.string()) for x in prints.values()),
-                 *(pa.array(x, pa.float64()) for x in alike.values())], [*passed, *prints, *alike])
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                known: dict[str | None, str] = {}  # texts that repeat close by are hashed once
+                prints = {new: [] for new in texts.values()}
+                for old, new in texts.items():
+                    for text in part.column(old).to_pylist():
+                        if text not in known:
+                            known[text] = fingerprint(text)
+                        prints[new].append(known[text])
+                alike = {new: [likeness(x, y) for x, y in zip(prints[a], prints[b])] for new, (a, b) in pairs.items()}
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in passed), *(pa.array(x, pa.string()) for x in prints.values()),
+                     *(pa.array(x, pa.float64()) for x in alike.values())], [*passed, *prints, *alike])
 
     schema = T.StructType([*rows.select(*passed).schema.fields,
                            *(T.StructField(c, T.StringType()) for c in texts.values()),
