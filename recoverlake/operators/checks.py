@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recoverlake.functions.rules import DEFAULT_AS_OF, debt_age_bucket
-from recoverlake.sources.schemas import AMOUNT_COLUMNS, DOMAINS, RAW_SCHEMAS
+from recoverlake.sources.schemas import POSITIVE_COLUMNS, DOMAINS, RAW_SCHEMAS
 
 KEY = "account_id"
 
@@ -71,7 +71,7 @@ def raw_schema_validation(tables: dict[str, DataFrame]) -> DataFrame:
             if types[c] in ("double", "float"):
                 missing = missing | F.isnan(c)
             checks.append((c, "null", F.count_if(missing)))
-            if AMOUNT_COLUMNS.get(table) == c:
+            if c in POSITIVE_COLUMNS.get(table, []):
                 checks.append((c, "not_positive", F.count_if(F.col(c) <= 0)))
             domain = DOMAINS.get((table, c))
             if domain:

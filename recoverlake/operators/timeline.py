@@ -214,7 +214,8 @@ def ptp_payment_reconciliation(ptps: DataFrame, payments: DataFrame,
     lo = totals.select(F.col(KEY).alias("_lk"), F.col("_day").alias("_ld"), F.col("_total").alias("_lo"))
     j = p.join(hi, p[KEY].eqNullSafe(hi["_hk"]) & (p["promised_date"] == hi["_hd"]), "left")
     j = j.join(lo, j[KEY].eqNullSafe(lo["_lk"]) & (F.date_sub(j["created_date"], 1) == lo["_ld"]), "left")
-    paid = (F.coalesce("_hi", F.lit(0)) - F.coalesce("_lo", F.lit(0))).cast(MONEY_SUM)
+    paid = F.coalesce("_hi", F.lit(0)) - F.coalesce("_lo", F.lit(0))
+    paid = F.when(F.col("promised_date") >= F.col("created_date"), paid).otherwise(0).cast(MONEY_SUM)
     j = j.withColumn("paid_in_window", paid)
     honoured = F.col("paid_in_window") >= F.col("promised_amount")
     due = F.col("promised_date") <= F.lit(as_of)

@@ -71,13 +71,26 @@ class RefreshRun:
         return f"{self.out_root}/{layer}/{table}"
 
     def _logged_writes(self) -> dict:
+        """Tables written by an unfinished run of this time; a finished one starts anew."""
+        self.attempt = f"{self.run_id}/0"
         try:
             log = self.spark.read.parquet(f"{self.out_root}/_runlog")
         except AnalysisException:
             return {}
-        rows = log.where(F.col("run_id") == self.run_id).select("layer", "table_name", "rows").collect()
+        finished = log.where((F.col("run_id") == self.run_id) & (F.col("layer") == "run")).count()
+        self.attempt = f"{self.run_id}/{finished}"
+        rows = log.where(F.col("run_id") == self.attempt).select("layer", "table_name", "rows").collect()
         return {(r["layer"], r["table_name"]): r["rows"] for r in rows}
 
+    def _log(self, entries: list[tuple[str, str, str, int]]) -> None:
+        self.spark.createDataFrame(
+            entries, "run_id string, layer string, table_name string, rows bigint"
+        ).coalesce(1).write.mode("append").parquet(f"{self.out_root}/_runlog")
+
+    def finish(self) -> None:
+        """Log that every table is written, so that a rerun writes them all again."""
+        self._log([(self.run_id, "run", "complete", len(self.done))])
+
     def _write_one(self, df: DataFrame, layer: str, table: str) -> int:
         df.write.mode("overwrite").parquet(self.path(layer, table))
         return self.read(layer, table).count()
@@ -99,10 +112,7 @@ class RefreshRun:
         if todo:
             with ThreadPoolExecutor(max_workers=min(len(todo), 8)) as pool:
                 counts = list(pool.map(lambda it: self._write_one(*it), todo))
-            entries = [(self.run_id, layer, table, n) for (_, layer, table), n in zip(todo, counts)]
-            self.spark.createDataFrame(
-                entries, "run_id string, layer string, table_name string, rows bigint"
-            ).coalesce(1).write.mode("append").parquet(f"{self.out_root}/_runlog")
+            self._log([(self.attempt, layer, table, n) for (_, layer, table), n in zip(todo, counts)])
             for (_, layer, table), n in zip(todo, counts):
                 self.done[(layer, table)] = n
             self.writes += len(todo)
@@ -224,6 +234,7 @@ def full_refresh(spark: SparkSession, in_root: str, out_root: str,
     monthly = run.read("gold", "monthly_cash_collected")
     total = monthly.agg(F.coalesce(F.sum("total_cash_collected"), F.lit(0))).first()[0]
     report.append(("total_cash_collected", None, float(total)))
+    run.finish()
     return spark.createDataFrame(report, "metric string, item string, value double")
 
 

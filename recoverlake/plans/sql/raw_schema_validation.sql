@@ -43,6 +43,7 @@
     UNION ALL SELECT 'settlements', 'settlement_id', 'null', count(*) FILTER (WHERE settlement_id IS NULL) FROM settlements
     UNION ALL SELECT 'settlements', 'account_id', 'null', count(*) FILTER (WHERE account_id IS NULL) FROM settlements
     UNION ALL SELECT 'settlements', 'original_balance', 'null', count(*) FILTER (WHERE original_balance IS NULL OR NOT isfinite(original_balance)) FROM settlements
+    UNION ALL SELECT 'settlements', 'original_balance', 'not_positive', count(*) FILTER (WHERE original_balance <= 0) FROM settlements
     UNION ALL SELECT 'settlements', 'settled_amount', 'null', count(*) FILTER (WHERE settled_amount IS NULL OR NOT isfinite(settled_amount)) FROM settlements
     UNION ALL SELECT 'settlements', 'settled_amount', 'not_positive', count(*) FILTER (WHERE settled_amount <= 0) FROM settlements
     UNION ALL SELECT 'settlements', 'discount_pct', 'null', count(*) FILTER (WHERE discount_pct IS NULL OR NOT isfinite(discount_pct)) FROM settlements

@@ -40,14 +40,16 @@ def build_session(master: str | None = None, app_name: str = "recoverlake",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach. Only
-    when it is unset (a laptop or a test) does this create a private temporary
-    folder and register it as the checkpoint directory.
+    On a cluster this setting points at storage every executor can reach. When it
+    is unset, a local session gets a private temporary folder; on a cluster that is
+    an error, since executors would not see one another's files.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="recoverlake-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -40,12 +40,14 @@ def read_csv_table(spark: SparkSession, path: str, table: str,
                    multiline: bool = False) -> DataFrame:
     """Read a headed CSV feed as text, then cast declared columns by name.
 
-    Columns bind by header name, not position; undeclared columns are kept as
+    Columns bind by header name; files of one feed must have the same header, and
+    one that differs is an error. Undeclared columns are kept as
     text. Missing-value tokens become null before casting, so a NaN amount
     never passes a ``> 0`` check.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", multiline).option("inferSchema", False).csv(path))
+           .option("multiLine", multiline).option("inferSchema", False)
+           .option("enforceSchema", False).csv(path))
     raw = raw.select(
         "*",
         F.col("_metadata.file_path").alias("_src_file"),

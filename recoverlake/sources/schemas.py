@@ -48,6 +48,14 @@ AMOUNT_COLUMNS = {
     "settlements": "settled_amount",
 }
 
+#: Amounts that a sound feed never sends at or below zero.
+POSITIVE_COLUMNS = {
+    "accounts": ["original_balance"],
+    "ptps": ["promised_amount"],
+    "payments": ["amount"],
+    "settlements": ["original_balance", "settled_amount"],
+}
+
 #: Money columns, cast to decimal(18,2) in silver.
 MONEY_COLUMNS = {
     "accounts": ["original_balance", "current_balance"],

@@ -38,18 +38,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
-              files_per_batch: int = 1) -> DataFrame:
+              files_per_batch: int | None = None) -> DataFrame:
     """A stream of a raw feed's files under ``folder``.
 
-    ``file_glob`` selects the feed's files when several feeds share a folder
-    (for instance ``payments.parquet``); ``files_per_batch`` caps how many
-    new files one micro-batch takes, so arrival batches stay small.
+    ``file_glob`` selects the feed when several share a folder (for instance
+    ``payments.parquet``); what it names may be a file or a folder of part files,
+    and must exist. ``files_per_batch`` limits how many new files one micro-batch
+    takes; without it a batch takes all that have arrived.
     """
-    reader = (spark.readStream.schema(ddl(table))
-              .option("maxFilesPerTrigger", files_per_batch))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(ddl(table))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not file_glob:
+        return reader.parquet(folder)
+    path = f"{folder}/{{{file_glob}}}"
+    spark.read.schema(ddl(table)).parquet(path)  # fails if there is no such feed
+    return reader.parquet(path)
 
 
 def _run(writer, checkpoint: str) -> None:
