@@ -54,7 +54,9 @@ def shingle_hashes(text: str | None, width: int) -> np.ndarray:
 def shingle_set(text: str | None, width: int) -> np.ndarray:
     """The distinct hashes of :func:`shingle_hashes`, sorted."""
     hashes = np.sort(shingle_hashes(text, width))
-    return hashes[np.append(hashes[:-1] != hashes[1:], [True] * (len(hashes) > 0))]
+    last_of_its_kind = np.ones(len(hashes), bool)
+    last_of_its_kind[:-1] = hashes[:-1] != hashes[1:]
+    return hashes[last_of_its_kind]
 
 
 def similarity_sketch(items: np.ndarray, bins: int) -> np.ndarray:
