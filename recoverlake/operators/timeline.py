@@ -228,80 +228,79 @@ def ptp_payment_reconciliation(ptps: DataFrame, payments: DataFrame,
 FAR_FUTURE = dt.date(9999, 12, 31)
 
 
-def running_positions(items: DataFrame) -> DataFrame:
-    """Start and end of each item's amount range on its account's running
-    total, items ordered by (day, id) with missing days last.
-
-    Computed in two bounded steps: a window over the account's daily totals
-    (one row per day of history), then a running sum inside each (account,
-    day). No window ever spans all of an account's items.
+def allocated_ranges(items: DataFrame) -> DataFrame:
+    """Start and end, in cents, of each item on its account's running total of promises.
+
+    A promise covers its own amount. A payment covers what it settles of the
+    promises made up to its day: the running total of payments less the surplus so
+    far, which is the most that payments have ever exceeded promises. Items are
+    ordered by (day, id), missing days last. The running totals are windows over
+    the account's days, then sums inside a day, so that no window spans all of an
+    account's items.
     """
-    day = F.coalesce(F.col("_d"), F.lit(FAR_FUTURE))
-    items = items.withColumn("_day", day)
-    daily = items.groupBy(KEY, "_side", "_day").agg(F.sum("_amt").alias("_day_amt"))
-    by_day = Window.partitionBy(KEY, "_side").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    daily = daily.withColumn("_day_start", F.coalesce(F.sum("_day_amt").over(by_day), F.lit(0)))
+    items = items.withColumn("_day", F.coalesce("_d", F.lit(FAR_FUTURE)))
+    daily = items.groupBy(KEY, "_day").agg(
+        F.sum(F.when(F.col("_side") == 0, F.col("_amt")).otherwise(0)).alias("_p"),
+        F.sum(F.when(F.col("_side") == 1, F.col("_amt")).otherwise(0)).alias("_q"))
+    days = Window.partitionBy(KEY).orderBy("_day")
+    up_to, before = (days.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    daily = daily.withColumns({"_promised": F.sum("_p").over(up_to), "_paid": F.sum("_q").over(up_to)})
+    surplus = F.greatest(F.max(F.col("_paid") - F.col("_promised")).over(before), F.lit(0))
+    d = daily.select(F.col(KEY).alias("_dk"), F.col("_day").alias("_dd"), "_promised",
+                     (F.col("_promised") - F.col("_p")).alias("_p0"),
+                     (F.col("_paid") - F.col("_q") - surplus).alias("_q0"))
     within = Window.partitionBy(KEY, "_side", "_day").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
     items = items.withColumn("_in_day", F.sum("_amt").over(within))
-    d = daily.select(F.col(KEY).alias("_dk"), F.col("_side").alias("_ds"), F.col("_day").alias("_dd"),
-                     "_day_start")
-    j = items.join(d, items[KEY].eqNullSafe(d["_dk"]) & (items["_side"] == d["_ds"])
-                   & (items["_day"] == d["_dd"]), "inner")
-    end_ = (F.col("_day_start") + F.col("_in_day")).cast(MONEY_SUM)
-    return j.select(KEY, "_side", "_id", (end_ - F.col("_amt")).cast(MONEY_SUM).alias("_start"),
-                    end_.alias("_end"))
+    j = items.join(d, items[KEY].eqNullSafe(d["_dk"]) & (items["_day"] == d["_dd"]))
+    end = F.when(F.col("_side") == 0, F.col("_p0")).otherwise(F.col("_q0")) + F.col("_in_day")
+    return j.select(KEY, "_side", "_id", F.least(end - F.col("_amt"), "_promised").alias("_start"),
+                    F.least(end, "_promised").alias("_end")).where("_start < _end")
 
 
 def payment_allocation_to_promises(ptps: DataFrame, payments: DataFrame) -> DataFrame:
-    """Allocate each account's payments to its promises first-in first-out.
-
-    Promises are taken in (created_date, ptp_id) order and payments in
-    (payment_date, payment_id) order; each distinct id counts once (rows that
-    share an id are exact copies, so a projected ``distinct`` removes them). Promise i
-    covers the range [P(i-1), P(i)) of its account's running promised total
-    and payment j covers [Q(j-1), Q(j)) of the running paid total; the amount
-    of j allocated to i is the overlap of the two ranges. Rows: account_id,
-    ptp_id, payment_id, allocated; unfilled promise remainders and unused
-    payment amounts are not listed.
-
-    The overlaps are found with a bucketed range join: every range is cut at
-    multiples of a bucket width (the mean item amount, so an item spans about
-    two buckets), promise and payment pieces are equi-joined on (account,
-    bucket), and each overlapping pair is kept only in the bucket where its
-    overlap starts. A hot account spreads over many buckets, and a bucket
-    holds only the few ranges that cross it, so no account's rows are paired
-    wholesale and no task takes a whole account. The running positions feed
-    both sides of the join and the bucket width, so they are checkpointed
-    once (to the session's checkpoint directory) instead of recomputed from
-    the raw tables for each use.
+    """Allocate each account's payments to its open promises first-in first-out.
+
+    A payment settles the oldest promises made on or before its day that earlier
+    payments have left open; what exceeds them is not allocated. Promises are
+    taken in (created_date, ptp_id) order and payments in (payment_date,
+    payment_id) order, missing days last; each distinct id counts once (rows that
+    share an id are exact copies). Rows: account_id, ptp_id, payment_id,
+    allocated; open remainders and unused amounts are not listed.
+
+    Promises and payments lie as ranges on one line per account
+    (:func:`allocated_ranges`). The lines are cut at multiples of the mean amount,
+    which makes at most two pieces an item on average and spreads a hot account
+    over many tasks, and each stretch of a line is swept in order: from one range
+    start to the next, one promise and one payment apply. No item meets another in
+    a join.
     """
     pr = (ptps.where(F.col("promised_amount") > 0)
           .select(KEY, F.col("ptp_id").alias("_id"), F.col("created_date").alias("_d"),
-                  F.col("promised_amount").cast(MONEY_SUM).alias("_amt"), F.lit(0).alias("_side"))
+                  (F.col("promised_amount") * 100).cast("long").alias("_amt"), F.lit(0).alias("_side"))
           .distinct())
     pa = (payments.where(F.col("amount") > 0)
           .select(KEY, F.col("payment_id").alias("_id"), F.col("payment_date").alias("_d"),
-                  F.col("amount").cast(MONEY_SUM).alias("_amt"), F.lit(1).alias("_side"))
+                  (F.col("amount") * 100).cast("long").alias("_amt"), F.lit(1).alias("_side"))
           .distinct())
-    items = pr.unionByName(pa)
-    checkpoint_root(items.sparkSession)
-    pos = running_positions(items).checkpoint()
-    width = pos.agg(F.greatest(F.avg(F.col("_end") - F.col("_start")).cast("double"), F.lit(1.0))).scalar()
-    first_b = F.floor(F.col("_start").cast("double") / width).cast("long")
-    last_b = F.floor((F.col("_end").cast("double") - F.lit(0.005)) / width).cast("long")
-    pieces = pos.withColumn("_b", F.explode(F.sequence(first_b, F.greatest(first_b, last_b))))
-    p = pieces.where(F.col("_side") == 0).select(
-        F.col(KEY).alias("_pk"), F.col("_b").alias("_pb"), F.col("_id").alias("ptp_id"),
-        F.col("_start").alias("_ps"), F.col("_end").alias("_pe"))
-    q = pieces.where(F.col("_side") == 1).select(
-        KEY, "_b", F.col("_id").alias("payment_id"), F.col("_start").alias("_qs"),
-        F.col("_end").alias("_qe"))
-    pairs = q.join(p, q[KEY].eqNullSafe(p["_pk"]) & (q["_b"] == p["_pb"]), "inner")
-    lo = F.greatest("_ps", "_qs")
-    hi = F.least("_pe", "_qe")
-    owned = F.floor(lo.cast("double") / width).cast("long") == F.col("_b")
-    return pairs.where((hi > lo) & owned).select(
-        KEY, "ptp_id", "payment_id", (hi - lo).cast(MONEY_SUM).alias("allocated"))
+    checkpoint_root(ptps.sparkSession)
+    ranges = allocated_ranges(pr.unionByName(pa)).checkpoint()
+    width = ranges.agg(F.coalesce(F.ceil(F.avg(F.col("_end") - F.col("_start"))), F.lit(1))).scalar()
+    pieces = ranges.withColumn("_width", width).withColumn(
+        "_b", F.explode(F.expr("sequence(_start div _width, (_end - 1) div _width)")))
+    pieces = pieces.withColumns({"_start": F.greatest("_start", F.col("_b") * F.col("_width")),
+                                 "_end": F.least("_end", (F.col("_b") + 1) * F.col("_width"))})
+    line = Window.partitionBy(KEY, "_b").orderBy("_start", "_side")
+    so_far = line.rowsBetween(Window.unboundedPreceding, 0)
+
+    def current(side: int) -> Column:
+        return F.last(F.when(F.col("_side") == side, F.struct("_id", "_end")), ignorenulls=True).over(so_far)
+
+    swept = pieces.select(KEY, "_start", current(0).alias("_p"), current(1).alias("_q"),
+                          F.lead("_start").over(line).alias("_next"))
+    amount = F.least("_next", "_p._end", "_q._end") - F.col("_start")
+    found = swept.where(F.col("_p").isNotNull() & F.col("_q").isNotNull() & (amount > 0))
+    return found.groupBy(KEY, F.col("_p._id").alias("ptp_id"), F.col("_q._id").alias("payment_id")).agg(
+        (F.sum(amount) / 100).cast(MONEY_SUM).alias("allocated"))
 
 
 def promise_cure_rate(ptps: DataFrame, payments: DataFrame, accounts: DataFrame,

@@ -11,15 +11,16 @@ from tests.helpers import D
 
 
 def _alloc_bruteforce(promises, payments):
-    """FIFO allocation, one account: lists of (id, date, amount)."""
+    """FIFO allocation to promises already made, one account: lists of (id, date, amount)."""
     out = {}
     pr = sorted(promises, key=lambda r: (r[1] is None, r[1] or D(1, 1, 1), r[0]))
     pa = sorted(payments, key=lambda r: (r[1] is None, r[1] or D(1, 1, 1), r[0]))
     left = [[p[0], Decimal(str(p[2]))] for p in pr]
+    made = [p[1] or D(9999, 12, 31) for p in pr]
     i = 0
-    for pid, _, amt in pa:
+    for pid, day, amt in pa:
         amt = Decimal(str(amt))
-        while amt > 0 and i < len(left):
+        while amt > 0 and i < len(left) and made[i] <= (day or D(9999, 12, 31)):
             take = min(amt, left[i][1])
             out[(left[i][0], pid)] = out.get((left[i][0], pid), Decimal(0)) + take
             left[i][1] -= take
@@ -49,6 +50,15 @@ def test_payment_allocation_matches_fifo(spark):
     assert got == want
 
 
+def test_payment_settles_no_later_promise(spark):
+    p = spark.sql("SELECT 'P1' ptp_id, 'A' account_id, DATE'2024-01-10' created_date, 100.00BD promised_amount "
+                  "UNION ALL SELECT 'P2', 'A', DATE'2025-02-01', 50.00BD")
+    y = spark.sql("SELECT 'Y1' payment_id, 'A' account_id, DATE'2024-01-15' payment_date, 130.00BD amount "
+                  "UNION ALL SELECT 'Y2', 'A', DATE'2025-02-01', 20.00BD")
+    got = {(r.ptp_id, r.payment_id, float(r.allocated)) for r in timeline.payment_allocation_to_promises(p, y).collect()}
+    assert got == {("P1", "Y1", 100.0), ("P2", "Y2", 20.0)}
+
+
 def test_data_quality_profile_matches_python(spark):
     rows = [("a", 1.5, D(2024, 1, 2), 3), ("b", float("nan"), None, 3), ("a", None, D(2023, 5, 1), None),
             (None, -2.25, D(2024, 1, 2), 7), ("Z", 1.5, None, 1)]
