@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from recoverlake.functions.rules import MONEY_SUM, RIGHT_PARTY_OUTCOMES, norm_label
 from recoverlake.operators.analytics import account_facts, distinct_debtors
 from recoverlake.operators.kpis import monthly_cash_collected
+from recoverlake.session import stored
 
 KEY = "account_id"
 
@@ -63,7 +64,7 @@ def ptp_kept_propensity(ptps: DataFrame, accounts: DataFrame, debtors: DataFrame
     is scored. Returns (ptp_id, p_kept)."""
     feats = promise_features(ptps, accounts, debtors)
     label = F.when(F.col("_status") == "kept", 1.0).when(F.col("_status") == "broken", 0.0)
-    feats = feats.withColumn("label", label)
+    feats = stored(feats.withColumn("label", label), "promise_features")
     train = feats.where(F.col("label").isNotNull() & ~is_held_out())
     stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
                             handleInvalid="keep"),
@@ -80,13 +81,14 @@ def ptp_kept_propensity(ptps: DataFrame, accounts: DataFrame, debtors: DataFrame
     return scored.select("ptp_id", vector_to_array("probability")[1].alias("p_kept"))
 
 
-def debtor_features(accounts, activities, payments, settlements) -> DataFrame:
-    """Per debtor: balances, recovery, contact outcome shares and cash.
+def debtor_features(debtors, accounts, activities, payments) -> DataFrame:
+    """Per debtor: balances, recovery, contact outcome shares and payments.
 
-    Counts and balances are heavy-tailed, so they enter on a log scale and the
-    cash share is capped at 2; otherwise a few extreme debtors would claim a
+    Every debtor of ``debtors`` or of an account has a row; without clean accounts
+    all features are 0. Counts, balances and the paid share are heavy-tailed, so
+    they enter on a log scale; otherwise a few extreme debtors would claim a
     cluster of their own."""
-    facts = account_facts(accounts, None, None, payments, settlements)
+    facts = account_facts(accounts, None, None, payments, None)
     acts = activities.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("_att"),
         F.count_if(F.col("outcome").isin(RIGHT_PARTY_OUTCOMES)).alias("_rpc"),
@@ -102,7 +104,9 @@ def debtor_features(accounts, activities, payments, settlements) -> DataFrame:
         F.coalesce(F.sum("_rpc"), F.lit(0)).alias("_rpc"),
         F.coalesce(F.sum("_ptp"), F.lit(0)).alias("_ptp"),
         F.coalesce(F.sum("_wrong"), F.lit(0)).alias("_wrong"),
-        (F.sum("paid") + F.sum("settled")).cast("double").alias("cash"))
+        F.sum("paid").cast("double").alias("cash"))
+    known = distinct_debtors(debtors).select("debtor_id")
+    per = per.where("debtor_id is not null").join(known, "debtor_id", "full").na.fill(0)
     att = F.greatest(F.col("attempts"), F.lit(1)).cast("double")
     return per.select(
         "debtor_id", F.log1p(F.col("accounts").cast("double")).alias("accounts"),
@@ -111,19 +115,18 @@ def debtor_features(accounts, activities, payments, settlements) -> DataFrame:
         "recovery", F.log1p(F.col("attempts").cast("double")).alias("attempts"),
         (F.col("_rpc") / att).alias("contact_rate"), (F.col("_ptp") / att).alias("promise_rate"),
         (F.col("_wrong") / att).alias("wrong_rate"), "cash",
-        F.least(F.col("cash") / F.greatest(F.col("original_balance"), F.lit(1.0)), F.lit(2.0))
-        .alias("cash_share"))
+        F.log1p(F.col("cash") / F.greatest(F.col("original_balance"), F.lit(1.0))).alias("cash_share"))
 
 
 SEGMENT_FEATURES = ["accounts", "original_balance", "current_balance", "recovery", "attempts",
                     "contact_rate", "promise_rate", "wrong_rate", "cash_share"]
 
 
-def debtor_segmentation(accounts, activities, payments, settlements, k: int = 5,
+def debtor_segmentation(debtors, accounts, activities, payments, k: int = 5,
                         seed: int = 7) -> DataFrame:
     """Cluster debtors into ``k`` behaviour segments with k-means on
     standardised features. Returns debtor_id, segment and the features."""
-    feats = debtor_features(accounts, activities, payments, settlements)
+    feats = stored(debtor_features(debtors, accounts, activities, payments), "debtor_features")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
@@ -133,24 +136,20 @@ def debtor_segmentation(accounts, activities, payments, settlements, k: int = 5,
                                          *SEGMENT_FEATURES, "cash")
 
 
-def cash_forecast(payments: DataFrame, settlements: DataFrame, horizon: int = 3,
-                  history_months: int = 12) -> DataFrame:
+def cash_forecast(payments: DataFrame, settlements: DataFrame, horizon: int = 3) -> DataFrame:
     """Forecast monthly cash for the ``horizon`` months after the last month
-    of history with a least-squares linear trend over the last
-    ``history_months`` months; includes a ~95% band from the fit's residual
+    of history with a least-squares linear trend over all months; includes a ~95% band from the fit's residual
     spread. The monthly series is aggregated first, and the fit's
     coefficients are scalar subqueries over those few rows."""
     monthly = monthly_cash_collected(payments, settlements).where(F.col("month").isNotNull())
     idx = (F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int") - 1)
     series = monthly.select(idx.alias("t"), F.col("total_cash_collected").cast("double").alias("y"))
-    last = series.agg(F.max("t")).scalar()
-    recent = series.where(F.col("t") > last - F.lit(history_months))
-    mean_t = recent.agg(F.avg("t")).scalar()
-    mean_y = recent.agg(F.avg("y")).scalar()
-    slope = recent.agg(F.when(F.var_pop("t") > 0, F.covar_pop("t", "y") / F.var_pop("t"))
+    mean_t = series.agg(F.avg("t")).scalar()
+    mean_y = series.agg(F.avg("y")).scalar()
+    slope = series.agg(F.when(F.var_pop("t") > 0, F.covar_pop("t", "y") / F.var_pop("t"))
                        .otherwise(F.lit(0.0))).scalar()
     fitted = mean_y + slope * (F.col("t") - mean_t)
-    spread = recent.agg(F.stddev_samp(F.col("y") - fitted)).scalar()
+    spread = series.agg(F.stddev_samp(F.col("y") - fitted)).scalar()
     ahead = series.agg(F.max("t").alias("_last")).select(
         "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     t = F.col("_last") + F.col("h")

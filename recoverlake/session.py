@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC time, ANSI semantics and adaptive
 #: execution (runtime broadcast choice, partition coalescing, skew splits).
@@ -58,3 +58,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/recoverlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` in a fresh work folder and read it back."""
+    spark = df.sparkSession
+    path = f"{fresh_work_dir(spark, 'tables')}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -58,9 +58,11 @@ def test_propensity_beats_constant(spark, sf_mid, silver):
     assert r.mse < r.const
 
 
-def test_segments_cover_every_debtor(silver):
-    seg = models.debtor_segmentation(silver.accounts, silver.activities, silver.payments, silver.settlements)
-    assert seg.count() == silver.accounts.select("debtor_id").distinct().count()
+def test_segments_cover_every_debtor(spark, sf_mid, silver):
+    debtors = load_raw(spark, sf_mid).plain("debtors")
+    seg = models.debtor_segmentation(debtors, silver.accounts, silver.activities, silver.payments)
+    known = debtors.select("debtor_id").union(silver.accounts.select("debtor_id")).where("debtor_id is not null")
+    assert seg.count() == seg.select("debtor_id").distinct().count() == known.distinct().count()
     assert seg.select("segment").distinct().count() > 1
 
 
