@@ -154,13 +154,13 @@ def activity_dedup_stream(spark: SparkSession, folder: str, out: str, checkpoint
 
 
 _PROMISE_COLS = ["ptp_id", "created_date", "promised_date", "promised_amount", "status"]
-_PAYMENT_COLS = ["payment_id", "payment_date", "amount"]
+_PAYMENT_COLS = ["payment_date", "amount"]
 
 
 def _tagged(df: DataFrame, kind: str) -> DataFrame:
     types = {"ptp_id": "string", "created_date": "date", "promised_date": "date",
-             "promised_amount": "decimal(18,2)", "status": "string", "payment_id": "string",
-             "payment_date": "date", "amount": "decimal(18,2)"}
+             "promised_amount": "decimal(18,2)", "status": "string",
+             "payment_date": "date", "amount": "decimal(28,2)"}
     present = set(df.columns)
     return df.select(F.lit(kind).alias("kind"), "account_id",
                      *[(F.col(c) if c in present else F.lit(None)).cast(t).alias(c)
@@ -179,13 +179,15 @@ def broken_promise_alert_stream(spark: SparkSession, folder: str, keys: DataFram
     """Alerts for due promises not covered by payments, as promise and
     payment files arrive in any order.
 
-    Each micro-batch (1) stores its cleansed rows under ``seen/batch=<id>``,
-    partitioned by an account-hash ``bucket`` (overwrite, so a replay is
+    Each micro-batch (1) stores its distinct promises and its payment totals per
+    account and day under ``seen/batch=<id>``, partitioned by an account-hash ``bucket`` (overwrite, so a replay is
     harmless), (2) re-reconciles only the accounts it touched, reading only
     the buckets those accounts fall in (partition pruning, at most
     ``buckets`` values), and (3) writes their promises' current alert state
-    under ``state/batch=<id>``. The current alert set is the latest state row
-    per promise that is raised.
+    under ``state/batch=<id>``. Once all that has arrived is processed, the
+    promises left uncovered and not alerted before are added to the alert sink
+    (:func:`emit_alerts`), so a payment in a later file of the same drain prevents
+    an alert, and no promise is alerted twice.
     """
     ptps = cleanse.silver_child(read_feed(spark, folder, "ptps", ptp_glob), "ptps", keys,
                                 F.current_timestamp())
@@ -194,6 +196,9 @@ def broken_promise_alert_stream(spark: SparkSession, folder: str, keys: DataFram
     both = _tagged(ptps, "ptp").unionByName(_tagged(pays, "payment"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        daily = (batch.where("kind = 'payment'").groupBy("account_id", "payment_date")
+                 .agg(F.sum("amount").alias("amount")))
+        batch = batch.where("kind = 'ptp'").distinct().unionByName(_tagged(daily, "payment"))
         batch = batch.withColumn("bucket", account_bucket("account_id", buckets))
         batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/seen/batch={batch_id}")
         stored = spark.read.parquet(f"{out}/seen/batch={batch_id}")
@@ -215,17 +220,54 @@ def broken_promise_alert_stream(spark: SparkSession, folder: str, keys: DataFram
         state.write.mode("overwrite").parquet(f"{out}/state/batch={batch_id}")
 
     _run(both.writeStream.foreachBatch(process), checkpoint)
+    emit_alerts(both.sparkSession, out)
 
 
-def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """One row per promise whose latest alert state is raised."""
-    try:
-        state = spark.read.parquet(f"{out}/state")
-    except AnalysisException:
-        return spark.createDataFrame(
-            [], "ptp_id string, account_id string, promised_date date, promised_amount decimal(18,2), "
-                "paid_in_window decimal(28,2)")
+ALERT = ("ptp_id string, account_id string, promised_date date, promised_amount decimal(18,2), "
+         "paid_in_window decimal(28,2)")
+
+
+def _raised(state: DataFrame) -> DataFrame:
+    """Promises whose newest row in ``state`` is raised."""
     w = Window.partitionBy("ptp_id").orderBy(F.desc("batch"))
     latest = state.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return latest.where("raised").select("ptp_id", "account_id", "promised_date", "promised_amount",
                                          "paid_in_window")
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def emit_alerts(spark: SparkSession, out: str) -> None:
+    """Add an alert for each newly uncovered promise to the sink.
+
+    Only state written since the last emission is read. The alerts go to the
+    numbered folder ``alerts/part=<n>`` and count as sent once ``sent`` lists it; an
+    emission that stopped before that is written again in the same place.
+    """
+    sent = _read_or_empty(spark, f"{out}/sent", "part int, upto long")
+    part, upto = sent.agg(F.count("*"), F.coalesce(F.max("upto"), F.lit(-1))).first()
+    fresh = _read_or_empty(spark, f"{out}/state", f"{ALERT}, raised boolean, batch int").where(F.col("batch") > upto)
+    newest = fresh.agg(F.max("batch")).first()[0]
+    if newest is None:
+        return
+    alerts = _raised(fresh).join(sent_alerts(spark, out).select("ptp_id"), "ptp_id", "left_anti")
+    alerts.write.mode("overwrite").parquet(f"{out}/alerts/part={part}")
+    spark.createDataFrame([(part, newest)], "part int, upto long").write.mode("append").parquet(f"{out}/sent")
+
+
+def sent_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """Every alert sent so far, one per promise, with the figures of that time."""
+    sent = _read_or_empty(spark, f"{out}/sent", "part int, upto long")
+    alerts = _read_or_empty(spark, f"{out}/alerts", f"{ALERT}, part int")
+    return alerts.where(F.col("part") < sent.count()).drop("part")
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The sent alerts that still stand, with today's figures: promises that later
+    payments have covered are left out."""
+    return _raised(_read_or_empty(spark, f"{out}/state", f"{ALERT}, raised boolean, batch int"))

@@ -74,6 +74,7 @@ def test_alerts_match_reconciliation(spark, landing, silver):
         feeds.broken_promise_alert_stream(spark, landing, silver.keys, f"{w}/alerts", f"{w}/ck",
                                           ptp_glob="ptps-*", payment_glob="payments-*")
     alerts = feeds.read_alerts(spark, f"{w}/alerts")
+    assert spark_rows(feeds.sent_alerts(spark, f"{w}/alerts")) == spark_rows(alerts)
     rec = timeline.ptp_payment_reconciliation(silver.ptps, silver.payments)
     want = rec.where(F.col("due") & ~F.col("honoured")).dropDuplicates(["ptp_id"])
     assert spark_rows(alerts.select("ptp_id", "paid_in_window")) == \
