@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -180,50 +181,41 @@ def first_order_per_key(valid_accounts: DataFrame) -> DataFrame:
         F.min(F.struct(*ORDER_COLS)).alias("_first"))
 
 
-def quarantine(raw: RawTables, keys: DataFrame) -> DataFrame:
-    """Every rejected input row with the first rule it failed.
+def rejected_rows(raw: RawTables, keys: DataFrame) -> dict[str, DataFrame]:
+    """Per cleansed table, every rejected input row with the first rule it failed.
 
-    ``keys`` are the clean account ids (see :func:`account_keys`). Output
-    keeps the full original row in ``row`` (as JSON text) next to
-    ``table_name``, ``record_id`` (the row's first column), ``account_id``
-    and ``reason``: ``bad_amount``, ``duplicate_key`` (accounts) or
-    ``orphan`` (children, checked before the amount).
+    ``keys`` are the clean account ids (see :func:`account_keys`). A row keeps all
+    its columns and types, so it can be mended and sent again; ``reject_reason``
+    is ``bad_amount``, ``duplicate_key`` (accounts) or ``orphan`` (children,
+    checked before the amount).
     """
     acc = raw.accounts
     valid_flag = positive("original_balance")
     firsts = first_order_per_key(acc.where(valid_flag))
-    acc_j = acc.join(firsts, acc[KEY].eqNullSafe(firsts["_key"]), "left")
-    acc_reason = (F.when(~valid_flag, F.lit("bad_amount"))
-                  .when(F.struct(*ORDER_COLS) != F.col("_first"), F.lit("duplicate_key")))
-    data_cols = [c for c in acc.columns if c not in ORDER_COLS]
-    out = acc_j.select(
-        F.lit("accounts").alias("table_name"),
-        F.col(data_cols[0]).cast("string").alias("record_id"),
-        F.col(KEY).alias("account_id"),
-        acc_reason.alias("reason"),
-        F.to_json(F.struct(*data_cols)).alias("row"),
-    ).where(F.col("reason").isNotNull())
-    parts = [out]
+    joined = acc.join(firsts, acc[KEY].eqNullSafe(firsts["_key"]), "left")
+    reason = (F.when(~valid_flag, F.lit("bad_amount"))
+              .when(F.struct(*ORDER_COLS) != F.col("_first"), F.lit("duplicate_key")))
+    out = {"accounts": joined.withColumn("reject_reason", reason)}
     keys = keys.select(F.col("_key"), F.lit(True).alias("_hit"))
     for t in ["collection_activities", "ptps", "payments", "settlements"]:
         child = raw.get(t)
-        cols = [c for c in child.columns if c not in ORDER_COLS]
         joined = child.join(keys, child[KEY].eqNullSafe(keys["_key"]), "left")
         reason = F.when(F.col("_hit").isNull(), F.lit("orphan"))
         amount = AMOUNT_COLUMNS.get(t)
         if amount:
             reason = reason.when(~positive(amount), F.lit("bad_amount"))
-        parts.append(joined.select(
-            F.lit(t).alias("table_name"),
-            F.col(cols[0]).cast("string").alias("record_id"),
-            F.col(KEY).alias("account_id"),
-            reason.alias("reason"),
-            F.to_json(F.struct(*cols)).alias("row"),
-        ).where(F.col("reason").isNotNull()))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        out[t] = joined.withColumn("reject_reason", reason)
+    return {t: df.where("reject_reason is not null").select(*raw.plain(t).columns, "reject_reason")
+            for t, df in out.items()}
+
+
+def quarantine(rejected: dict[str, DataFrame]) -> DataFrame:
+    """One list of the rows that :func:`rejected_rows` found: ``table_name``,
+    ``record_id`` (the row's first column), ``account_id`` and ``reason``."""
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(t).alias("table_name"), F.col(df.columns[0]).cast("string").alias("record_id"),
+                  KEY, F.col("reject_reason").alias("reason"))
+        for t, df in rejected.items()])
 
 
 def orphan_references(raw: RawTables, silver: SilverTables) -> DataFrame:

@@ -1,49 +1,53 @@
 """One function per query: ``(spark, root) -> DataFrame``.
 
-``root`` is a folder holding the six raw tables as Parquet. Every function
-builds a lazy plan over those tables; nothing is collected to the driver.
-Silver tables are derived in the same plan, so each query always reflects the
-raw data it was pointed at.
+``root`` is a folder holding the six raw tables as Parquet. Silver tables are
+derived from them in each query, so it always reflects the raw data it was
+pointed at. Silver and gold tables, refreshes, models and streams run when called:
+they write their tables to a fresh work folder and return what was stored. The
+other queries are lazy plans.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recoverlake.operators import analytics, approx, checks, cleanse, kpis, models, timeline
 from recoverlake.plans import refresh
 from recoverlake.plans.context import load_raw, load_silver
-from recoverlake.session import fresh_work_dir
+from recoverlake.session import fresh_work_dir, stored
 from recoverlake.sources.raw import RawTables
-from recoverlake.sources.sinks import write_csv_report
-from recoverlake.sources.schemas import CLEANSED_TABLES, TABLES
+from recoverlake.sources.sinks import read_csv_report, write_csv_report
+from recoverlake.sources.schemas import TABLES
 
 # ---------------------------------------------------------------- silver
 
 
 def silver_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Clean accounts: good balances, first valid row per id, recovery fraction."""
-    return load_silver(spark, root).accounts
+    return stored(load_silver(spark, root).accounts, "accounts_clean")
 
 
 def silver_activities(spark: SparkSession, root: str) -> DataFrame:
     """Contact attempts on clean accounts."""
-    return load_silver(spark, root).collection_activities
+    return stored(load_silver(spark, root).collection_activities, "activities_clean")
 
 
 def silver_ptps(spark: SparkSession, root: str) -> DataFrame:
     """Promises to pay on clean accounts with a positive promised amount."""
-    return load_silver(spark, root).ptps
+    return stored(load_silver(spark, root).ptps, "ptps_clean")
 
 
 def silver_payments(spark: SparkSession, root: str) -> DataFrame:
     """Payments on clean accounts with a positive amount."""
-    return load_silver(spark, root).payments
+    return stored(load_silver(spark, root).payments, "payments_clean")
 
 
 def silver_settlements(spark: SparkSession, root: str) -> DataFrame:
     """Settlements on clean accounts with a positive settled amount."""
-    return load_silver(spark, root).settlements
+    return stored(load_silver(spark, root).settlements, "settlements_clean")
 
 
 def silver_reject_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -53,10 +57,12 @@ def silver_reject_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_rows_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected row with the first rule it failed."""
+    """Every rejected row with the first rule it failed, listed from one
+    quarantine table per source that keeps the rejected rows whole."""
     raw = load_raw(spark, root)
-    q = cleanse.quarantine(raw, cleanse.SilverTables.cleanse(raw).keys)
-    return q.select("table_name", "record_id", "account_id", "reason")
+    keys = stored(cleanse.SilverTables.cleanse(raw).keys, "account_keys")
+    rejected = cleanse.rejected_rows(raw, keys)
+    return cleanse.quarantine({t: stored(df, f"{t}_rejected") for t, df in rejected.items()})
 
 
 def orphan_references_report(spark: SparkSession, root: str) -> DataFrame:
@@ -70,12 +76,12 @@ def orphan_references_report(spark: SparkSession, root: str) -> DataFrame:
 
 def recovery_by_debt_age_bucket(spark: SparkSession, root: str) -> DataFrame:
     """Recovery by stored debt age bucket."""
-    return kpis.recovery_by_debt_age_bucket(load_silver(spark, root).accounts)
+    return stored(kpis.recovery_by_debt_age_bucket(load_silver(spark, root).accounts), "recovery_by_debt_age_bucket")
 
 
 def ptp_status_summary(spark: SparkSession, root: str) -> DataFrame:
     """Clean promises per stored status."""
-    return kpis.ptp_status_summary(load_silver(spark, root).ptps)
+    return stored(kpis.ptp_status_summary(load_silver(spark, root).ptps), "ptp_status_summary")
 
 
 def ptp_kept_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +91,7 @@ def ptp_kept_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def agent_performance_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Agents ranked by balance recovered on their clean accounts."""
-    return kpis.agent_performance_leaderboard(load_silver(spark, root).accounts)
+    return stored(kpis.agent_performance_leaderboard(load_silver(spark, root).accounts), "agent_performance_leaderboard")
 
 
 def top_agents(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +101,7 @@ def top_agents(spark: SparkSession, root: str) -> DataFrame:
 
 def settlement_discount_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Clean settlements per discount band, all four bands present."""
-    return kpis.settlement_discount_analysis(load_silver(spark, root).settlements)
+    return stored(kpis.settlement_discount_analysis(load_silver(spark, root).settlements), "settlement_discount_analysis")
 
 
 def monthly_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +117,7 @@ def monthly_settlements(spark: SparkSession, root: str) -> DataFrame:
 def monthly_cash_collected(spark: SparkSession, root: str) -> DataFrame:
     """Monthly payments and settlements side by side with their sum."""
     s = load_silver(spark, root)
-    return kpis.monthly_cash_collected(s.payments, s.settlements)
+    return stored(kpis.monthly_cash_collected(s.payments, s.settlements), "monthly_cash_collected")
 
 
 def total_cash_collected(spark: SparkSession, root: str) -> DataFrame:
@@ -132,11 +138,8 @@ def account_360(spark: SparkSession, root: str) -> DataFrame:
     in a fresh work folder and read back."""
     raw = load_raw(spark, root)
     s = cleanse.SilverTables.cleanse(raw)
-    summary = analytics.account_360(s.accounts, s.activities, s.ptps, s.payments, s.settlements,
-                                    raw.plain("debtors"))
-    path = fresh_work_dir(spark, "account-360") + "/account_360"
-    summary.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stored(analytics.account_360(s.accounts, s.activities, s.ptps, s.payments, s.settlements,
+                                        raw.plain("debtors")), "account_360")
 
 
 def account_cash_waterfall(spark: SparkSession, root: str) -> DataFrame:
@@ -270,9 +273,8 @@ def cash_report_text(spark: SparkSession, root: str) -> DataFrame:
     report = analytics.cash_report_text(kpis.monthly_cash_collected(s.payments, s.settlements))
     path = fresh_work_dir(spark, "cash-report") + "/monthly_cash_report"
     write_csv_report(report.coalesce(1), path)
-    return (spark.read.option("header", True).option("escape", '"')
-            .schema("month_label string, payments_text string, settlements_text string, total_text string")
-            .csv(path))
+    return read_csv_report(
+        spark, path, "month_label string, payments_text string, settlements_text string, total_text string")
 
 
 def days_to_first_payment(spark: SparkSession, root: str) -> DataFrame:
@@ -381,12 +383,10 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Write silver from the raw tables, then the five gold tables from the
-    stored silver tables; report their row counts and the kept rate."""
+    """Write the four silver tables that gold reads, then the five gold tables
+    from them; report their row counts and the kept rate."""
     run = refresh.RefreshRun(spark, fresh_work_dir(spark, "gold"), _now())
-    silver = load_silver(spark, root, run.run_ts)
-    for t in CLEANSED_TABLES:
-        run.write(silver.get(t), "silver", refresh.SILVER_NAMES[t])
+    refresh.write_silver(run, load_raw(spark, root), ["ptps", "payments", "settlements"])
     counts, rate = refresh.gold_refresh(run, refresh.silver_tables(run))
     return refresh.gold_report(spark, counts, rate)
 
@@ -396,6 +396,20 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.full_refresh(spark, root, fresh_work_dir(spark, "refresh"), run_ts=_now())
 
 
+def gold_csv_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The five gold tables of a refresh as headed CSV, read back as one row per
+    number: its table, the row's first column, the number's column and its value."""
+    out = fresh_work_dir(spark, "csv-gold")
+    refresh.full_refresh(spark, root, out, run_ts=_now(), gold_format="csv")
+    cells = []
+    for name, df in refresh.read_gold_csv(spark, out).items():
+        key, *numbers = df.columns
+        numbers = df.select(F.col(key).alias("row_key"), *(F.col(c).cast("double").alias(c) for c in numbers))
+        cells.append(numbers.unpivot("row_key", numbers.columns[1:], "column_name", "value")
+                     .select(F.lit(name).alias("table_name"), "row_key", "column_name", "value"))
+    return reduce(DataFrame.unionByName, cells)
+
+
 def refresh_restart_after_failure(spark: SparkSession, root: str) -> DataFrame:
     """A refresh stopped after its eighth write (mid-silver), resumed with the
     same run time; rows of every table of the three layers afterwards."""
@@ -436,8 +450,9 @@ def ptp_kept_propensity(spark: SparkSession, root: str) -> DataFrame:
 
 def debtor_segmentation(spark: SparkSession, root: str) -> DataFrame:
     """Behaviour segments of debtors."""
-    s = _s(spark, root)
-    return models.debtor_segmentation(s.accounts, s.activities, s.payments, s.settlements)
+    raw = load_raw(spark, root)
+    s = cleanse.SilverTables.cleanse(raw)
+    return models.debtor_segmentation(raw.plain("debtors"), s.accounts, s.activities, s.payments)
 
 
 def cash_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -2,19 +2,23 @@
 
 Layout under an output root::
 
-    bronze/<table>            raw rows + _ingested_ts + input-order columns
-    silver/<table>_clean      cleansed tables (accounts_clean, ...)
-    silver/quarantine         every rejected row with its reason
-    gold/<kpi>                the five KPI tables
-    _runlog                   one row per completed write (run id, layer, table, rows)
-
-Every write replaces its table (``mode("overwrite")``). Row counts are taken
+    <version>/bronze/<table>            raw rows + _ingested_ts + input-order columns
+    <version>/silver/<table>_clean      cleansed tables (accounts_clean, ...)
+    <version>/silver/<table>_rejected   every rejected row with its reason
+    <version>/gold/<kpi>                the five KPI tables
+    <version>/gold_csv/<kpi>            the same as headed CSV, if asked for
+    _runlog                             one row per completed write and per finished run
+
+Each run writes a version of its own, and :func:`current_root` names the newest
+finished one. Readers that go through it see whole layers only, also while a
+refresh is running, and a rerun replaces every layer at once. Older versions stay
+until whoever owns the output folder removes them. Row counts are taken
 from the written Parquet files, whose footers carry them, so counting reads
 metadata rather than data.
 A write is recorded in the run log only after it has committed. Running again
-with the same ``run_ts`` resumes: writes already logged for that run are
-skipped, and anything a stopped run left half-written is written again from
-scratch, so the layers end identical to an uninterrupted run.
+with the ``run_ts`` of a stopped run resumes it: logged writes are skipped, and
+anything left half-written is written again from scratch, so the layers end
+identical to an uninterrupted run.
 """
 
 from __future__ import annotations
@@ -29,8 +33,9 @@ from pyspark.sql import functions as F
 
 from recoverlake.functions.rules import DEFAULT_AS_OF
 from recoverlake.operators import cleanse, kpis
-from recoverlake.sources.raw import RawTables
+from recoverlake.sources.raw import RawTables, with_declared_types
 from recoverlake.sources.schemas import CLEANSED_TABLES, TABLES
+from recoverlake.sources.sinks import read_csv_report, write_csv_report
 
 SILVER_NAMES = {
     "accounts": "accounts_clean",
@@ -49,6 +54,22 @@ class StopRequested(RuntimeError):
     """Raised by the ``stop_after`` hook to simulate a crash mid-refresh."""
 
 
+def _run_log(spark: SparkSession, out_root: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{out_root}/_runlog")
+    except AnalysisException:
+        return None
+
+
+def current_root(spark: SparkSession, out_root: str) -> str:
+    """Folder of the newest finished version: ``<it>/gold/<table>`` and so on."""
+    log = _run_log(spark, out_root)
+    newest = log and log.where("layer = 'run'").agg(F.max_by("table_name", "logged_at")).first()[0]
+    if not newest:
+        raise FileNotFoundError(f"no finished refresh under {out_root}")
+    return f"{out_root}/{newest}"
+
+
 @dataclass
 class RefreshRun:
     """State of one refresh run: where it writes and what it has written."""
@@ -62,41 +83,45 @@ class RefreshRun:
 
     @property
     def run_id(self) -> str:
-        return self.run_ts.isoformat()
+        return f"{self.run_ts:%Y%m%dT%H%M%S%f}"
 
     def __post_init__(self):
         self.done = self._logged_writes()
 
     def path(self, layer: str, table: str) -> str:
-        return f"{self.out_root}/{layer}/{table}"
+        return f"{self.out_root}/{self.version}/{layer}/{table}"
 
     def _logged_writes(self) -> dict:
         """Tables written by an unfinished run of this time; a finished one starts anew."""
-        self.attempt = f"{self.run_id}/0"
-        try:
-            log = self.spark.read.parquet(f"{self.out_root}/_runlog")
-        except AnalysisException:
+        self.version = f"{self.run_id}-0"
+        log = _run_log(self.spark, self.out_root)
+        if log is None:
             return {}
         finished = log.where((F.col("run_id") == self.run_id) & (F.col("layer") == "run")).count()
-        self.attempt = f"{self.run_id}/{finished}"
-        rows = log.where(F.col("run_id") == self.attempt).select("layer", "table_name", "rows").collect()
+        self.version = f"{self.run_id}-{finished}"
+        rows = log.where(F.col("run_id") == self.version).select("layer", "table_name", "rows").collect()
         return {(r["layer"], r["table_name"]): r["rows"] for r in rows}
 
     def _log(self, entries: list[tuple[str, str, str, int]]) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
         self.spark.createDataFrame(
-            entries, "run_id string, layer string, table_name string, rows bigint"
+            [(*entry, now) for entry in entries],
+            "run_id string, layer string, table_name string, rows bigint, logged_at timestamp"
         ).coalesce(1).write.mode("append").parquet(f"{self.out_root}/_runlog")
 
     def finish(self) -> None:
-        """Log that every table is written, so that a rerun writes them all again."""
-        self._log([(self.run_id, "run", "complete", len(self.done))])
+        """Publish this version: readers see it, and a rerun writes another one."""
+        self._log([(self.run_id, "run", self.version, len(self.done))])
 
     def _write_one(self, df: DataFrame, layer: str, table: str) -> int:
+        if layer == "gold_csv":
+            write_csv_report(df, self.path(layer, table))
+            return self.done[("gold", table)]
         df.write.mode("overwrite").parquet(self.path(layer, table))
         return self.read(layer, table).count()
 
     def write_many(self, items: list[tuple[DataFrame, str, str]]) -> dict[str, int]:
-        """Overwrite several independent tables concurrently, then log them.
+        """Write several independent tables concurrently, then log them.
 
         Each table is its own Spark job; submitting them from parallel
         threads lets small tables share the cluster instead of queueing.
@@ -112,7 +137,7 @@ class RefreshRun:
         if todo:
             with ThreadPoolExecutor(max_workers=min(len(todo), 8)) as pool:
                 counts = list(pool.map(lambda it: self._write_one(*it), todo))
-            self._log([(self.attempt, layer, table, n) for (_, layer, table), n in zip(todo, counts)])
+            self._log([(self.version, layer, table, n) for (_, layer, table), n in zip(todo, counts)])
             for (_, layer, table), n in zip(todo, counts):
                 self.done[(layer, table)] = n
             self.writes += len(todo)
@@ -122,7 +147,7 @@ class RefreshRun:
         return {table: self.done[(layer, table)] for _, layer, table in items}
 
     def write(self, df: DataFrame, layer: str, table: str) -> int:
-        """Overwrite one table and log it; skipped if this run already did."""
+        """Write one table and log it; skipped if this run already did."""
         return self.write_many([(df, layer, table)])[table]
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -136,24 +161,30 @@ def bronze_ingest(run: RefreshRun, raw: RawTables) -> dict[str, int]:
     return run.write_many([(raw.get(t).withColumn("_ingested_ts", ts), "bronze", t) for t in TABLES])
 
 
-def read_bronze(run: RefreshRun) -> RawTables:
-    """Bronze tables as raw input for silver (order columns included)."""
-    return RawTables(**{t: run.read("bronze", t).drop("_ingested_ts") for t in TABLES})
+def read_bronze(run: RefreshRun, fmt: str = "parquet") -> RawTables:
+    """Bronze tables as raw input for silver (order columns included). Bronze keeps
+    the text of CSV feeds as sent; it gets its declared types here."""
+    tables = {t: run.read("bronze", t).drop("_ingested_ts") for t in TABLES}
+    return RawTables(**{t: with_declared_types(df, t) if fmt == "csv" else df for t, df in tables.items()})
 
 
-def silver_refresh(run: RefreshRun, bronze: RawTables) -> dict[str, tuple[int, int]]:
-    """Cleanse bronze into silver: accounts first, then each child against the
-    stored clean account keys. Returns (clean, rejected) per table. The
-    quarantine of rejected rows (:func:`quarantine_frame`) depends only on
-    bronze and the stored keys, so it is written alongside the gold tables."""
+def write_silver(run: RefreshRun, raw: RawTables, children: list[str]) -> dict[str, int]:
+    """Cleanse the accounts, then each of ``children`` against the stored clean
+    account keys; returns the clean rows per table."""
     ts = cleanse.run_timestamp(run.run_ts)
-    counts = {"accounts": run.write(cleanse.silver_accounts(bronze.accounts, ts), "silver",
+    counts = {"accounts": run.write(cleanse.silver_accounts(raw.accounts, ts), "silver",
                                     SILVER_NAMES["accounts"])}
     keys = cleanse.account_keys(run.read("silver", SILVER_NAMES["accounts"]))
-    children = ["collection_activities", "ptps", "payments", "settlements"]
     written = run.write_many(
-        [(cleanse.silver_child(bronze.get(t), t, keys, ts), "silver", SILVER_NAMES[t]) for t in children])
-    counts.update({t: written[SILVER_NAMES[t]] for t in children})
+        [(cleanse.silver_child(raw.get(t), t, keys, ts), "silver", SILVER_NAMES[t]) for t in children])
+    return counts | {t: written[SILVER_NAMES[t]] for t in children}
+
+
+def silver_refresh(run: RefreshRun, bronze: RawTables) -> dict[str, tuple[int, int]]:
+    """Cleanse bronze into silver; returns (clean, rejected) per table. The rejected
+    rows (:func:`rejected_items`) depend only on bronze and the stored keys, so
+    they are written alongside the gold tables."""
+    counts = write_silver(run, bronze, CLEANSED_TABLES[1:])
     out = {}
     for t in CLEANSED_TABLES:
         n_in = run.done.get(("bronze", t))
@@ -164,9 +195,10 @@ def silver_refresh(run: RefreshRun, bronze: RawTables) -> dict[str, tuple[int, i
 
 
 def silver_tables(run: RefreshRun) -> cleanse.SilverTables:
-    """The stored silver tables of a run."""
+    """The stored silver tables of a run; None for those it has not written."""
     return cleanse.SilverTables.from_frames(
-        **{t: run.read("silver", SILVER_NAMES[t]) for t in CLEANSED_TABLES})
+        **{t: run.read("silver", SILVER_NAMES[t]) if ("silver", SILVER_NAMES[t]) in run.done else None
+           for t in CLEANSED_TABLES})
 
 
 def gold_frames(silver: cleanse.SilverTables) -> dict[str, DataFrame]:
@@ -180,9 +212,10 @@ def gold_frames(silver: cleanse.SilverTables) -> dict[str, DataFrame]:
     }
 
 
-def quarantine_frame(run: RefreshRun, bronze: RawTables) -> DataFrame:
-    """Every rejected bronze row with its reason, against the stored keys."""
-    return cleanse.quarantine(bronze, cleanse.account_keys(run.read("silver", SILVER_NAMES["accounts"])))
+def rejected_items(run: RefreshRun, bronze: RawTables) -> list[tuple[DataFrame, str, str]]:
+    """A table to write for each cleansed table's rejected rows, found against the stored keys."""
+    keys = cleanse.account_keys(run.read("silver", SILVER_NAMES["accounts"]))
+    return [(df, "silver", f"{t}_rejected") for t, df in cleanse.rejected_rows(bronze, keys).items()]
 
 
 def gold_refresh(run: RefreshRun, silver: cleanse.SilverTables,
@@ -206,7 +239,8 @@ def gold_report(spark: SparkSession, counts: dict[str, int], kept_rate: float) -
 
 def full_refresh(spark: SparkSession, in_root: str, out_root: str,
                  as_of: dt.date = DEFAULT_AS_OF, run_ts: dt.datetime | None = None,
-                 stop_after: int | None = None, fmt: str = "parquet") -> DataFrame:
+                 stop_after: int | None = None, fmt: str = "parquet",
+                 gold_format: str = "parquet") -> DataFrame:
     """Raw to bronze to silver to gold in one run; returns the run report in
     long form (metric, item, value): rows ingested, clean and rejected rows,
     kept rate, the five top agents' recovered totals and total cash.
@@ -214,16 +248,20 @@ def full_refresh(spark: SparkSession, in_root: str, out_root: str,
     ``as_of`` is the reporting date; the stored buckets and statuses are
     trusted, so none of the written tables depends on it. ``fmt`` is the
     feed format under ``in_root``: ``parquet`` (``<table>.parquet``) or
-    ``csv`` (headed ``<table>.csv`` files or folders).
+    ``csv`` (headed ``<table>.csv`` files or folders). With ``gold_format``
+    ``csv`` the five gold tables are delivered as headed CSV too.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     run = RefreshRun(spark, out_root.rstrip("/"), run_ts, stop_after)
-    ingested = bronze_ingest(run, RawTables.load(spark, in_root, fmt=fmt, ordered=tuple(TABLES)))
-    bronze = read_bronze(run)
+    ingested = bronze_ingest(run, RawTables.load(
+        spark, in_root, fmt="csv_text" if fmt == "csv" else fmt, ordered=tuple(TABLES)))
+    bronze = read_bronze(run, fmt)
     cleaned = silver_refresh(run, bronze)
     silver = silver_tables(run)
-    _, rate = gold_refresh(run, silver, also=[(quarantine_frame(run, bronze), "silver", "quarantine")])
+    _, rate = gold_refresh(run, silver, also=rejected_items(run, bronze))
+    if gold_format == "csv":
+        run.write_many([(run.read("gold", name), "gold_csv", name) for name in GOLD_TABLES])
     report = [("rows_ingested", t, float(n)) for t, n in ingested.items()]
     for t, (clean, rejected) in cleaned.items():
         report += [("clean_rows", t, float(clean)), ("rejected_rows", t, float(rejected))]
@@ -238,14 +276,22 @@ def full_refresh(spark: SparkSession, in_root: str, out_root: str,
     return spark.createDataFrame(report, "metric string, item string, value double")
 
 
+def read_gold_csv(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
+    """The five gold tables of the newest finished version, read from their CSV files."""
+    root = current_root(spark, out_root)
+    return {name: read_csv_report(spark, f"{root}/gold_csv/{name}", spark.read.parquet(f"{root}/gold/{name}").schema)
+            for name in GOLD_TABLES}
+
+
 def layer_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """Rows in every table of the three layers, counted from the stored data."""
+    """Rows in every table of the newest finished version, counted from the stored data."""
+    root = current_root(spark, out_root)
     parts = []
     for layer, names in [("bronze", TABLES),
-                         ("silver", list(SILVER_NAMES.values()) + ["quarantine"]),
+                         ("silver", [*SILVER_NAMES.values(), *(f"{t}_rejected" for t in CLEANSED_TABLES)]),
                          ("gold", GOLD_TABLES)]:
         for name in names:
-            df = spark.read.parquet(f"{out_root}/{layer}/{name}")
+            df = spark.read.parquet(f"{root}/{layer}/{name}")
             parts.append(df.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name")))
     union = parts[0]
     for p in parts[1:]:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoverlake.sources.schemas import TABLES, ddl
+from recoverlake.sources.schemas import RAW_SCHEMAS, TABLES
 
 ORDER_COLS = ["_src_file", "_src_block", "_src_row"]
 
@@ -36,42 +36,51 @@ def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
     return _with_parquet_order(spark.read.parquet(path))
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str,
-                   multiline: bool = False) -> DataFrame:
-    """Read a headed CSV feed as text, then cast declared columns by name.
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read a headed CSV feed as text, with its input order attached.
 
     Columns bind by header name; files of one feed must have the same header, and
-    one that differs is an error. Undeclared columns are kept as
-    text. Missing-value tokens become null before casting, so a NaN amount
-    never passes a ``> 0`` check.
+    one that differs is an error.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("multiLine", multiline).option("inferSchema", False)
            .option("enforceSchema", False).csv(path))
-    raw = raw.select(
+    return raw.select(
         "*",
         F.col("_metadata.file_path").alias("_src_file"),
         F.col("_metadata.file_block_start").alias("_src_block"),
         F.monotonically_increasing_id().alias("_src_row"),
     )
-    declared = dict((n, t) for n, t in (c.split(" ") for c in ddl(table).split(", ")))
-    cols = []
-    for name in raw.columns:
-        if name in declared:
-            v = F.col(name)
-            v = F.when(~v.isin(MISSING_TOKENS), v)
-            cols.append(v.cast(declared[name]).alias(name))
-        else:
-            cols.append(F.col(name))
-    return raw.select(*cols)
+
+
+def with_declared_types(text: DataFrame, table: str) -> DataFrame:
+    """Cast the declared columns of a text feed; undeclared ones stay text.
+
+    Missing-value tokens become null before casting, so a NaN amount never passes
+    a ``> 0`` check. Text that is no value of its column's type becomes null too.
+    """
+    declared = dict(RAW_SCHEMAS[table])
+    found = {c: F.when(~F.col(c).isin(MISSING_TOKENS), F.col(c)).try_cast(declared[c])
+             for c in text.columns if c in declared}
+    return text.withColumns(found)
+
+
+def read_csv_table(spark: SparkSession, path: str, table: str,
+                   multiline: bool = False) -> DataFrame:
+    """Read a headed CSV feed with the declared types of ``table``."""
+    return with_declared_types(read_csv_text(spark, path, multiline), table)
 
 
 def read_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw table ``table`` under ``root`` with order columns attached."""
+    """Read raw table ``table`` under ``root`` with order columns attached.
+
+    ``fmt`` is ``parquet``, ``csv`` (declared types) or ``csv_text`` (as sent)."""
     if fmt == "parquet":
         return read_parquet_table(spark, f"{root}/{table}.parquet")
     if fmt == "csv":
         return read_csv_table(spark, f"{root}/{table}.csv", table)
+    if fmt == "csv_text":
+        return read_csv_text(spark, f"{root}/{table}.csv")
     raise ValueError(f"unsupported format {fmt!r}")
 
 

@@ -101,7 +101,7 @@ def test_monthly_cash_and_total(book):
 
 def test_quarantine_reasons_match_counts(book):
     raw, silver = book
-    q = cleanse.quarantine(raw, silver.keys)
+    q = cleanse.quarantine(cleanse.rejected_rows(raw, silver.keys))
     got = sorted(((r.table_name, r.record_id, r.reason) for r in q.collect()), key=str)
     assert ("accounts", "A1", "bad_amount") in got and ("accounts", "A1", "duplicate_key") in got
     assert ("collection_activities", "T3", "orphan") in got

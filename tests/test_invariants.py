@@ -28,7 +28,7 @@ def test_clean_plus_rejected_is_input(tables):
 
 def test_quarantine_rows_equal_rejected(tables):
     raw, silver = tables
-    q = cleanse.quarantine(raw, silver.keys).groupBy("table_name").count()
+    q = cleanse.quarantine(cleanse.rejected_rows(raw, silver.keys)).groupBy("table_name").count()
     rejected = {r.table_name: r.rejected_rows for r in cleanse.reject_counts(raw, silver).collect()}
     assert {r.table_name: r["count"] for r in q.collect()} == rejected
 
