@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recoverlake.operators import analytics, cleanse, kpis, timeline
 from recoverlake.plans import jobs
-from recoverlake.plans.context import load_raw
+from recoverlake.plans.context import load_raw, load_silver
 from recoverlake.testing import spark_rows
 
 
@@ -108,7 +108,7 @@ def test_keep_first_across_files(spark, odd_dir):
     assert os.path.isdir(folder)
 
 
-@pytest.mark.parametrize("name", ["silver_payments", "account_360", "ptp_payment_reconciliation",
+@pytest.mark.parametrize("name", ["monthly_payments", "debtor_exposure", "ptp_payment_reconciliation",
                                   "contact_frequency_breach", "last_contact_before_payment",
                                   "broken_promise_followup", "placement_cohort_liquidation",
                                   "most_contacted_accounts", "cash_by_agent", "cash_forecast",
@@ -125,12 +125,12 @@ def _plan(df):
 
 
 def test_amount_filter_reaches_the_scan(spark, sf_small):
-    plan = _plan(jobs.silver_payments(spark, sf_small))
+    plan = _plan(load_silver(spark, sf_small).payments)
     assert "PushedFilters: [IsNotNull(amount), GreaterThan(amount,0.0)" in plan
 
 
 def test_scans_read_only_needed_columns(spark, sf_small):
-    plan = _plan(jobs.recovery_by_debt_age_bucket(spark, sf_small))
+    plan = _plan(kpis.recovery_by_debt_age_bucket(load_silver(spark, sf_small).accounts))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "accounts" in line][0]
     for unused in ["original_creditor", "status", "assigned_agent", "placement_date"]:
         assert unused not in scan
@@ -140,5 +140,5 @@ def test_rollups_hash_aggregate_and_keep_first_limits_before_shuffle(spark, sf_s
     s = cleanse.SilverTables.cleanse(load_raw(spark, sf_small))
     rollup = _plan(analytics.account_facts(s.accounts, s.activities, s.ptps, s.payments, s.settlements))
     assert "SortAggregate" not in rollup
-    keep_first = _plan(jobs.silver_accounts(spark, sf_small))
+    keep_first = _plan(s.accounts)
     assert "WindowGroupLimit" in keep_first and "Partial" in keep_first
