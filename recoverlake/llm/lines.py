@@ -3,14 +3,17 @@
 Each line is reduced to hashes of its character shingles: twelve characters from
 the start of every word (from every character in scripts without spaces), so that
 a long line costs a hash a word, and an edit changes the few shingles that touch
-it. Lines that agree in two of four MinHashes may be alike (97% of pairs at the
-threshold do, 99.6% at a similarity of 0.9), exact set comparison confirms them,
-and a distributed union-find leaves one line of each component. Everything is
-built from DataFrame functions.
+it. Lines that agree in two of four MinHashes meet in a bucket (97% of pairs at the
+threshold do, 99.6% at a similarity of 0.9), and exact set comparison links them.
+First every line is compared with two of its bucket, which settles groups of
+copies of any size; then the lines of a bucket that are still apart are compared
+in blocks, so that no link of a bucket is missed. A distributed union-find leaves
+one line of each component. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,27 +22,38 @@ from pyspark.sql import functions as F
 from recoverlake.llm.components import connected_components
 from recoverlake.llm.storage import broadcast_if_small, saved
 
-#: Letters of scripts written without spaces (Thai to Burmese, Khmer, Chinese, Japanese).
-_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF"
-
-#: Twelve characters from every word start, or from every letter of those scripts.
-SHINGLE = rf"(?=(.{{1,12}}))(?:[{_UNSPACED}]|[^ {_UNSPACED}]+) *"
+#: Twelve characters from every word start; from U+0E00 on (Thai, Chinese, Japanese
+#: and others, many without spaces) from every character.
+SHINGLE = r"(?s)(?=(.{1,12}))(?:[!-\u0DFF]++|[^ ]) *+"
 
 #: MinHashes of a line; each pair of them is a band.
 HASHES = 4
 BANDS = list(combinations(range(HASHES), 2))
 SIMILARITY = 0.8
 
+#: Lines in one block of a bucket.
+BLOCK_LINES = 64
+
+#: Turns the order of hashes into another one.
+_TURN = 0x2545F4914F6CDD1D
+
 
 def shingles(line: Column) -> Column:
     """Hashes of a line's character shingles."""
     return F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s))
 
 
-def _least(hashes: Column, number: int) -> Column:
-    """The hash nearest to a fixed random value: equal for two sets as often as they are alike."""
-    target = F.xxhash64(F.lit(number))
-    return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(target)))
+def min_hashes(hashes: Column) -> list[Column]:
+    """First and last hash in two orders: each is equal for two sets as often as they are alike."""
+    turned = F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(_TURN)))
+    return [F.array_min(hashes), F.array_max(hashes), F.array_min(turned), F.array_max(turned)]
+
+
+def alike(x: Column, y: Column) -> Column:
+    """Whether two sets share at least SIMILARITY of their union."""
+    shared = F.size(F.array_intersect(x, y))
+    return (F.least(F.size(x), F.size(y)) >= SIMILARITY * F.greatest(F.size(x), F.size(y))) & (
+        shared >= SIMILARITY * (F.size(x) + F.size(y) - shared))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -48,6 +62,52 @@ def _lines(documents: DataFrame) -> DataFrame:
     return rows.withColumn("line", F.lower(F.trim("line"))).where("line != ''")
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _joined_labels(items: Column, one_block: Column) -> Column:
+    """Component labels of ``items`` (component, own, s) after linking those alike.
+
+    Lines of one component are not compared, nor are lines of one block unless
+    the part holds that block alone."""
+    def step(labels: Column, item: Column) -> Column:
+        def label_if_linked(label: Column, at: Column) -> Column:
+            other = F.get(items, at)
+            return F.when((label != item["component"]) & (one_block | (other["own"] != item["own"])) & alike(other["s"], item["s"]), label)
+
+        linked = F.array_compact(F.transform(labels, label_if_linked))
+        return _bound(F.array_distinct(F.array_append(linked, item["component"])), lambda joined: _bound(
+            F.array_min(joined), lambda least: F.array_append(
+                F.transform(labels, lambda label: F.when(F.array_contains(joined, label), least).otherwise(label)), least)))
+    return F.aggregate(items, F.array().cast("array<bigint>"), step)
+
+
+def links_between(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b): components that hold lines alike, of ``members`` (bucket, node, component).
+
+    In each bucket the lines outside its largest component are compared with all
+    others, in pairs of blocks; a part gives at most one link per line."""
+    counted = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    blocks = F.ceil(F.col("largest.n") / BLOCK_LINES)
+    buckets = saved(counted.groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("components")).where("components > 1")
+        .select("bucket", F.col("largest.component").alias("largest"), blocks.alias("blocks"),
+                F.ceil((F.col("n") - F.col("largest.n")) / BLOCK_LINES).alias("others")))
+    outside = F.col("component") != F.col("largest")
+    number = F.xxhash64("node")
+    own = F.when(outside, F.pmod(number, F.col("others"))).otherwise(F.col("others") + F.pmod(number, F.col("blocks")))
+    last = F.when(outside, F.col("others") + F.col("blocks")).otherwise(F.col("others")) - 1
+    dealt = (members.join(broadcast_if_small(buckets), "bucket")
+             .select("bucket", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other")))
+    parts = (dealt.join(sets, "node").groupBy("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+             .agg(F.collect_list(F.struct("component", "own", "s")).alias("items")))
+    labels = _joined_labels(F.col("items"), F.col("low") == F.col("high"))
+    return parts.select(F.explode(F.arrays_zip(F.col("items.component").alias("a"), labels.alias("b"))).alias("link")).select(
+        "link.a", "link.b").where("a != b").distinct()
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, line_no) of every line of ``documents`` that repeats an earlier one.
 
@@ -57,7 +117,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     lines = _lines(documents).select(
         "doc_id", "line_no", F.xxhash64("line").alias("h1"), F.xxhash64("line", F.lit(1)).alias("h2"), shingles(F.col("line")).alias("s"))
     hashes = [f"m{i}" for i in range(HASHES)]
-    lines = saved(lines.select("doc_id", "line_no", "h1", "h2", *(_least(F.col("s"), i).alias(m) for i, m in enumerate(hashes))))
+    lines = saved(lines.select("doc_id", "line_no", "h1", "h2", *(h.alias(m) for h, m in zip(min_hashes(F.col("s")), hashes))))
 
     # equal lines are one node from here on
     first = F.min(F.struct("doc_id", "line_no"))
@@ -65,8 +125,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
                   .select("h1", "h2", "first.*", *hashes, F.monotonically_increasing_id().alias("node")))
     bands = F.array(*(F.xxhash64(F.lit(n), *(hashes[i] for i in band)) for n, band in enumerate(BANDS)))
     members = nodes.select("node", F.explode(bands).alias("bucket"))
-    centres = saved(members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"))
-    # every line is compared with two of its bucket, so that a bucket's pairs stay as many as its lines
+    centres = saved(members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high"))
+    # every line is first compared with two of its bucket, so that a bucket's pairs stay as many as its lines
     pairs = saved(members.join(broadcast_if_small(centres), "bucket").select("node", F.explode(F.array("low", "high")).alias("centre"))
                   .where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
 
@@ -78,10 +138,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     sets = saved(sets)
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("s").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("s").alias("y")), "b"))
-    shared = F.size(F.array_intersect("x", "y"))
-    links = both.where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    groups = saved(connected_components(both.where(alike(F.col("x"), F.col("y"))).select("a", "b")))
 
-    groups = saved(connected_components(links))
+    # up to three lines are all compared by now; larger buckets may hold more links
+    larger = members.join(broadcast_if_small(centres.where("n > 3").select("bucket")), "bucket").join(groups, "node", "left")
+    more = saved(links_between(larger.select("bucket", "node", F.coalesce("component", "node").alias("component")), sets))
+    if not more.isEmpty():
+        groups = saved(connected_components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))))
     placed = nodes.select("node", "h1", "h2", "doc_id", "line_no").join(groups, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     least = placed.join(groups, "node", "left_semi").groupBy("component").agg(first.alias("kept"))

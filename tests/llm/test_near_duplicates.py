@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 
 from recoverlake.llm.components import connected_components
-from recoverlake.llm.lines import without_repeated_lines
+from recoverlake.llm.lines import links_between, without_repeated_lines
 from recoverlake.llm.near_duplicates import near_duplicates, without_near_duplicates
 from recoverlake.llm.near_vectors import near_vectors
 
@@ -88,6 +88,22 @@ def test_lines_keep_their_first_occurrence(spark):
     assert got[2]["lines"] == "x"
 
 
+def test_lines_of_one_bucket_miss_no_link(spark):
+    rng = random.Random(8)
+    sets = {}
+    for group in range(60):
+        base = [rng.randrange(10**9) for _ in range(30)]
+        for _ in range(1 if group % 3 else 12):
+            sets[len(sets)] = [x if rng.random() > 0.06 else rng.randrange(10**9) for x in base]
+    links = [(i, j) for (i, x), (j, y) in combinations(sets.items(), 2)
+             if len(set(x) & set(y)) >= 0.8 * len(set(x) | set(y))]
+    known = reachable(sets, links[::9])  # some links are already found
+    members = spark.createDataFrame([(1, i, known[i]) for i in sets], "bucket long, node long, component long")
+    found = links_between(members, spark.createDataFrame(list(sets.items()), "node long, s array<long>")).collect()
+    assert len(links) > 200 and len(found) > 20
+    assert reachable(sets, [*links[::9], *map(tuple, found)]) == reachable(sets, links)
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(documents).count() == without_repeated_lines(documents).count() == 0
