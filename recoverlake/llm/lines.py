@@ -56,6 +56,15 @@ def alike(x: Column, y: Column) -> Column:
         shared >= SIMILARITY * (F.size(x) + F.size(y) - shared))
 
 
+def parities(hashes: Column) -> Column:
+    """64 bits: whether an odd number of hashes ends in each value of six bits.
+
+    Sets differ in at least as many elements as these bits do, which rules out most
+    pairs without a look at the sets."""
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))))
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """(doc_id, line_no, line) of lines that hold text; white space and case do not count."""
     rows = documents.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -68,19 +77,24 @@ def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _joined_labels(items: Column, one_block: Column) -> Column:
-    """Component labels of ``items`` (component, own, s) after linking those alike.
+    """Component labels of ``items`` (component, own, s, bits) after linking those alike.
 
     Lines of one component are not compared, nor are lines of one block unless
     the part holds that block alone."""
     def step(labels: Column, item: Column) -> Column:
         def label_if_linked(label: Column, at: Column) -> Column:
             other = F.get(items, at)
-            return F.when((label != item["component"]) & (one_block | (other["own"] != item["own"])) & alike(other["s"], item["s"]), label)
+            most = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.size(other["s"]) + F.size(item["s"])) + 1e-6  # elements that may differ
+            return F.when((label != item["component"]) & (one_block | (other["own"] != item["own"]))
+                          & (F.bit_count(other["bits"].bitwiseXOR(item["bits"])) <= most) & alike(other["s"], item["s"]), label)
+
+        def relabelled(joined: Column, least: Column) -> Column:
+            return F.array_append(F.transform(labels, lambda label: F.when(F.array_contains(joined, label), least).otherwise(label)), least)
 
-        linked = F.array_compact(F.transform(labels, label_if_linked))
-        return _bound(F.array_distinct(F.array_append(linked, item["component"])), lambda joined: _bound(
-            F.array_min(joined), lambda least: F.array_append(
-                F.transform(labels, lambda label: F.when(F.array_contains(joined, label), least).otherwise(label)), least)))
+        linked = F.array_distinct(F.array_compact(F.transform(labels, label_if_linked)))
+        return _bound(F.array_append(linked, item["component"]), lambda joined: F.when(
+            F.size(joined) == 1, F.array_append(labels, item["component"])).otherwise(
+            _bound(F.array_min(joined), lambda least: relabelled(joined, least))))
     return F.aggregate(items, F.array().cast("array<bigint>"), step)
 
 
@@ -101,8 +115,8 @@ def links_between(members: DataFrame, sets: DataFrame) -> DataFrame:
     last = F.when(outside, F.col("others") + F.col("blocks")).otherwise(F.col("others")) - 1
     dealt = (members.join(broadcast_if_small(buckets), "bucket")
              .select("bucket", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other")))
-    parts = (dealt.join(sets, "node").groupBy("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-             .agg(F.collect_list(F.struct("component", "own", "s")).alias("items")))
+    parts = (dealt.join(sets.withColumn("bits", parities(F.col("s"))), "node").groupBy("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+             .agg(F.collect_list(F.struct("component", "own", "s", "bits")).alias("items")))
     labels = _joined_labels(F.col("items"), F.col("low") == F.col("high"))
     return parts.select(F.explode(F.arrays_zip(F.col("items.component").alias("a"), labels.alias("b"))).alias("link")).select(
         "link.a", "link.b").where("a != b").distinct()
