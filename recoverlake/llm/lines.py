@@ -1,10 +1,10 @@
 """Removing lines that nearly repeat elsewhere in the corpus.
 
-Each line is reduced to hashes of its character shingles: twelve characters from
-the start of every word (from every character in scripts without spaces), so that
-a long line costs a hash a word, and an edit changes the few shingles that touch
-it. Lines that agree in two of four MinHashes meet in a bucket (97% of pairs at the
-threshold do, 99.6% at a similarity of 0.9), and exact set comparison links them.
+Lines are compared by their shingles: five characters from every position, so that
+each character counts and an edit changes the few shingles that touch it. Lines meet
+in a bucket when they agree in two neighbours, in hash order, of their longer runs of
+characters, which unlike lines seldom share; lines with few such runs also meet by
+four neighbouring shingles. Exact set comparison links them.
 First every line is compared with two of its bucket, which settles groups of
 copies of any size; then the lines of a bucket that are still apart are compared
 in blocks, so that no link of a bucket is missed. A distributed union-find leaves
@@ -14,7 +14,6 @@ one line of each component. Everything is built from DataFrame functions.
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,31 +21,35 @@ from pyspark.sql import functions as F
 from recoverlake.llm.components import connected_components
 from recoverlake.llm.storage import broadcast_if_small, saved
 
-#: Twelve characters from every word start; from U+0E00 on (Thai, Chinese, Japanese
-#: and others, many without spaces) from every character.
-SHINGLE = r"(?s)(?=(.{1,12}))(?:[!-\u0DFF]++|[^ ]) *+"
+#: Characters of a shingle, and of the longer runs that bring lines together.
+SHINGLE, RUN = 5, 12
 
-#: MinHashes of a line; each pair of them is a band.
-HASHES = 4
-BANDS = list(combinations(range(HASHES), 2))
+#: Lines with at most this many runs also meet by their shingles: an edit leaves too few of their runs whole.
+FEW_RUNS = 40
+
+#: Points of the hash range from which neighbours are taken; each gives a bucket.
+POINTS = [-(1 << 63) + (2 * i + 1) * (1 << 63) // 12 for i in range(12)]
 SIMILARITY = 0.8
 
 #: Lines in one block of a bucket.
 BLOCK_LINES = 64
 
-#: Turns the order of hashes into another one.
-_TURN = 0x2545F4914F6CDD1D
 
+def shingles(line: Column, width: int = SHINGLE) -> Column:
+    """Distinct hashes of the ``width`` characters from every position; a shorter line is one shingle."""
+    pattern = rf"(?s)(?=({'.' * width}|\A.{{1,{width - 1}}}\z))."
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.xxhash64(s)))
 
-def shingles(line: Column) -> Column:
-    """Hashes of a line's character shingles."""
-    return F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s))
 
+def neighbours(rows: DataFrame, hashes: str, count: int, name: str) -> DataFrame:
+    """``rows`` with ``name``: hashes of the ``count`` elements of ``hashes`` that follow each of POINTS, in a circle.
 
-def min_hashes(hashes: Column) -> list[Column]:
-    """First and last hash in two orders: each is equal for two sets as often as they are alike."""
-    turned = F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(_TURN)))
-    return [F.array_min(hashes), F.array_max(hashes), F.array_min(turned), F.array_max(turned)]
+    Two sets agree in one when no element of either alone lies in that stretch."""
+    rows = rows.withColumns({"marked": F.sort_array(F.concat(hashes, F.array(*map(F.lit, POINTS)))), "ordered": F.sort_array(hashes)})
+    rows = rows.withColumn("circle", F.concat("ordered", F.slice("ordered", 1, count)))
+    return rows.withColumn(name, F.array(*(
+        F.xxhash64(F.lit(count), F.slice("circle", (F.array_position("marked", F.lit(p)) - i).cast("int"), F.lit(count)))
+        for i, p in enumerate(POINTS)))).drop("marked", "ordered", "circle")
 
 
 def alike(x: Column, y: Column) -> Column:
@@ -129,16 +132,17 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     union; the first line of a component, by doc_id and place, is no repetition.
     """
     lines = _lines(documents).select(
-        "doc_id", "line_no", F.xxhash64("line").alias("h1"), F.xxhash64("line", F.lit(1)).alias("h2"), shingles(F.col("line")).alias("s"))
-    hashes = [f"m{i}" for i in range(HASHES)]
-    lines = saved(lines.select("doc_id", "line_no", "h1", "h2", *(h.alias(m) for h, m in zip(min_hashes(F.col("s")), hashes))))
+        "doc_id", "line_no", "line", F.xxhash64("line").alias("h1"), F.xxhash64("line", F.lit(1)).alias("h2"), shingles(F.col("line"), RUN).alias("runs"))
+    few = F.when(F.size("runs") <= FEW_RUNS, shingles(F.col("line"))).otherwise(F.array().cast("array<bigint>"))
+    lines = neighbours(neighbours(lines.withColumn("few", few), "runs", 2, "near"), "few", 4, "nearer")
+    buckets = F.when(F.size("few") > 0, F.array_distinct(F.concat("near", "nearer"))).otherwise(F.array_distinct("near"))
+    lines = saved(lines.select("doc_id", "line_no", "h1", "h2", buckets.alias("buckets")))
 
     # equal lines are one node from here on
     first = F.min(F.struct("doc_id", "line_no"))
-    nodes = saved(lines.groupBy("h1", "h2").agg(first.alias("first"), *(F.first(m).alias(m) for m in hashes))
-                  .select("h1", "h2", "first.*", *hashes, F.monotonically_increasing_id().alias("node")))
-    bands = F.array(*(F.xxhash64(F.lit(n), *(hashes[i] for i in band)) for n, band in enumerate(BANDS)))
-    members = nodes.select("node", F.explode(bands).alias("bucket"))
+    nodes = saved(lines.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line_no", "buckets")).alias("first"))
+                  .select("h1", "h2", "first.*", F.monotonically_increasing_id().alias("node")))
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
     centres = saved(members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high"))
     # every line is first compared with two of its bucket, so that a bucket's pairs stay as many as its lines
     pairs = saved(members.join(broadcast_if_small(centres), "bucket").select("node", F.explode(F.array("low", "high")).alias("centre"))
@@ -148,7 +152,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
                    .join(nodes, "node").select("node", "doc_id", "line_no"))
     sources = broadcast_if_small(saved(wanted.select("doc_id").distinct()))
     sets = (_lines(documents.join(sources, "doc_id", "left_semi")).join(wanted, ["doc_id", "line_no"])
-            .select("node", F.array_distinct(shingles(F.col("line"))).alias("s")).dropDuplicates(["node"]))
+            .select("node", shingles(F.col("line")).alias("s")).dropDuplicates(["node"]))
     sets = saved(sets)
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("s").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("s").alias("y")), "b"))

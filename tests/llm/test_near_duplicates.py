@@ -88,6 +88,33 @@ def test_lines_keep_their_first_occurrence(spark):
     assert got[2]["lines"] == "x"
 
 
+def test_lines_that_share_only_a_prefix_stay(spark):
+    lines = ["https://www.example.org/news/storm", "https://www.example.org/about", "https://www.another.net/shop",
+             "self.assertEqual(total,1)", "self.assertEqual(names[0],None)", "2024-05-01T10:15:00", "2024-05-01T19:42:37",
+             "a" * 12 + "bcdefghijklmnop", "a" * 12 + "qrstuvwxyz0123"]
+    text = "\n".join(lines)
+    assert without_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["text"] == text
+
+
+def test_short_lines_with_one_changed_character_go(spark):
+    rng = random.Random(4)
+
+    def grams(line):
+        return {line[i:i + 5] for i in range(len(line) - 4)}
+
+    pairs = []
+    for n in [*range(5, 16)] * 12:
+        line = " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randrange(3, 10))) for _ in range(n))
+        at = rng.randrange(len(line))
+        pairs.append((line, line[:at] + "7" + line[at + 1:]))
+    rows = [(i + side * 1000, pair[side]) for i, pair in enumerate(pairs) for side in (0, 1)]
+    left = {r["doc_id"] for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text != ''").collect()}
+    alike = {i + 1000 for i, (x, y) in enumerate(pairs) if len(grams(x) & grams(y)) >= 0.8 * len(grams(x) | grams(y))}
+    assert len(alike) > 80
+    assert {i for i, _ in rows} - left <= alike
+    assert len(alike & left) <= 0.03 * len(alike)
+
+
 def test_lines_of_one_bucket_miss_no_link(spark):
     rng = random.Random(8)
     sets = {}
