@@ -2,8 +2,8 @@
 
 A page is cut into blocks at its block-level tags. The first pass classifies
 each block by its length, its share of text inside links and its share of stop
-words. In the second, blocks too short to tell take the label of the nearest
-decided neighbours. Parts that a page itself marks as menus, footers, adverts,
+words; in languages without a stop-word list, length and links decide. In the
+second, blocks too short to tell take the label of the nearest decided neighbours. Parts that a page itself marks as menus, footers, adverts,
 forms or comments never take part.
 """
 
@@ -143,15 +143,22 @@ def blocks(page: str) -> list[tuple[str, float, bool]]:
 
 def classified(found: list[tuple[str, float, bool]]) -> list[bool]:
     """Whether each block is main text: rules first, then the neighbours' labels."""
-    labels: list[bool | None] = []
-    for text, linked, _ in found:
+    shares = []
+    for text, _, _ in found:
         words = text.lower().split()
-        stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+        shares.append(sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words))
+    # characters of two bytes and more weigh in by bytes: Chinese says more in fewer
+    sizes = [max(len(text), len(text.encode("utf-8", "replace")) // 2) for text, _, _ in found]
+    prose = [(size, share) for (_, linked, _), size, share in zip(found, sizes, shares) if linked <= LINKS and size >= SHORT]
+    unlisted = sum(size * share for size, share in prose) < STOP_HIGH * sum(size for size, _ in prose)
+    labels: list[bool | None] = []
+    for (text, linked, _), size, stops in zip(found, sizes, shares):
         if linked > LINKS:
             labels.append(False)
-        elif len(text) >= SHORT and stops >= (STOP_LOW if len(text) > LONG else STOP_HIGH):
+        elif size >= SHORT and (stops >= (STOP_LOW if size > LONG else STOP_HIGH) or unlisted
+                                or len(text.encode("utf-8", "replace")) > 1.5 * len(text)):  # no listed language has such letters
             labels.append(True)
-        else:  # short, or in a language whose stop words are unknown
+        else:
             labels.append(None)
     before: list[bool | None] = []
     for label in labels:

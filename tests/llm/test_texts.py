@@ -103,3 +103,11 @@ def test_main_text_of_pages():
     <form><p>no</p></form><footer>no"""
     assert main_text(page) == "Title\nThe first of the words & more.\nnext"
     assert main_text(None) == main_text("") == main_text("<script>x</script>") == ""
+
+
+def test_articles_in_languages_without_stop_words_stay():
+    menu = "".join(f"<div><a href=/{i}>Раздел номер {i}</a></div>" for i in range(5))
+    for article in ("Сегодня утром жители города увидели первый снег, который шёл почти три часа и укрыл все улицы.",
+                    "今天早上市民们看到了今年的第一场雪，雪下了将近三个小时，覆盖了所有的街道和公园，孩子们都跑到外面去玩耍，直到中午才回家吃饭。",
+                    "Dziś rano mieszkańcy miasta zobaczyli pierwszy śnieg, który padał prawie trzy godziny i przykrył wszystkie ulice."):
+        assert main_text(f"{menu}<p>{article}</p><p>{article}</p>{menu}") == f"{article}\n{article}"
