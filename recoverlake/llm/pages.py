@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -47,6 +48,19 @@ RAW_TAGS = frozenset("iframe noscript script style template textarea title".spli
 #: Elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+#: Elements of tables; end tags inside a cell close nothing outside it.
+TABLE_TAGS = frozenset("caption table tbody td tfoot th thead tr".split())
+
+#: Elements that the start of a tag ends, as their end tags may be left out, and those in which the search for them stops.
+IMPLIED_ENDS = {
+    "li": (frozenset(["li"]), frozenset("ul ol menu table".split())),
+    **dict.fromkeys(("dt", "dd"), (frozenset(["dt", "dd"]), frozenset("dl table".split()))),
+    **dict.fromkeys(("td", "th"), (frozenset(["td", "th"]), frozenset("tr table".split()))),
+    "tr": (frozenset("tr td th caption".split()), frozenset(["table"])),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (frozenset("caption tbody thead tfoot tr td th".split()), frozenset(["table"]))),
+    "option": (frozenset(["option"]), frozenset(["select"])),
+}
+
 #: Words in class, id or role that mark a part as something else than the article.
 ASIDE_WORDS = frozenset("""
 ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent
@@ -83,13 +97,62 @@ def _set_aside(tag: str, rest: str) -> bool:
     return False
 
 
+class _OpenElements:
+    """The open elements of a page, each with the number of the set-aside part it lies in (0 for none)."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, int]] = []
+        self.counts: Counter[str] = Counter()
+
+    @property
+    def part(self) -> int:
+        return self.stack[-1][1] if self.stack else 0
+
+    def open(self, tag: str, part: int) -> None:
+        self.stack.append((tag, part))
+        self.counts[tag] += 1
+
+    def _cut(self, at: int) -> None:
+        for tag, _ in self.stack[at:]:
+            self.counts[tag] -= 1
+        del self.stack[at:]
+
+    def end(self, tag: str) -> None:
+        """Close the nearest ``tag`` and all in it; a stray end tag closes nothing."""
+        if not self.counts[tag]:
+            return
+        bounds = {"table"} if tag in TABLE_TAGS else TABLE_TAGS if tag in BLOCK_TAGS else BLOCK_TAGS
+        for at in range(len(self.stack) - 1, -1, -1):
+            if self.stack[at][0] == tag:
+                return self._cut(at)
+            if self.stack[at][0] in bounds:
+                return
+
+    def imply_ends(self, tag: str) -> None:
+        """Close what the start of ``tag`` ends without an end tag."""
+        rules = [IMPLIED_ENDS[tag]] if tag in IMPLIED_ENDS else []
+        if tag in BLOCK_TAGS and tag not in ("br", "title"):
+            rules += [({"p"}, TABLE_TAGS), ({"head"}, frozenset())]
+        for ended, bounds in rules:
+            if not any(self.counts[t] for t in ended):
+                continue
+            least = None
+            for at in range(len(self.stack) - 1, -1, -1):
+                if self.stack[at][0] in ended:
+                    least = at
+                elif self.stack[at][0] in bounds:
+                    break
+            if least is not None:
+                self._cut(least)
+
+
 def blocks(page: str) -> list[tuple[str, float, bool]]:
     """(text, share of its characters inside links, is a heading) of each block outside set-aside parts."""
     found: list[tuple[str, float, bool]] = []
     parts: list[str] = []
     linked = links = at = 0
     heading = in_article = False
-    aside: list[str] = []  # open elements from the one set aside inwards
+    opened = _OpenElements()
 
     def close() -> None:
         nonlocal linked
@@ -101,7 +164,7 @@ def blocks(page: str) -> list[tuple[str, float, bool]]:
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not aside:
+        if text and not opened.part:
             parts.append(text)
             linked += len(text) if links else 0
 
@@ -111,27 +174,26 @@ def blocks(page: str) -> list[tuple[str, float, bool]]:
         tag = (match["tag"] or "").lower()
         if not tag:
             continue
+        before = opened.part
         if match["end"]:
-            if aside:
-                if tag in aside:  # also closes what was left open inside
-                    del aside[len(aside) - 1 - aside[::-1].index(tag):]
-                continue
+            opened.end(tag)
             if tag == "a":
                 links = max(0, links - 1)
         elif tag not in VOID_TAGS:
-            if aside or _set_aside(tag, match["rest"]) and not (in_article and tag == "header"):
-                if not aside:
-                    close()
-                if tag in RAW_TAGS:
-                    end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
-                    at = end.end() if end else len(page)
-                elif not match["rest"].endswith("/"):
-                    aside.append(tag)
-                continue
+            opened.imply_ends(tag)
+            part = opened.part
+            if not part and _set_aside(tag, match["rest"]) and not (in_article and tag == "header"):
+                part = 1
+            if tag in RAW_TAGS:
+                end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
+                at = end.end() if end else len(page)
+            elif not match["rest"].endswith("/"):
+                opened.open(tag, part)
             if tag == "a":
                 links += 1
-        if tag in BLOCK_TAGS:
+        if tag in BLOCK_TAGS or opened.part != before:
             close()
+        if tag in BLOCK_TAGS:
             heading = not match["end"] and len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()
             links = 0
             if tag == "article":

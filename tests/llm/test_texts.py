@@ -111,3 +111,11 @@ def test_articles_in_languages_without_stop_words_stay():
                     "今天早上市民们看到了今年的第一场雪，雪下了将近三个小时，覆盖了所有的街道和公园，孩子们都跑到外面去玩耍，直到中午才回家吃饭。",
                     "Dziś rano mieszkańcy miasta zobaczyli pierwszy śnieg, który padał prawie trzy godziny i przykrył wszystkie ulice."):
         assert main_text(f"{menu}<p>{article}</p><p>{article}</p>{menu}") == f"{article}\n{article}"
+
+
+def test_set_aside_parts_end_without_end_tags():
+    text = "The first of the long paragraphs that are in this article and that is all there is to it, as it was."
+    for page in (f"<div><p class=notice>Note<p>{text}</div><p>{text}", f"<ul><li class=share>Share<li>{text}</ul><p>{text}",
+                 f"<section><div class=advert>Buy</section><p>{text}<p>{text}",
+                 f"<table><tr><td class=sidebar>More<td>{text}<tr><td>{text}</table>", f"<head><meta x><body><p>{text}<p>{text}"):
+        assert main_text(page) == f"{text}\n{text}"
