@@ -4,7 +4,7 @@ A page is cut into blocks at its block-level tags. The first pass classifies
 each block by its length, its share of text inside links and its share of stop
 words; in languages without a stop-word list, length and links decide. In the
 second, blocks too short to tell take the label of the nearest decided neighbours. Parts that a page itself marks as menus, footers, adverts,
-forms or comments never take part.
+forms or comments take no part, unless the article or most of the text lies in them.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ o os as do da em não uma com para se na no mais por
 het een van en dat niet te zijn op aan met voor
 """.split())
 
+#: Part number inside elements that never hold main text.
+NEVER = -1
+
 #: Tags that end a block of text.
 BLOCK_TAGS = frozenset("""
 address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure footer
@@ -38,10 +41,12 @@ tfoot th thead title tr ul
 
 #: Elements whose whole content is never main text.
 SKIPPED_TAGS = frozenset("""
-aside button dialog footer form head header iframe menu nav noscript object option script select style svg template
-textarea title
+button head iframe noscript object option script select style svg template textarea title
 """.split())
 
+#: Elements that mark their content as something else than the article.
+ASIDE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+
 #: Elements whose content is raw text up to their own end tag.
 RAW_TAGS = frozenset("iframe noscript script style template textarea title".split())
 
@@ -69,6 +74,9 @@ newsletter notice pager pagination popup promo promoted promotion recommended re
 sharing sidebar signup skip social sponsor sponsored subscribe subscription tags toolbar widget
 """.split())
 
+#: Words that make a header one of the article, as in "entry-header".
+ARTICLE_WORDS = frozenset("article content entry page post story".split())
+
 #: Blocks below SHORT characters cannot be told by their words; above LONG, fewer stop words are enough.
 SHORT, LONG = 70, 200
 
@@ -82,23 +90,52 @@ _MARKS = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"
 _WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
-def _set_aside(tag: str, rest: str) -> bool:
-    """Whether an element with these attributes is no part of the article."""
-    if tag in SKIPPED_TAGS:
-        return True
-    if not rest or tag in ("html", "body", "article", "main"):
-        return False
+def _marked(rest: str) -> bool:
+    """Whether attributes mark an element as no part of the article."""
     for name, value in _MARKS.findall(rest):
         name = name.lower()
         if name == "hidden" or name == "aria-hidden" and "true" in value.lower():
             return True
-        if name in ("class", "id", "role") and not ASIDE_WORDS.isdisjoint(w.lower() for w in _WORDS.findall(value)):
-            return True
+        if name in ("class", "id", "role"):
+            for term in value.split():
+                words = {w.lower() for w in _WORDS.findall(term)}
+                marks = words & ASIDE_WORDS
+                if marks and not (marks == {"header"} and words & ARTICLE_WORDS):
+                    return True
     return False
 
 
+def _set_aside(tag: str, rest: str) -> bool:
+    """Whether an element with these attributes is set aside."""
+    return tag in ASIDE_TAGS or bool(rest) and tag not in ("html", "body", "article", "main") and _marked(rest)
+
+
+def _taken_back(outer: list[int], sizes: list[float], holders: list[int]) -> set[int]:
+    """Set-aside parts that take part after all, with 0 for the page itself.
+
+    ``outer`` has the part around each part, ``sizes`` its unlinked text outside inner
+    parts, ``holders`` the parts that hold the article. The largest parts come back as
+    long as they have more text than all that takes part already."""
+    taken = {0}
+
+    def take(part: int) -> float:
+        size = 0.0
+        while part not in taken:
+            taken.add(part)
+            size += sizes[part]
+            part = outer[part]
+        return size
+
+    total = sizes[0] + sum(map(take, holders))
+    for part in sorted(range(len(sizes)), key=lambda k: -sizes[k]):
+        if sizes[part] <= total:
+            break
+        total += take(part)
+    return taken
+
+
 class _OpenElements:
-    """The open elements of a page, each with the number of the set-aside part it lies in (0 for none)."""
+    """The open elements of a page, each with the number of the set-aside part it lies in: 0 for none, NEVER in skipped elements."""
 
     def __init__(self) -> None:
         self.stack: list[tuple[str, int]] = []
@@ -147,11 +184,16 @@ class _OpenElements:
 
 
 def blocks(page: str) -> list[tuple[str, float, bool]]:
-    """(text, share of its characters inside links, is a heading) of each block outside set-aside parts."""
+    """(text, share of its characters inside links, is a heading) of each block that may be main text."""
     found: list[tuple[str, float, bool]] = []
+    places: list[int] = []  # part of each block
+    outer, sizes = [0], [0.0]
+    mains: list[int] = []
+    articles: list[int] = []
     parts: list[str] = []
     linked = links = at = 0
     heading = in_article = False
+    part = 0
     opened = _OpenElements()
 
     def close() -> None:
@@ -159,12 +201,14 @@ def blocks(page: str) -> list[tuple[str, float, bool]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             found.append((text, min(1.0, linked / len(text)), heading))
+            places.append(part)
+            sizes[part] += max(0, len(text) - linked)
         parts.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not opened.part:
+        if text and part != NEVER:
             parts.append(text)
             linked += len(text) if links else 0
 
@@ -174,25 +218,33 @@ def blocks(page: str) -> list[tuple[str, float, bool]]:
         tag = (match["tag"] or "").lower()
         if not tag:
             continue
-        before = opened.part
         if match["end"]:
             opened.end(tag)
             if tag == "a":
                 links = max(0, links - 1)
         elif tag not in VOID_TAGS:
             opened.imply_ends(tag)
-            part = opened.part
-            if not part and _set_aside(tag, match["rest"]) and not (in_article and tag == "header"):
-                part = 1
+            inner = opened.part
+            if tag in SKIPPED_TAGS:
+                inner = NEVER
+            elif inner != NEVER and _set_aside(tag, match["rest"]) and not (in_article and tag == "header"):
+                outer.append(inner)
+                sizes.append(0.0)
+                inner = len(outer) - 1
+            if inner != NEVER and tag == "main":
+                mains.append(inner)
+            if inner != NEVER and tag == "article" and not _marked(match["rest"]):
+                articles.append(inner)
             if tag in RAW_TAGS:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
                 at = end.end() if end else len(page)
             elif not match["rest"].endswith("/"):
-                opened.open(tag, part)
+                opened.open(tag, inner)
             if tag == "a":
                 links += 1
-        if tag in BLOCK_TAGS or opened.part != before:
+        if tag in BLOCK_TAGS or opened.part != part:
             close()
+            part = opened.part
         if tag in BLOCK_TAGS:
             heading = not match["end"] and len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()
             links = 0
@@ -200,7 +252,8 @@ def blocks(page: str) -> list[tuple[str, float, bool]]:
                 in_article = not match["end"]
     add(page[at:])
     close()
-    return found
+    taken = _taken_back(outer, sizes, mains + (articles if len(articles) == 1 else []))  # of several, any may be a teaser
+    return [block for block, place in zip(found, places) if place in taken]
 
 
 def classified(found: list[tuple[str, float, bool]]) -> list[bool]:

@@ -119,3 +119,12 @@ def test_set_aside_parts_end_without_end_tags():
                  f"<section><div class=advert>Buy</section><p>{text}<p>{text}",
                  f"<table><tr><td class=sidebar>More<td>{text}<tr><td>{text}</table>", f"<head><meta x><body><p>{text}<p>{text}"):
         assert main_text(page) == f"{text}\n{text}"
+
+
+def test_marked_wrappers_keep_the_article():
+    text = "The first of the long paragraphs that are in this article and that is all there is to it, as it was."
+    aside = "<div class=sidebar>More</div><div class=cookie-notice>We use cookies</div>"
+    for wrapper in ("div class='content-sidebar-wrap'", "div class=no-sidebar", "div class='page has-header'", "form action=/"):
+        page = f"<body><{wrapper}><div class=entry-header><h1>Snow</h1></div><p>{text}</p>{aside}</{wrapper.split()[0]}><footer>Imprint</footer>"
+        assert main_text(page) == f"Snow\n{text}"
+    assert main_text(f"<div class=with-sidebar><article><p>{text}</article></div><p>{text * 3}") == f"{text}\n{text * 3}"
