@@ -20,6 +20,9 @@ REVISIT_BYTES = 1000
 #: Records in one archive file.
 FILE_RECORDS = 5000
 
+#: Compressed bytes unpacked at a time.
+PIECE_BYTES = 1 << 16
+
 _CANDIDATE = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d\r\n")
 _VERSION = re.compile(rb"WARC/\d\.\d\r\n")
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
@@ -85,48 +88,99 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes] | No
     return end + 4, headers, payload
 
 
-def unpack_member(data: bytes, at: int) -> tuple[int, list[tuple[dict[str, str], bytes]]] | None:
-    """(end, records) of the gzip member at ``at``, or None if it or a record in it is damaged."""
-    unpacker = zlib.decompressobj(31)
-    try:
-        content = unpacker.decompress(memoryview(data)[at:])
-    except zlib.error:
-        return None
-    if not unpacker.eof:
+def unpack_member(data: bytes, at: int) -> tuple[bool, bytes, list[tuple[int, int]]]:
+    """Whether the gzip member at ``at`` is whole, its content as far as it can be
+    unpacked, and how much content there is at which places of ``data``."""
+    unpacker, content, steps = zlib.decompressobj(31), bytearray(), [(at, 0)]
+    while at < len(data) and not unpacker.eof:
+        piece, before = data[at:at + PIECE_BYTES], unpacker.copy()
+        try:
+            content += unpacker.decompress(piece)
+        except zlib.error:
+            for k in range(len(piece)):  # what comes before the damage
+                try:
+                    content += before.decompress(piece[k:k + 1])
+                except zlib.error:
+                    break
+                steps.append((at + k + 1, len(content)))
+            return False, bytes(content), steps
+        at += len(piece) - len(unpacker.unused_data)
+        steps.append((at, len(content)))
+    return unpacker.eof, bytes(content), steps
+
+
+def _place(data: bytes, steps: list[tuple[int, int]], size: int) -> int:
+    """Where in ``data`` the first ``size`` bytes of a member's content end."""
+    unpacker, done, at = zlib.decompressobj(31), 0, steps[0][0]
+    for end, unpacked in steps[1:]:
+        if unpacked >= size:
+            break
+        done += len(unpacker.decompress(data[at:end]))
+        at = end
+    while done < size:
+        done += len(unpacker.decompress(data[at:at + 1]))
+        at += 1
+    return at
+
+
+def _plain_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | None]]:
+    """Sound records of unpacked bytes and the gaps between them."""
+    at = 0
+    while at < len(data):
+        for candidate in _VERSION.finditer(data, at):
+            if record := parse_record(data, candidate.start()):
+                break
+        else:
+            yield at, len(data) - at, None, None
+            return
+        if candidate.start() > at:
+            yield at, candidate.start() - at, None, None
+        at = record[0]
+        yield candidate.start(), at - candidate.start(), *record[1:]
+
+
+def _member_records(data: bytes, start: int) -> tuple[int, list[tuple[int, int, dict[str, str] | None, bytes | None]]] | None:
+    """(place to go on, rows) of the gzip member at ``start``, or None if no record of it is sound.
+
+    Records have the place of their member, as far as it could be read; gaps have their own."""
+    whole, content, steps = unpack_member(data, start)
+    found = list(_plain_records(content))
+    sound = [at + size for at, size, headers, _ in found if headers is not None]
+    if not sound and (content or not whole):
         return None
-    records, inner = [], 0
-    while inner < len(content):
-        found = parse_record(content, inner)
-        if not found:
-            return None
-        inner = found[0]
-        records.append(found[1:])
-    return len(data) - len(unpacker.unused_data), records
+    end = steps[-1][0] if whole else _place(data, steps, sound[-1])
+    rows = []
+    for at, size, headers, payload in found:
+        if headers is not None:
+            rows.append((start, end - start, headers, payload))
+        elif whole or at < sound[-1]:  # what follows the last sound record of a broken member is searched again
+            low = _place(data, steps, at)
+            rows.append((low, max(1, _place(data, steps, at + size) - low), None, None))
+    return end, rows
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | None]]:
     """(offset, length, headers, payload) of every sound record of a plain or
-    gzipped archive. Where checks fail, the reader goes on at the next version
-    line or gzip member that is sound, and reports the bytes between as a gap,
-    with no headers."""
+    gzipped archive. Where checks fail, the reader goes on at the next sound record,
+    also inside a gzip member and in what can be unpacked of a broken one, and
+    reports the bytes between as a gap, with no headers."""
     at = 0
     while at < len(data):
         for candidate in _CANDIDATE.finditer(data, at):
             start = candidate.start()
             if data[start:start + 1] == b"\x1f":
-                found = unpack_member(data, start)
+                found = _member_records(data, start)
             else:
                 record = parse_record(data, start)
-                found = record and (record[0], [record[1:]])
+                found = record and (record[0], [(start, record[0] - start, *record[1:])])
             if found:
                 break
         else:
             start, found = len(data), (len(data), [])
         if start > at:
             yield at, start - at, None, None
-        at, records = found
-        for headers, payload in records:
-            yield start, at - start, headers, payload
+        at, rows = found
+        yield from rows
 
 
 def _salvaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

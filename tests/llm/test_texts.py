@@ -1,6 +1,8 @@
 """Round trips, held-out accuracy and small cases of the text operators."""
 
 import gzip
+import hashlib
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -39,6 +41,27 @@ def test_damaged_archives_lose_only_the_damaged_record(spark, tmp_path):
     assert [(o, n) for o, n, headers, _ in found if headers is None] == [(len(members[0]), 40)]
 
 
+def test_damaged_members_keep_their_sound_records():
+    rng = random.Random(2)
+    bodies = [rng.randbytes(3000) for _ in range(8)]
+    records = [b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Payload-Digest: sha1:" + hashlib.sha1(b).hexdigest().encode()
+               + b"\r\nContent-Length: 3000\r\n\r\n" + b + b"\r\n\r\n" for b in bodies]
+    last = gzip.compress(records[7])
+
+    def payloads(data):
+        return [payload for _, _, headers, payload in salvage(data) if headers is not None]
+
+    # deliberately corrupted: a changed byte in the third record, a cut member, a damaged checksum
+    inner = gzip.compress(b"".join([*records[:2], records[2].replace(bodies[2][:9], b"#" * 9), *records[3:7]]))
+    assert payloads(inner + last) == bodies[:2] + bodies[3:]
+    gaps = [(at, size) for at, size, headers, _ in salvage(inner + last) if headers is None]
+    assert len(gaps) == 1 and 2500 < gaps[0][1] < 3500
+    whole = gzip.compress(b"".join(records[:7]))
+    assert payloads(whole[:len(whole) // 2]) == bodies[:3]
+    assert payloads(whole[:len(whole) // 2] + last) == bodies[:3] + bodies[7:]
+    assert payloads(whole[:-8] + b"#" * 8 + last) == bodies
+
+
 def test_all_pages_come_back_from_their_archives(spark, sf_small):
     pages = spark.read.parquet(f"{sf_small}/pages.parquet").select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest"))
     got = archived_pages(spark, sf_small).select("page_id", "payload_digest")
