@@ -32,13 +32,13 @@ FEWEST, MOST_WORDS = 10, 3
 COUNTERS = 1 << 20
 
 #: Bits of the map of surviving phrases: in all, and at most per partition.
-MAP_BITS, PART_BITS = 29, 22
+MAP_BITS, PART_BITS = 29, 19
 
 ENDS_OF_PIECES = byte_set(b".,;:!?\n\x0b\x0c\r")
 GAPS = ENDS_OF_PIECES | byte_set(b"\t ")
 
 #: Bytes of text that are counted at once, and counted phrases that a task holds back.
-TEXT_BYTES, HELD_PHRASES = 8_000_000, 4_000_000
+TEXT_BYTES, HELD_PHRASES = 6_000_000, 2_000_000
 
 
 def counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +158,7 @@ def _survivors(bits: int):
 def _counted_phrases(marked, parts: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = marked.value
-        for batch in parts_by_size(batches, "text", 2 * TEXT_BYTES):
+        for batch in parts_by_size(batches, "text", TEXT_BYTES):
             for lang, text, starts, ends, codes in _phrases(batch):
                 words, at = np.nonzero(codes)
                 codes = codes[words, at]
