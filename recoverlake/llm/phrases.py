@@ -38,7 +38,7 @@ ENDS_OF_PIECES = byte_set(b".,;:!?\n\x0b\x0c\r")
 GAPS = ENDS_OF_PIECES | byte_set(b"\t ")
 
 #: Bytes of text that are counted at once, and counted phrases that a task holds back.
-TEXT_BYTES, HELD_PHRASES = 6_000_000, 2_000_000
+TEXT_BYTES, HELD_PHRASES = 4_000_000, 2_000_000
 
 
 def counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -228,10 +228,13 @@ def collocations(documents: DataFrame, top: int = 2000) -> DataFrame:
     longer = (cuts.select("lang", F.explode(F.array("left", "right")).alias("phrase"), "a").where(F.instr("phrase", " ") > 0)
               .groupBy("lang", "phrase").agg(F.max("a").alias("most")))
     own = scored.join(longer, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("most") < 50 * F.col("a"), F.lit(True)))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    best = own.withColumn("rank", rank).where(F.col("rank") <= top)
+    order = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
+    # the best of each of 32 groups first, so that no task orders all phrases of a language
+    group = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(32))).orderBy(*order)
+    for window in (group, Window.partitionBy("lang").orderBy(*order)):
+        own = own.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= top)
     totals = found.where("phrase is null").select("lang", "n")
-    return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return own.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def document_collocations(spark: SparkSession, root: str) -> DataFrame:
