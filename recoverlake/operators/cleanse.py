@@ -34,11 +34,10 @@ KEY = "account_id"
 
 
 def run_timestamp(run_ts: dt.datetime | None = None) -> Column:
-    """One ingest time for a whole run, as a timestamp literal."""
-    ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    if ts.tzinfo is not None:
-        ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return F.lit(ts).cast("timestamp")
+    """One ingest time for a whole run, as a timestamp literal. A time without a zone is in UTC."""
+    ts = run_ts or dt.datetime.now(dt.timezone.utc)
+    # with its zone, so that Spark does not take it for the local time of this machine
+    return F.lit(ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
 
 
 def positive(c: str) -> Column:

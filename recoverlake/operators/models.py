@@ -5,15 +5,18 @@ are built and models fitted on the cluster, never on the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoverlake.functions.rules import MONEY_SUM, RIGHT_PARTY_OUTCOMES, norm_label
+from recoverlake.functions.rules import DEFAULT_AS_OF, MONEY_SUM, RIGHT_PARTY_OUTCOMES, norm_label
 from recoverlake.operators.analytics import account_facts, distinct_debtors
 from recoverlake.operators.kpis import monthly_cash_collected
 from recoverlake.session import stored
@@ -160,3 +163,63 @@ def cash_forecast(payments: DataFrame, settlements: DataFrame, horizon: int = 3)
                         point.cast(MONEY_SUM).alias("forecast_cash"),
                         (point - band).cast(MONEY_SUM).alias("lower"),
                         (point + band).cast(MONEY_SUM).alias("upper")).orderBy("month")
+
+
+ESTIMATE_FEATURES = ["log_balance", "days_placed", "log_paid", "log_recent", "payments", "days_since_payment", "paid_share"]
+
+
+def _months_later(day: dt.date, months: int) -> dt.date:
+    month = day.year * 12 + day.month - 1 + months
+    return dt.date(month // 12, month % 12 + 1, day.day)
+
+
+def payment_outlook(accounts: DataFrame, payments: DataFrame, day: dt.date, months: int) -> DataFrame:
+    """Per account what is known of it before ``day``, and ``cash``: its payments in the ``months`` from then on.
+
+    Of the account only the balance and day of placement are used, which don't change later.
+    """
+    paid, end = payments.where("payment_date is not null"), _months_later(day, months)
+    before, when = F.col("payment_date") < F.lit(day), F.col("payment_date")
+    recent = before & (when >= F.lit(_months_later(day, -months)))
+    amount = F.col("amount").cast("double")
+    rollup = paid.groupBy(F.col(KEY).alias("_key")).agg(
+        F.sum(F.when(before, amount)).alias("_paid"), F.sum(F.when(recent, amount)).alias("_recent"), F.count_if(before).alias("_n"),
+        F.max(F.when(before, when)).alias("_last"), F.sum(F.when((when >= F.lit(day)) & (when < F.lit(end)), amount)).alias("_cash"))
+    j = accounts.join(rollup, accounts[KEY].eqNullSafe(rollup["_key"]), "left")
+    balance, total = F.coalesce(F.col("original_balance").cast("double"), F.lit(0.0)), F.coalesce("_paid", F.lit(0.0))
+    placed = F.coalesce(F.datediff(F.lit(day), "placement_date"), F.lit(0)).cast("double")
+    return j.select(
+        KEY, "placement_date", F.log1p(balance).alias("log_balance"), placed.alias("days_placed"), F.log1p(total).alias("log_paid"),
+        F.log1p(F.coalesce("_recent", F.lit(0.0))).alias("log_recent"), F.coalesce("_n", F.lit(0)).cast("double").alias("payments"),
+        F.coalesce(F.datediff(F.lit(day), "_last").cast("double"), placed).alias("days_since_payment"),
+        F.coalesce(F.try_divide(total, balance), F.lit(0.0)).alias("paid_share"), F.coalesce("_cash", F.lit(0.0)).alias("cash"))
+
+
+def expected_payments(accounts: DataFrame, payments: DataFrame, day: dt.date, months: int) -> DataFrame:
+    """(account_id, estimate): payments expected on each account in the ``months`` from ``day`` on.
+
+    Boosted trees learn from the accounts placed ``months`` before ``day`` what these paid until then, so nothing
+    dated ``day`` or later is used.
+    """
+    earlier = _months_later(day, -months)
+    columns = VectorAssembler(inputCols=ESTIMATE_FEATURES, outputCol="features")
+    known = accounts.where(F.col("placement_date") < F.lit(earlier))
+    train = stored(payment_outlook(known, payments.where(F.col("payment_date") < F.lit(day)), earlier, months), "payment_outlook")
+    rows = columns.transform(payment_outlook(accounts, payments, day, months).drop("cash"))
+    if train.isEmpty():
+        return rows.select(KEY, F.lit(0.0).alias("estimate"))
+    model = GBTRegressor(labelCol="cash", maxIter=20, maxDepth=4, stepSize=0.2, subsamplingRate=0.7, seed=7).fit(columns.transform(train))
+    return model.transform(rows).select(KEY, F.greatest("prediction", F.lit(0.0)).alias("estimate"))
+
+
+def recoverable_book_estimate(accounts: DataFrame, payments: DataFrame, as_of: dt.date = DEFAULT_AS_OF, months: int = 3) -> DataFrame:
+    """Cash that each account is expected to pay in the ``months`` from ``as_of`` on, beside a back-test.
+
+    ``backtest_cash`` is the same estimate made ``months`` earlier, to be compared with what was paid since; null for accounts
+    that had not been placed by then.
+    """
+    day = _months_later(as_of, -months)
+    tested = expected_payments(accounts.where(F.col("placement_date") < F.lit(day)), payments, day, months)
+    tested = tested.select(F.col(KEY).alias("_key"), F.col("estimate").alias("backtest_cash"))
+    expected = expected_payments(accounts, payments, as_of, months).withColumnRenamed("estimate", "expected_cash")
+    return expected.join(tested, expected[KEY].eqNullSafe(tested["_key"]), "left").select(KEY, "expected_cash", "backtest_cash")

@@ -333,3 +333,24 @@ def promise_cure_rate(ptps: DataFrame, payments: DataFrame, accounts: DataFrame,
         F.count(F.lit(1)).cast("bigint").alias("broken_promises"),
         F.count_if("_cured").cast("bigint").alias("cured"))
     return per.withColumn("cure_rate_pct", pct("cured", "broken_promises"))
+
+
+def promise_to_cash_conversion(ptps: DataFrame, activities: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per agent and channel: promises obtained, the amount promised and the cash that came of it.
+
+    A promise is credited to the latest contact on its account, up to the day it was made, that ended in a
+    promise; without one, agent and channel are null. Its cash is what payments settle of it when they are
+    allocated in date order (:func:`payment_allocation_to_promises`).
+    """
+    one = ptps.select("ptp_id", KEY, "created_date", "promised_amount").distinct()
+    obtained = activities.where("outcome = 'promise_to_pay' and activity_date is not null").groupBy(
+        KEY, F.col("activity_date").alias("_day")).agg(
+        F.max(F.struct("logged_ts", "activity_id", "agent_id", norm_label("channel").alias("channel"))).alias("_act"))
+    points = one.where("created_date is not null").select(KEY, F.col("created_date").alias("_day")).distinct()
+    found = as_of_latest(points, obtained, "_act").select(F.col(KEY).alias("_key"), "_day", "_act")
+    cash = payment_allocation_to_promises(ptps, payments).groupBy(F.col("ptp_id").alias("_id")).agg(F.sum("allocated").alias("_cash"))
+    j = one.join(found, one[KEY].eqNullSafe(found["_key"]) & (one["created_date"] == found["_day"]), "left")
+    j = j.join(cash, j["ptp_id"] == cash["_id"], "left")
+    return j.groupBy(F.col("_act.agent_id").alias("agent_id"), F.col("_act.channel").alias("channel")).agg(
+        F.count(F.lit(1)).alias("promises"), F.coalesce(F.sum("promised_amount"), F.lit(0)).cast(MONEY_SUM).alias("promised"),
+        F.coalesce(F.sum("_cash"), F.lit(0)).cast(MONEY_SUM).alias("cash")).withColumn("conversion_pct", pct("cash", "promised"))

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoverlake.operators import analytics, approx, checks, cleanse, kpis, models, timeline
+from recoverlake.operators import analytics, approx, book, checks, cleanse, kpis, models, timeline
 from recoverlake.plans import refresh
 from recoverlake.plans.context import load_raw, load_silver
 from recoverlake.session import fresh_work_dir, stored
@@ -289,6 +289,28 @@ def placement_cohort_liquidation(spark: SparkSession, root: str) -> DataFrame:
     return analytics.placement_cohort_liquidation(s.accounts, s.payments, s.settlements)
 
 
+# ---------------------------------------------------------------- the book over time
+
+
+def collections_dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Placed, contact, promise and cash figures for every mix of month, region and debt age, written as a dashboard table."""
+    raw = load_raw(spark, root)
+    s = cleanse.SilverTables.cleanse(raw)
+    return stored(book.collections_dashboard_cube(s.accounts, s.activities, s.ptps, s.payments, s.settlements,
+                                                  raw.plain("debtors")), "collections_dashboard")
+
+
+def aged_book_month_end(spark: SparkSession, root: str) -> DataFrame:
+    """Open accounts and outstanding balance per debt age bucket at every month end."""
+    s = _s(spark, root)
+    return book.aged_book_month_end(s.accounts, s.payments, s.settlements)
+
+
+def account_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each account that creditors sent, written as a history table."""
+    return stored(book.account_version_history(load_raw(spark, root).accounts), "account_history")
+
+
 # ---------------------------------------------------------------- timelines
 
 
@@ -344,6 +366,12 @@ def payment_allocation_to_promises(spark: SparkSession, root: str) -> DataFrame:
     return timeline.payment_allocation_to_promises(s.ptps, s.payments)
 
 
+def promise_to_cash_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Promises, promised amounts and the cash they brought, per agent and channel that obtained them."""
+    s = _s(spark, root)
+    return timeline.promise_to_cash_conversion(s.ptps, s.activities, s.payments)
+
+
 # ---------------------------------------------------------------- checks
 
 
@@ -459,3 +487,9 @@ def cash_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Cash forecast for the next three months."""
     s = _s(spark, root)
     return models.cash_forecast(s.payments, s.settlements, horizon=3)
+
+
+def recoverable_book_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Payments expected on each account over the next three months, with a back-test."""
+    s = _s(spark, root)
+    return models.recoverable_book_estimate(stored(s.accounts, "accounts"), stored(s.payments, "payments"))

@@ -224,11 +224,14 @@ def gold_refresh(run: RefreshRun, silver: cleanse.SilverTables,
     the same concurrent group); returns the gold row counts and kept rate."""
     written = run.write_many(list(also or []) + [(df, "gold", name) for name, df in gold_frames(silver).items()])
     counts = {name: written[name] for name in GOLD_TABLES}
-    statuses = run.read("gold", "ptp_status_summary")
+    return counts, kept_rate_of(run.read("gold", "ptp_status_summary"))
+
+
+def kept_rate_of(statuses: DataFrame) -> float:
+    """Kept rate of resolved promises from the gold table of promises per status."""
     kept = statuses.agg(F.coalesce(F.sum(F.when(F.col("status") == "kept", F.col("count"))), F.lit(0)).alias("k"),
                         F.coalesce(F.sum(F.when(F.col("status") == "broken", F.col("count"))), F.lit(0)).alias("b"))
-    rate = kept.select(kpis.kept_rate(F.col("k"), F.col("b"))).first()[0]
-    return counts, float(rate)
+    return float(kept.select(kpis.kept_rate(F.col("k"), F.col("b"))).first()[0])
 
 
 def gold_report(spark: SparkSession, counts: dict[str, int], kept_rate: float) -> DataFrame:
@@ -262,18 +265,25 @@ def full_refresh(spark: SparkSession, in_root: str, out_root: str,
     _, rate = gold_refresh(run, silver, also=rejected_items(run, bronze))
     if gold_format == "csv":
         run.write_many([(run.read("gold", name), "gold_csv", name) for name in GOLD_TABLES])
+    report = refresh_report(ingested, cleaned, rate, run.read("gold", "agent_performance_leaderboard"),
+                            run.read("gold", "monthly_cash_collected"))
+    run.finish()
+    return report
+
+
+def refresh_report(ingested: dict[str, int], cleaned: dict[str, tuple[int, int]], rate: float,
+                   board: DataFrame, monthly: DataFrame) -> DataFrame:
+    """What a refresh did, as (metric, item, value): rows received per table, clean and rejected
+    rows, kept rate, the five agents that recovered most and total cash."""
     report = [("rows_ingested", t, float(n)) for t, n in ingested.items()]
     for t, (clean, rejected) in cleaned.items():
         report += [("clean_rows", t, float(clean)), ("rejected_rows", t, float(rejected))]
     report.append(("ptp_kept_rate", None, rate))
-    board = run.read("gold", "agent_performance_leaderboard")
     for r in board.orderBy(F.desc("total_recovered"), F.asc("assigned_agent")).limit(5).collect():
         report.append(("top_agent_recovered", r["assigned_agent"], float(r["total_recovered"])))
-    monthly = run.read("gold", "monthly_cash_collected")
     total = monthly.agg(F.coalesce(F.sum("total_cash_collected"), F.lit(0))).first()[0]
     report.append(("total_cash_collected", None, float(total)))
-    run.finish()
-    return spark.createDataFrame(report, "metric string, item string, value double")
+    return board.sparkSession.createDataFrame(report, "metric string, item string, value double")
 
 
 def read_gold_csv(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:

@@ -2,10 +2,13 @@
 null, undeclared columns pass through as text, and input order survives
 across files for keep-first. The rows below are made up for the test."""
 
+import datetime as dt
 import os
 import tempfile
+import time
 
 from recoverlake.operators import cleanse
+from recoverlake.operators.cleanse import run_timestamp
 from recoverlake.sources.raw import read_csv_table
 
 HEADER = "status,account_id,original_balance,current_balance,original_creditor,extra_note,placement_date\n"
@@ -43,3 +46,16 @@ def test_keep_first_across_csv_files(spark):
     clean = {r.account_id: r for r in cleanse.silver_accounts(df, cleanse.run_timestamp()).collect()}
     assert float(clean["A1"].original_balance) == 100.0 and clean["A1"].status == "active"
     assert float(clean["A2"].original_balance) == 50.0
+
+
+def test_ingest_time_is_utc_wherever_the_run_starts(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        stamp = run_timestamp(dt.datetime(2026, 6, 1, 12))
+        aware = run_timestamp(dt.datetime(2026, 6, 1, 14, tzinfo=dt.timezone(dt.timedelta(hours=2))))
+        texts = spark.range(1).select(stamp.cast("string"), aware.cast("string"))
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert tuple(texts.first()) == ("2026-06-01 12:00:00", "2026-06-01 12:00:00")
