@@ -46,6 +46,23 @@ def _flattened(part: Column) -> Column:
     return out
 
 
+def _joined(parts: Column) -> Column:
+    """The parts with neighbouring texts made one, so that a control string split over them is seen whole."""
+    text = F.struct(F.lit("text").alias("kind"), F.lit("").alias("text"), F.lit(None).cast("string").alias("ref"),
+                    F.lit(None).cast("double").alias("units"))
+
+    def is_text(part: Column) -> Column:
+        return ~F.coalesce(part["kind"].isin(*TOKENS), F.lit(False))
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = text.withField("text", F.concat(last["text"], F.coalesce(part["text"], F.lit(""))))
+        return F.when(is_text(part) & F.coalesce(is_text(last), F.lit(False)) & (F.size(done) > 0), F.concat(
+            F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(F.when(
+                is_text(part), text.withField("text", F.coalesce(part["text"], F.lit("")))).otherwise(part))))
+    return F.when(F.size(parts) > 1, F.aggregate(parts, F.array().cast(PARTS), lambda done, part: add(done, part).cast(PARTS))).otherwise(parts)
+
+
 def _tokens(part: Column) -> Column:
     """Tokens that take the placeholder's place: at least one."""
     rate = F.lit(0.0)
@@ -69,7 +86,7 @@ def formatted(messages: DataFrame, trained_role: str = "assistant") -> DataFrame
     media = F.filter(F.coalesce("parts", F.array().cast(PARTS)), lambda p: F.coalesce(p["kind"].isin(*TOKENS), F.lit(False)))
     turns = messages.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-        F.array_join(F.transform(F.coalesce("parts", F.array().cast(PARTS)), _flattened), "").alias("content"),
+        F.array_join(F.transform(_joined(F.coalesce("parts", F.array().cast(PARTS))), _flattened), "").alias("content"),
         F.transform(media, lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), _tokens(p).alias("tokens"))).alias("media"))
     turns = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "content", "media"))).alias("turns"))
 

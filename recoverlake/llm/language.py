@@ -73,19 +73,19 @@ class LanguageModel:
     def fit(cls, texts: list[str], labels: list[str]) -> LanguageModel:
         """Kernel ridge regression of every language against the rest."""
         languages = sorted(set(labels))
-        found = [(windows(text), label) for text, label in zip(texts, labels)]
-        found = [(w[0], label) for w, label in found if w]
+        found = [(window, label, k) for text, label in zip(texts, labels) for k, window in enumerate(windows(text))]
         if not found:
             return cls(languages, np.zeros((0, CELLS), np.float32), np.zeros((0, len(languages)), np.float32))
-        rows = np.stack([presence(w) for w, _ in found])
-        target = np.array([[label == name for name in languages] for _, label in found], np.float64)
-        chosen = np.concatenate([np.flatnonzero(column)[:LANDMARKS] for column in target.T])
-        landmarks = rows[chosen]
+        target = np.array([[label == name for name in languages] for _, label, _ in found], np.float64)
+        first = np.array([k == 0 for _, _, k in found])
+        chosen = np.concatenate([np.flatnonzero(column * first)[:LANDMARKS] for column in target.T])
+        landmarks = np.stack([presence(found[i][0]) for i in chosen])
         # features whose products approximate the kernel, then ridge regression on them
         value, vector = np.linalg.eigh(cls.kernel(landmarks, landmarks).astype(np.float64))
         root = vector[:, value > 1e-6] / np.sqrt(value[value > 1e-6])
-        features = cls.kernel(rows, landmarks) @ root
-        gram = features.T @ features + RIDGE * len(rows) * np.eye(root.shape[1])
+        features = np.concatenate([
+            cls.kernel(np.stack([presence(w) for w, _, _ in found[at:at + 256]]), landmarks) @ root for at in range(0, len(found), 256)])
+        gram = features.T @ features + RIDGE * len(found) * np.eye(root.shape[1])
         return cls(languages, landmarks, (root @ np.linalg.solve(gram, features.T @ target)).astype(np.float32))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
@@ -119,16 +119,15 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Fit on at most SAMPLE labelled documents of each language.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; rows without a label, an
-    id or a text are left out. The sample is chosen by a hash of the id, and a
-    random window of each text is used.
+    id or a text are left out. The sample is chosen by a hash of the id, and
+    its texts are used whole.
     """
     keyed = labelled.where("lang is not null and doc_id is not null and text is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = saved(keyed.select("lang", "doc_id").distinct().withColumn("rank", F.row_number().over(order))
                    .where(F.col("rank") <= SAMPLE).drop("rank"))
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1)
     sample = (keyed.join(F.broadcast(chosen), ["lang", "doc_id"])
-              .select("lang", "doc_id", F.substring("text", start + 1, F.lit(WINDOW)).alias("text"))
+              .select("lang", "doc_id", "text")
               .dropDuplicates(["lang", "doc_id"]).orderBy("lang", F.xxhash64("doc_id"), "doc_id").toPandas())
     return LanguageModel.fit(sample["text"].tolist(), sample["lang"].tolist())
 

@@ -10,6 +10,8 @@ exactly. Only the small table of blocks is ranked; documents look their block up
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +26,12 @@ REPEATS = 3
 #: Blocks of a source; a target is met to within the smallest of them.
 BLOCKS = 512
 
-#: Levels of the splitting tree: 2 to this power output shards.
-LEVELS = 5
+#: Orders in which the blocks of a source are tried, and more of them for fewer blocks, where one order
+#: may come much nearer to the target than another.
+ORDERS, MOST_ORDERS = 32, 512
+
+#: About the words of an output shard; the splitting tree has as many levels as that takes.
+SHARD_WORDS = 2_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -69,21 +75,30 @@ def drawn_blocks(blocks: DataFrame) -> DataFrame:
     (source, block, size); ``shards`` names the shard of each time it is drawn."""
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
     rest = F.col("target") - whole * F.col("source_size")
-    # the rest of a target is filled with blocks in their random order, passing over those too large for it
-    filled = F.aggregate(
-        F.sort_array(F.collect_list(F.struct("block", "size"))),
-        F.struct(F.first(rest).alias("rest"), F.array().cast("array<long>").alias("taken")),
-        lambda state, b: F.when(b["size"] > state["rest"], state).otherwise(F.struct(
-            (state["rest"] - b["size"]).alias("rest"), F.concat(state["taken"], F.array(b["block"])).alias("taken"))),
-        lambda state: state["taken"])
+
+    def filled(number: Column) -> Column:
+        """The rest of a target filled with blocks in a random order, passing over those that lead further from it."""
+        ordered = F.sort_array(F.transform("blocks", lambda b: F.struct(
+            F.xxhash64(b["block"], number).alias("at"), b["block"].alias("block"), b["size"].alias("size"))))
+        return F.aggregate(
+            ordered, F.struct(F.col("rest"), F.array().cast("array<long>").alias("taken")),
+            lambda state, b: F.when(b["size"] > 2 * state["rest"], state).otherwise(F.struct(
+                (state["rest"] - b["size"]).alias("rest"), F.concat(state["taken"], F.array(b["block"])).alias("taken"))),
+            # the first order that leaves less than a hundredth of the target will do
+            lambda state: F.struct(F.greatest(F.abs(state["rest"]), F.col("target") / 100).alias("gap"), number.alias("number"), state["taken"].alias("taken")))
+
     sized = blocks.join(source_targets(blocks), "source")
-    once_more = sized.groupBy("source").agg(filled.alias("once_more"))
+    once_more = sized.groupBy("source").agg(
+        F.collect_list(F.struct("block", "size")).alias("blocks"), F.first(rest).alias("rest"), F.first("target").alias("target"))
+    orders = F.least(F.lit(ORDERS * BLOCKS) / F.size("blocks"), F.lit(MOST_ORDERS)).cast("int")
+    once_more = once_more.select("source", F.array_min(F.transform(F.sequence(F.lit(1), orders), filled))["taken"].alias("once_more"))
     drawn = saved(sized.join(once_more, "source").withColumn(
         "draws", whole + F.array_contains("once_more", F.col("block")).cast("int")).drop("once_more"))
 
+    levels = math.ceil(math.log2(max(1, (blocks.agg(F.sum("size")).first()[0] or 0) / SHARD_WORDS)))
     leaves = drawn.where("draws > 0").select("source", "block", F.explode(F.sequence(F.lit(1), "draws")).alias("draw"),
                                              F.lit(0).alias("shard"))
-    for level in range(LEVELS):
+    for level in range(levels):
         node = Window.partitionBy("shard")
         rank = F.row_number().over(node.orderBy(F.xxhash64("source", "block", "draw", F.lit(level)), "source", "block", "draw"))
         right = (rank * 2 > F.count("*").over(node) + F.col("shard") % 2).cast("int")
@@ -112,7 +127,8 @@ def mixed(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.struct("*").alias("document"), _source(F.col("source")).alias("source"),
                             _block(F.col("doc_id")).alias("block"))
     drawn = rows.join(broadcast_if_small(plan), ["source", "block"]).select("document", F.posexplode("shards").alias("draw", "shard"))
-    return (drawn.repartition(2 ** LEVELS, "shard").sortWithinPartitions("shard", F.xxhash64("document.doc_id", "draw"))
+    shards = (plan.agg(F.max(F.array_max("shards"))).first()[0] or 0) + 1
+    return (drawn.repartition(shards, "shard").sortWithinPartitions("shard", F.xxhash64("document.doc_id", "draw"))
             .select(*(F.col("document")[c].alias(c) for c in documents.columns)))
 
 

@@ -85,7 +85,8 @@ LINKS, STOP_LOW, STOP_HIGH = 0.33, 0.1, 0.2
 
 _MARKUP = re.compile(
     r"<!--.*?(?:--!?>|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)", re.S)
+    # quoted values may hold ">"; where quotes don't match up soon, the tag ends at the next one
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:\"[^\"]{0,20000}+\"|'[^']{0,20000}+'|[^'\">]++){0,60}+(?=>|\Z)|[^>]*)(?:>|\Z)", re.S)
 _MARKS = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
@@ -177,22 +178,26 @@ class _OpenElements:
             for at in range(len(self.stack) - 1, -1, -1):
                 if self.stack[at][0] in ended:
                     least = at
+                    if tag not in TABLE_TAGS:
+                        break
                 elif self.stack[at][0] in bounds:
                     break
             if least is not None:
                 self._cut(least)
 
 
-def blocks(page: str) -> list[tuple[str, float, bool]]:
-    """(text, share of its characters inside links, is a heading) of each block that may be main text."""
-    found: list[tuple[str, float, bool]] = []
+def blocks(page: str) -> list[tuple[str, float, str]]:
+    """(text, share of its characters inside links, kind) of each block that may be main text.
+
+    The kind is ``heading``, ``item`` for a list item, or empty."""
+    found: list[tuple[str, float, str]] = []
     places: list[int] = []  # part of each block
     outer, sizes = [0], [0.0]
     mains: list[int] = []
     articles: list[int] = []
     parts: list[str] = []
     linked = links = at = 0
-    heading = in_article = False
+    heading = in_list = in_article = False
     part = 0
     opened = _OpenElements()
 
@@ -200,7 +205,7 @@ def blocks(page: str) -> list[tuple[str, float, bool]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, min(1.0, linked / len(text)), heading))
+            found.append((text, min(1.0, linked / len(text)), "heading" if heading else "item" if in_list else ""))
             places.append(part)
             sizes[part] += max(0, len(text) - linked)
         parts.clear()
@@ -247,6 +252,7 @@ def blocks(page: str) -> list[tuple[str, float, bool]]:
             part = opened.part
         if tag in BLOCK_TAGS:
             heading = not match["end"] and len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()
+            in_list = opened.counts["li"] > 0
             links = 0
             if tag == "article":
                 in_article = not match["end"]
@@ -256,8 +262,10 @@ def blocks(page: str) -> list[tuple[str, float, bool]]:
     return [block for block, place in zip(found, places) if place in taken]
 
 
-def classified(found: list[tuple[str, float, bool]]) -> list[bool]:
-    """Whether each block is main text: rules first, then the neighbours' labels."""
+def classified(found: list[tuple[str, float, str]]) -> list[bool]:
+    """Whether each block is main text: rules first, then the neighbours' labels.
+
+    Linked text is none, but for a heading before main text and list items inside it."""
     shares = []
     for text, _, _ in found:
         words = text.lower().split()
@@ -275,6 +283,15 @@ def classified(found: list[tuple[str, float, bool]]) -> list[bool]:
             labels.append(True)
         else:
             labels.append(None)
+    # linked text follows the nearest decided blocks without links
+    decided = [(k, bool(label)) for k, (label, (_, linked, _)) in enumerate(zip(labels, found)) if linked <= LINKS and label is not None]
+    at = 0
+    for k, (_, linked, kind) in enumerate(found):
+        while at < len(decided) and decided[at][0] < k:
+            at += 1
+        if linked > LINKS and kind:
+            below = at < len(decided) and decided[at][1]
+            labels[k] = below and (kind == "heading" or at > 0 and decided[at - 1][1])
     before: list[bool | None] = []
     for label in labels:
         before.append(label if label is not None else before[-1] if before else None)
