@@ -2,28 +2,34 @@
 
 Lines are compared by their shingles: five characters from every position, so that
 each character counts and an edit changes the few shingles that touch it. Lines meet
-in a bucket when they agree in two neighbours, in hash order, of their longer runs of
-characters, which unlike lines seldom share; lines with few such runs also meet by
-four neighbouring shingles. Exact set comparison links them.
+in a bucket when they agree in two neighbours, in hash order, of their longer pieces:
+three words in a row, or in short lines 12 characters from every position, which unlike
+lines seldom share. Very short lines also meet by four neighbouring shingles. Exact set comparison links them.
 First every line is compared with two of its bucket, which settles groups of
 copies of any size; then the lines of a bucket that are still apart are compared
-in blocks, so that no link of a bucket is missed. A distributed union-find leaves
-one line of each component. Everything is built from DataFrame functions.
+in blocks. A distributed union-find leaves one line of each component. Everything is built from DataFrame functions.
+
+Equal lines are one from the start. Only the few lines that meet others are carried as text, and their
+sets are built where they are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoverlake.llm.components import connected_components
-from recoverlake.llm.storage import broadcast_if_small, saved
+from recoverlake.llm.storage import BROADCAST_ROWS, broadcast_if_small, saved
 
-#: Characters of a shingle, and of the longer runs that bring lines together.
+#: Characters of a shingle, and of the longer runs that bring short lines together.
 SHINGLE, RUN = 5, 12
 
+#: Lines of at least MANY_WORDS meet by three words in a row, those of at most FEW_WORDS by their runs.
+MANY_WORDS, FEW_WORDS = 16, 24
+
 #: Lines with at most this many runs also meet by their shingles: an edit leaves too few of their runs whole.
 FEW_RUNS = 40
 
@@ -41,15 +47,17 @@ def shingles(line: Column, width: int = SHINGLE) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
-def neighbours(rows: DataFrame, hashes: str, count: int, name: str) -> DataFrame:
-    """``rows`` with ``name``: hashes of the ``count`` elements of ``hashes`` that follow each of POINTS, in a circle.
+def neighbours(rows: DataFrame, hashes: str, count: int) -> DataFrame:
+    """``rows`` with ``hashes`` replaced by what follows each of POINTS among them, in a circle.
 
-    Two sets agree in one when no element of either alone lies in that stretch."""
+    It becomes a struct of two arrays: ``buckets``, a hash of the ``count`` next elements, and ``marks``, the next
+    one alone. Two sets agree in one when no element of either alone lies in that stretch. No hashes give no entries."""
     rows = rows.withColumns({"marked": F.sort_array(F.concat(hashes, F.array(*map(F.lit, POINTS)))), "ordered": F.sort_array(hashes)})
     rows = rows.withColumn("circle", F.concat("ordered", F.slice("ordered", 1, count)))
-    return rows.withColumn(name, F.array(*(
-        F.xxhash64(F.lit(count), F.slice("circle", (F.array_position("marked", F.lit(p)) - i).cast("int"), F.lit(count)))
-        for i, p in enumerate(POINTS)))).drop("marked", "ordered", "circle")
+    at = [(F.array_position("marked", F.lit(p)) - i).cast("int") for i, p in enumerate(POINTS)]
+    found = F.struct(F.array(*(F.xxhash64(F.lit(count), F.slice("circle", i, F.lit(count))) for i in at)).alias("buckets"),
+                     F.array(*(F.hash(F.get("circle", i - 1)) for i in at)).alias("marks"))
+    return rows.withColumn(hashes, F.when(F.size("ordered") > 0, found)).drop("marked", "ordered", "circle")
 
 
 def alike(x: Column, y: Column) -> Column:
@@ -68,10 +76,30 @@ def parities(hashes: Column) -> Column:
         F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))))
 
 
+#: What tells a line of the corpus: its document, a hash of the document's text, as ids may repeat, and its number.
+PLACE = ["doc_id", "version", "line_no"]
+
+
 def _lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line) of lines that hold text; white space and case do not count."""
-    rows = documents.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return rows.withColumn("line", F.lower(F.trim("line"))).where("line != ''")
+    """(PLACE, line, h1, h2) of lines that hold text; white space and case do not count."""
+    rows = documents.where("doc_id is not null").select(
+        "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    rows = rows.withColumn("line", F.lower(F.trim("line"))).where("line != ''")
+    return rows.withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64("line", F.lit(1))})
+
+
+def _with_buckets(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``buckets`` and, in the same order, ``marks`` in place of their text."""
+    none = F.array().cast("array<bigint>")
+    lines = lines.withColumn("words", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
+    lines = lines.withColumns({
+        "triples": F.when(F.size("words") >= MANY_WORDS, F.transform(
+            F.slice("words", 1, F.size("words") - 2), lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))).otherwise(none),
+        "runs": F.when(F.size("words") <= FEW_WORDS, shingles(F.col("line"), RUN)).otherwise(none)})
+    lines = lines.withColumn("few", F.when(F.size("runs").between(1, FEW_RUNS), shingles(F.col("line"))).otherwise(none)).drop("words", "line")
+    kinds = {"triples": 2, "runs": 2, "few": 4}
+    lines = reduce(lambda rows, kind: neighbours(rows, kind, kinds[kind]), kinds, lines)
+    return lines.withColumns({name: F.flatten(F.array_compact(F.array(*(F.col(k)[name] for k in kinds)))) for name in ("buckets", "marks")}).drop(*kinds)
 
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -126,50 +154,50 @@ def links_between(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no) of every line of ``documents`` that repeats an earlier one.
+    """PLACE of every line of ``documents`` that repeats an earlier one.
 
     Lines are alike when their shingle sets share at least SIMILARITY of their
-    union; the first line of a component, by doc_id and place, is no repetition.
+    union; the first line of a component, by PLACE, is no repetition.
     """
-    lines = _lines(documents).select(
-        "doc_id", "line_no", "line", F.xxhash64("line").alias("h1"), F.xxhash64("line", F.lit(1)).alias("h2"), shingles(F.col("line"), RUN).alias("runs"))
-    few = F.when(F.size("runs") <= FEW_RUNS, shingles(F.col("line"))).otherwise(F.array().cast("array<bigint>"))
-    lines = neighbours(neighbours(lines.withColumn("few", few), "runs", 2, "near"), "few", 4, "nearer")
-    buckets = F.when(F.size("few") > 0, F.array_distinct(F.concat("near", "nearer"))).otherwise(F.array_distinct("near"))
-    lines = saved(lines.select("doc_id", "line_no", "h1", "h2", buckets.alias("buckets")))
-
+    first = F.min(F.struct(*PLACE)).alias("first")
     # equal lines are one node from here on
-    first = F.min(F.struct("doc_id", "line_no"))
-    nodes = saved(lines.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line_no", "buckets")).alias("first"))
-                  .select("h1", "h2", "first.*", F.monotonically_increasing_id().alias("node")))
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    nodes = saved(_with_buckets(_lines(documents)).groupBy("h1", "h2").agg(
+        first, F.count("*").alias("copies"), F.first("buckets").alias("buckets"), F.first("marks").alias("marks"))
+        .withColumn("node", F.monotonically_increasing_id()))
+    members = nodes.select("node", F.posexplode("buckets").alias("at", "bucket"))
     centres = saved(members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high"))
     # every line is first compared with two of its bucket, so that a bucket's pairs stay as many as its lines
     pairs = saved(members.join(broadcast_if_small(centres), "bucket").select("node", F.explode(F.array("low", "high")).alias("centre"))
                   .where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
 
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-                   .join(nodes, "node").select("node", "doc_id", "line_no"))
-    sources = broadcast_if_small(saved(wanted.select("doc_id").distinct()))
-    sets = (_lines(documents.join(sources, "doc_id", "left_semi")).join(wanted, ["doc_id", "line_no"])
-            .select("node", shingles(F.col("line")).alias("s")).dropDuplicates(["node"]))
-    sets = saved(sets)
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("s").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("s").alias("y")), "b"))
-    groups = saved(connected_components(both.where(alike(F.col("x"), F.col("y"))).select("a", "b")))
-
-    # up to three lines are all compared by now; larger buckets may hold more links
+    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "first.*"))
+    texts = saved(_lines(documents).select(*PLACE, "line").join(broadcast_if_small(wanted), PLACE).select("node", "line").dropDuplicates(["node"]))
+    both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b"))
+    # lines of very unlike length or words are not looked at by character
+    near = F.least(F.length("x"), F.length("y")) >= 0.5 * F.greatest(F.length("x"), F.length("y"))
+    x, y = F.split("x", " "), F.split("y", " ")
+    common = (F.least(F.size(x), F.size(y)) < MANY_WORDS) | (F.size(F.array_intersect(x, y)) >= 0.4 * F.least(F.size(F.array_distinct(x)), F.size(F.array_distinct(y))))
+    links = both.where(near & common).select("a", "b", shingles(F.col("x")).alias("x"), shingles(F.col("y")).alias("y"))
+    groups = saved(connected_components(links.where(alike(F.col("x"), F.col("y"))).select("a", "b")))
+
+    # up to three lines are all compared by now; larger buckets may hold more links, between lines that share another mark as well
     larger = members.join(broadcast_if_small(centres.where("n > 3").select("bucket")), "bucket").join(groups, "node", "left")
-    more = saved(links_between(larger.select("bucket", "node", F.coalesce("component", "node").alias("component")), sets))
+    larger = saved(larger.select("bucket", "node", "at", F.coalesce("component", "node").alias("component")))
+    apart = saved(larger.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket"))
+    marked = larger.join(broadcast_if_small(apart), "bucket").join(nodes.select("node", F.posexplode("marks").alias("other", "mark")), "node")
+    finer = saved(marked.where(~(F.col("other") - F.col("at")).isin(0, 1)).select(F.xxhash64("bucket", "mark").alias("bucket"), "node", "component").distinct())
+    apart = saved(finer.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket"))
+    finer = saved(finer.join(broadcast_if_small(apart), "bucket"))
+    sets = texts.join(broadcast_if_small(finer.select("node").distinct()), "node", "left_semi").select("node", shingles(F.col("line")).alias("s"))
+    more = saved(links_between(finer, sets))
     if not more.isEmpty():
         groups = saved(connected_components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))))
-    placed = nodes.select("node", "h1", "h2", "doc_id", "line_no").join(groups, "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    least = placed.join(groups, "node", "left_semi").groupBy("component").agg(first.alias("kept"))
-    placed = placed.join(least, "component", "left").select(
-        "h1", "h2", F.coalesce("kept", F.struct("doc_id", "line_no")).alias("kept"))
-    return lines.select("doc_id", "line_no", "h1", "h2").join(placed, ["h1", "h2"]).where(
-        F.struct("doc_id", "line_no") != F.col("kept")).select("doc_id", "line_no")
+    placed = nodes.join(groups, "node", "left").where("copies > 1 or component is not null").select(
+        "h1", "h2", "first", F.coalesce("component", "node").alias("component"))
+    kept = placed.groupBy("component").agg(F.min("first").alias("kept"))
+    placed = saved(placed.join(kept, "component").select("h1", "h2", "kept"))
+    return _lines(documents).join(broadcast_if_small(placed), ["h1", "h2"]).where(F.struct(*PLACE) != F.col("kept")).select(*PLACE)
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -178,17 +206,19 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     ``documents`` needs ``doc_id`` (integer) and ``text``; all columns are returned,
     only ``text`` changes. Blank lines stay, as do null and empty texts and
     documents without an id; a document that loses all its lines keeps an empty
-    text. Rows that repeat a doc_id count as one document.
+    text. Rows with the same doc_id and text count as one document.
     """
-    dropped = saved(repeated_lines(documents).distinct().groupBy(F.col("doc_id").alias("id"))
+    dropped = saved(repeated_lines(documents).distinct().groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of"))
                     .agg(F.collect_list("line_no").alias("lines")))
+    if (dropped.agg(F.sum(F.size("lines") + 2)).first()[0] or 0) <= 4 * BROADCAST_ROWS:
+        dropped = F.broadcast(dropped)
     rows = documents.select(F.struct("*").alias("document"))  # keeps clashing column names apart
     document = F.col("document")
     found = F.split(document["text"], "\n")
     numbers = F.array_except(F.sequence(F.lit(0), F.size(found) - 1), F.col("lines"))
     text = F.when(F.col("lines").isNull() | document["text"].isNull(), document["text"]).otherwise(
         F.array_join(F.transform(numbers, lambda i: F.get(found, i)), "\n"))
-    return rows.join(dropped, document["doc_id"] == F.col("id"), "left").select(
+    return rows.join(dropped, (document["doc_id"] == F.col("id")) & (F.xxhash64(document["text"]) == F.col("of")), "left").select(
         *((text if c == "text" else document[c]).alias(c) for c in documents.columns))
 
 

@@ -115,6 +115,36 @@ def test_short_lines_with_one_changed_character_go(spark):
     assert len(alike & left) <= 0.03 * len(alike)
 
 
+def test_lines_with_several_edits_go(spark):
+    rng = random.Random(6)
+    common = ["the", "of", "and", "in", "a", "to"]
+
+    def grams(line):
+        return {line[i:i + 5] for i in range(len(line) - 4)}
+
+    pairs = []
+    for _ in range(300):
+        line = " ".join(rng.choice(common) if rng.random() < 0.4 else "".join(rng.choice("aeioustrnlm") for _ in range(rng.randrange(3, 10)))
+                        for _ in range(rng.randrange(14, 80)))
+        other = list(line)
+        for _ in range(max(1, int(len(line) * rng.choice([0.005, 0.01, 0.018])))):
+            other[rng.randrange(len(other))] = rng.choice("xyz")
+        pairs.append((line, "".join(other)))
+    rows = [(i + side * 1000, pair[side]) for i, pair in enumerate(pairs) for side in (0, 1)]
+    left = {r["doc_id"] for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text != ''").collect()}
+    alike = {i + 1000 for i, (x, y) in enumerate(pairs) if len(grams(x) & grams(y)) >= 0.8 * len(grams(x) | grams(y))}
+    assert len(alike) > 200
+    assert {i for i, _ in rows} - left <= alike
+    assert len(alike & left) <= 0.05 * len(alike)
+
+
+def test_documents_that_share_an_id_keep_their_own_lines(spark):
+    # made up: two rows of one id; a line number dropped from one must not go from the other
+    rows = [(1, "a line that is here and elsewhere\nfirst"), (2, "a line that is here and elsewhere\nsecond"), (2, "only here\na line that is here and elsewhere"), (2, "only here too")]
+    left = sorted(r["text"] for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert left == ["a line that is here and elsewhere\nfirst", "only here", "only here too", "second"]
+
+
 def test_lines_of_one_bucket_miss_no_link(spark):
     rng = random.Random(8)
     sets = {}
