@@ -34,7 +34,7 @@ MANY_WORDS, FEW_WORDS = 16, 24
 FEW_RUNS = 40
 
 #: Points of the hash range from which neighbours are taken; each gives a bucket.
-POINTS = [-(1 << 63) + (2 * i + 1) * (1 << 63) // 12 for i in range(12)]
+POINTS = [-(1 << 63) + (2 * i + 1) * (1 << 63) // 9 for i in range(9)]
 SIMILARITY = 0.8
 
 #: Lines in one block of a bucket.
@@ -44,7 +44,7 @@ BLOCK_LINES = 64
 def shingles(line: Column, width: int = SHINGLE) -> Column:
     """Distinct hashes of the ``width`` characters from every position; a shorter line is one shingle."""
     pattern = rf"(?s)(?=({'.' * width}|\A.{{1,{width - 1}}}\z))."
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.xxhash64(s)))
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.hash(s)))
 
 
 def neighbours(rows: DataFrame, hashes: str, count: int) -> DataFrame:
@@ -54,10 +54,11 @@ def neighbours(rows: DataFrame, hashes: str, count: int) -> DataFrame:
     one alone. Two sets agree in one when no element of either alone lies in that stretch. No hashes give no entries."""
     rows = rows.withColumns({"marked": F.sort_array(F.concat(hashes, F.array(*map(F.lit, POINTS)))), "ordered": F.sort_array(hashes)})
     rows = rows.withColumn("circle", F.concat("ordered", F.slice("ordered", 1, count)))
-    at = [(F.array_position("marked", F.lit(p)) - i).cast("int") for i, p in enumerate(POINTS)]
-    found = F.struct(F.array(*(F.xxhash64(F.lit(count), F.slice("circle", i, F.lit(count))) for i in at)).alias("buckets"),
-                     F.array(*(F.hash(F.get("circle", i - 1)) for i in at)).alias("marks"))
-    return rows.withColumn(hashes, F.when(F.size("ordered") > 0, found)).drop("marked", "ordered", "circle")
+    # a loop over the points; one expression for each would make a method too large for the JVM to compile
+    rows = rows.withColumn("at", F.transform(F.array(*map(F.lit, POINTS)), lambda p, i: (F.array_position("marked", p) - i).cast("int")))
+    found = F.struct(F.transform("at", lambda i: F.xxhash64(F.lit(count), F.slice("circle", i, F.lit(count)))).alias("buckets"),
+                     F.transform("at", lambda i: F.hash(F.get("circle", i - 1))).alias("marks"))
+    return rows.withColumn(hashes, F.when(F.size("ordered") > 0, found)).drop("marked", "ordered", "circle", "at")
 
 
 def alike(x: Column, y: Column) -> Column:
@@ -91,12 +92,16 @@ def _lines(documents: DataFrame) -> DataFrame:
 def _with_buckets(lines: DataFrame) -> DataFrame:
     """``lines`` with ``buckets`` and, in the same order, ``marks`` in place of their text."""
     none = F.array().cast("array<bigint>")
+
+    def spread(hashes: Column) -> Column:
+        return F.transform(hashes, lambda h: F.xxhash64(h))
+
     lines = lines.withColumn("words", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
     lines = lines.withColumns({
         "triples": F.when(F.size("words") >= MANY_WORDS, F.transform(
             F.slice("words", 1, F.size("words") - 2), lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))).otherwise(none),
-        "runs": F.when(F.size("words") <= FEW_WORDS, shingles(F.col("line"), RUN)).otherwise(none)})
-    lines = lines.withColumn("few", F.when(F.size("runs").between(1, FEW_RUNS), shingles(F.col("line"))).otherwise(none)).drop("words", "line")
+        "runs": F.when(F.size("words") <= FEW_WORDS, spread(shingles(F.col("line"), RUN))).otherwise(none)})
+    lines = lines.withColumn("few", F.when(F.size("runs").between(1, FEW_RUNS), spread(shingles(F.col("line")))).otherwise(none)).drop("words", "line")
     kinds = {"triples": 2, "runs": 2, "few": 4}
     lines = reduce(lambda rows, kind: neighbours(rows, kind, kinds[kind]), kinds, lines)
     return lines.withColumns({name: F.flatten(F.array_compact(F.array(*(F.col(k)[name] for k in kinds)))) for name in ("buckets", "marks")}).drop(*kinds)
@@ -187,7 +192,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     apart = saved(larger.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket"))
     marked = larger.join(broadcast_if_small(apart), "bucket").join(nodes.select("node", F.posexplode("marks").alias("other", "mark")), "node")
     finer = saved(marked.where(~(F.col("other") - F.col("at")).isin(0, 1)).select(F.xxhash64("bucket", "mark").alias("bucket"), "node", "component").distinct())
-    apart = saved(finer.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket"))
+    # lines that share several marks would be compared once for each; one bucket with the same lines is enough
+    apart = finer.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+                                        F.bit_xor(F.xxhash64("node")).alias("lines")).where("low < high")
+    apart = saved(apart.groupBy("n", "lines").agg(F.min("bucket").alias("bucket")).select("bucket"))
     finer = saved(finer.join(broadcast_if_small(apart), "bucket"))
     sets = texts.join(broadcast_if_small(finer.select("node").distinct()), "node", "left_semi").select("node", shingles(F.col("line")).alias("s"))
     more = saved(links_between(finer, sets))
