@@ -1,86 +1,112 @@
 """Removing lines that nearly repeat elsewhere in the corpus.
 
-Lines are compared by their shingles: five characters from every position, so that
-each character counts and an edit changes the few shingles that touch it. Lines meet
-in a bucket when they agree in two neighbours, in hash order, of their longer pieces:
-three words in a row, or in short lines 12 characters from every position, which unlike
-lines seldom share. Very short lines also meet by four neighbouring shingles. Exact set comparison links them.
-First every line is compared with two of its bucket, which settles groups of
-copies of any size; then the lines of a bucket that are still apart are compared
-in blocks. A distributed union-find leaves one line of each component. Everything is built from DataFrame functions.
-
-Equal lines are one from the start. Only the few lines that meet others are carried as text, and their
-sets are built where they are compared.
+Equal lines are one from the start. Each different line gets a MinHash signature of its
+shingles of eight characters from every position, cut into bands; lines that agree on a whole
+band meet in a bucket. Lines are linked by exact comparison of their sets of five-character
+shingles, which an edit changes less, while unlike lines seldom share eight characters.
+
+First each line is compared with those that have the same centre, the line it meets most often
+among the first of its buckets. That settles groups of copies of any size with one copy of
+each text. Then only buckets whose lines are still apart are compared in full, in pairs of
+blocks. A distributed union-find leaves one line of each component.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
+from recoverlake.llm.buckets import shared_buckets, whole_parts
 from recoverlake.llm.components import connected_components
+from recoverlake.llm.minhash import mix
+from recoverlake.llm.near_duplicates import spanning_links
 from recoverlake.llm.storage import BROADCAST_ROWS, broadcast_if_small, saved
+from recoverlake.llm.word_codes import parts_by_size
 
-#: Characters of a shingle, and of the longer runs that bring short lines together.
-SHINGLE, RUN = 5, 12
+#: Characters of the shingles that are compared, and of those that bring lines together.
+SHINGLE, SIGNATURE_SHINGLE = 5, 8
 
-#: Lines of at least MANY_WORDS meet by three words in a row, those of at most FEW_WORDS by their runs.
-MANY_WORDS, FEW_WORDS = 16, 24
+#: Lines that share four fifths of their shingles, the least that is linked, miss every band with a probability of 2%.
+BANDS, ROWS = 14, 4
 
-#: Lines with at most this many runs also meet by their shingles: an edit leaves too few of their runs whole.
-FEW_RUNS = 40
+#: Hundredths of the union that two lines share at least.
+PERCENT = 80
 
-#: Points of the hash range from which neighbours are taken; each gives a bucket.
-POINTS = [-(1 << 63) + (2 * i + 1) * (1 << 63) // 9 for i in range(9)]
-SIMILARITY = 0.8
-
-#: Lines in one block of a bucket.
-BLOCK_LINES = 64
-
-
-def shingles(line: Column, width: int = SHINGLE) -> Column:
-    """Distinct hashes of the ``width`` characters from every position; a shorter line is one shingle."""
-    pattern = rf"(?s)(?=({'.' * width}|\A.{{1,{width - 1}}}\z))."
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.hash(s)))
-
-
-def neighbours(rows: DataFrame, hashes: str, count: int) -> DataFrame:
-    """``rows`` with ``hashes`` replaced by what follows each of POINTS among them, in a circle.
-
-    It becomes a struct of two arrays: ``buckets``, a hash of the ``count`` next elements, and ``marks``, the next
-    one alone. Two sets agree in one when no element of either alone lies in that stretch. No hashes give no entries."""
-    rows = rows.withColumns({"marked": F.sort_array(F.concat(hashes, F.array(*map(F.lit, POINTS)))), "ordered": F.sort_array(hashes)})
-    rows = rows.withColumn("circle", F.concat("ordered", F.slice("ordered", 1, count)))
-    # a loop over the points; one expression for each would make a method too large for the JVM to compile
-    rows = rows.withColumn("at", F.transform(F.array(*map(F.lit, POINTS)), lambda p, i: (F.array_position("marked", p) - i).cast("int")))
-    found = F.struct(F.transform("at", lambda i: F.xxhash64(F.lit(count), F.slice("circle", i, F.lit(count)))).alias("buckets"),
-                     F.transform("at", lambda i: F.hash(F.get("circle", i - 1))).alias("marks"))
-    return rows.withColumn(hashes, F.when(F.size("ordered") > 0, found)).drop("marked", "ordered", "circle", "at")
-
-
-def alike(x: Column, y: Column) -> Column:
-    """Whether two sets share at least SIMILARITY of their union."""
-    shared = F.size(F.array_intersect(x, y))
-    return (F.least(F.size(x), F.size(y)) >= SIMILARITY * F.greatest(F.size(x), F.size(y))) & (
-        shared >= SIMILARITY * (F.size(x) + F.size(y) - shared))
-
-
-def parities(hashes: Column) -> Column:
-    """64 bits: whether an odd number of hashes ends in each value of six bits.
-
-    Sets differ in at least as many elements as these bits do, which rules out most
-    pairs without a look at the sets."""
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))))
+#: Lines in one block of a bucket; every LONG_LINE characters count as one more.
+BLOCK_LINES, LONG_LINE = 512, 4096
 
+#: Odd factors that give one order of the shingles each.
+_FACTORS = (mix(np.arange(BANDS * ROWS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 #: What tells a line of the corpus: its document, a hash of the document's text, as ids may repeat, and its number.
 PLACE = ["doc_id", "version", "line_no"]
 
 
+def shingle_hashes(lines: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``width`` characters from every position of each line, and where each line's hashes start.
+
+    A shorter line is one shingle."""
+    lines = [line.ljust(width, "\0") for line in lines]
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    points = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    count = len(points) - width + 1
+    rolled = points[:count].copy()
+    for k in range(1, width):
+        rolled *= _BASE
+        rolled += points[k:count + k]
+    within = np.ones(len(points), bool)
+    ends = np.cumsum(sizes)
+    for k in range(1, width):
+        within[ends - k] = False  # these would run into the next line
+    return mix(rolled[within[:count]]), ends - sizes - np.arange(len(lines)) * (width - 1)
+
+
+def signatures(lines: list[str]) -> np.ndarray:
+    """One row of band keys for each line."""
+    hashes, starts = shingle_hashes(lines, SIGNATURE_SHINGLE)
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    ordered = np.empty_like(short)
+    least = np.empty((len(lines), BANDS * ROWS), np.uint64)
+    for k, factor in enumerate(_FACTORS):
+        np.multiply(short, factor, out=ordered)
+        least[:, k] = np.minimum.reduceat(ordered, starts)
+    keys = np.broadcast_to(mix(np.arange(BANDS, dtype=np.uint64)), (len(lines), BANDS))
+    for k in range(ROWS):
+        keys = mix(keys ^ least[:, k::ROWS])
+    return keys
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in parts_by_size(batches, "line", 1 << 18):
+        keys = signatures(batch.column("line").to_pylist()).view(np.int64)
+        bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
+        yield batch.drop_columns(["line"]).append_column("bands", bands)
+
+
+def _part_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in whole_parts(batches):
+        part, node = rows.column("part").to_numpy(), rows.column("node").to_numpy()
+        starts = np.flatnonzero(np.diff(part, prepend=part[0] - 1))
+        links = []
+        for lo, hi in zip(starts, [*starts[1:], len(part)]):
+            if hi - lo > 1:
+                hashes, at = shingle_hashes(rows.column("line").slice(lo, hi - lo).to_pylist(), SHINGLE)
+                links += spanning_links(node[lo:hi], [np.unique(s) for s in np.split(hashes, at[1:])], PERCENT)
+        yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], ["a", "b"])
+
+
+def _compared(parts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the alike lines of each part, of ``parts`` (part, node) and ``texts`` (node, line)."""
+    return (parts.join(texts, "node").select("part", "node", "line").repartition("part").sortWithinPartitions("part")
+            .mapInArrow(_part_links, "a long, b long"))
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """(PLACE, line, h1, h2) of lines that hold text; white space and case do not count."""
     rows = documents.where("doc_id is not null").select(
@@ -89,123 +115,64 @@ def _lines(documents: DataFrame) -> DataFrame:
     return rows.withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64("line", F.lit(1))})
 
 
-def _with_buckets(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``buckets`` and, in the same order, ``marks`` in place of their text."""
-    none = F.array().cast("array<bigint>")
-
-    def spread(hashes: Column) -> Column:
-        return F.transform(hashes, lambda h: F.xxhash64(h))
-
-    lines = lines.withColumn("words", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)))
-    lines = lines.withColumns({
-        "triples": F.when(F.size("words") >= MANY_WORDS, F.transform(
-            F.slice("words", 1, F.size("words") - 2), lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))).otherwise(none),
-        "runs": F.when(F.size("words") <= FEW_WORDS, spread(shingles(F.col("line"), RUN))).otherwise(none)})
-    lines = lines.withColumn("few", F.when(F.size("runs").between(1, FEW_RUNS), spread(shingles(F.col("line")))).otherwise(none)).drop("words", "line")
-    kinds = {"triples": 2, "runs": 2, "few": 4}
-    lines = reduce(lambda rows, kind: neighbours(rows, kind, kinds[kind]), kinds, lines)
-    return lines.withColumns({name: F.flatten(F.array_compact(F.array(*(F.col(k)[name] for k in kinds)))) for name in ("buckets", "marks")}).drop(*kinds)
-
-
-def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def _joined_labels(items: Column, one_block: Column) -> Column:
-    """Component labels of ``items`` (component, own, s, bits) after linking those alike.
-
-    Lines of one component are not compared, nor are lines of one block unless
-    the part holds that block alone."""
-    def step(labels: Column, item: Column) -> Column:
-        def label_if_linked(label: Column, at: Column) -> Column:
-            other = F.get(items, at)
-            most = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.size(other["s"]) + F.size(item["s"])) + 1e-6  # elements that may differ
-            return F.when((label != item["component"]) & (one_block | (other["own"] != item["own"]))
-                          & (F.bit_count(other["bits"].bitwiseXOR(item["bits"])) <= most) & alike(other["s"], item["s"]), label)
-
-        def relabelled(joined: Column, least: Column) -> Column:
-            return F.array_append(F.transform(labels, lambda label: F.when(F.array_contains(joined, label), least).otherwise(label)), least)
+def links_with_centres(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b): links between lines of ``members`` (bucket, node, weight) that have the same centre.
 
-        linked = F.array_distinct(F.array_compact(F.transform(labels, label_if_linked)))
-        return _bound(F.array_append(linked, item["component"]), lambda joined: F.when(
-            F.size(joined) == 1, F.array_append(labels, item["component"])).otherwise(
-            _bound(F.array_min(joined), lambda least: relabelled(joined, least))))
-    return F.aggregate(items, F.array().cast("array<bigint>"), step)
+    A centre is the first line of a bucket; of its centres a line takes the one it meets most often.
+    Large groups are dealt to blocks, each with a copy of the centre."""
+    first = members.groupBy("bucket").agg(F.min("node").alias("centre"))
+    met = members.join(first, "bucket").groupBy("node", "centre").agg(F.count("*").alias("n"), F.first("weight").alias("weight"))
+    chosen = saved(met.groupBy("node").agg(F.max_by("centre", F.struct("n", -F.col("centre"))).alias("centre"), F.first("weight").alias("weight")))
+    groups = saved(chosen.where("node != centre").groupBy("centre").agg(F.ceil(F.sum("weight") / BLOCK_LINES).alias("blocks")))
+    lines = chosen.where("node != centre").join(broadcast_if_small(groups), "centre").select(
+        "centre", "node", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+    centres = groups.select("centre", F.col("centre").alias("node"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    return _compared(lines.unionByName(centres).select(F.xxhash64("centre", "block").alias("part"), "node"), texts)
 
 
-def links_between(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b): components that hold lines alike, of ``members`` (bucket, node, component).
+def links_between(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b): links between components that share a bucket, of ``members`` (bucket, node, weight, component).
 
     In each bucket the lines outside its largest component are compared with all
-    others, in pairs of blocks; a part gives at most one link per line."""
-    counted = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    blocks = F.ceil(F.col("largest.n") / BLOCK_LINES)
-    buckets = saved(counted.groupBy("bucket").agg(
-        F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("components")).where("components > 1")
-        .select("bucket", F.col("largest.component").alias("largest"), blocks.alias("blocks"),
-                F.ceil((F.col("n") - F.col("largest.n")) / BLOCK_LINES).alias("others")))
-    outside = F.col("component") != F.col("largest")
-    number = F.xxhash64("node")
-    own = F.when(outside, F.pmod(number, F.col("others"))).otherwise(F.col("others") + F.pmod(number, F.col("blocks")))
-    last = F.when(outside, F.col("others") + F.col("blocks")).otherwise(F.col("others")) - 1
-    dealt = (members.join(broadcast_if_small(buckets), "bucket")
-             .select("bucket", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other")))
-    parts = (dealt.join(sets.withColumn("bits", parities(F.col("s"))), "node").groupBy("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-             .agg(F.collect_list(F.struct("component", "own", "s", "bits")).alias("items")))
-    labels = _joined_labels(F.col("items"), F.col("low") == F.col("high"))
-    return parts.select(F.explode(F.arrays_zip(F.col("items.component").alias("a"), labels.alias("b"))).alias("link")).select(
-        "link.a", "link.b").where("a != b").distinct()
+    others, in pairs of blocks; a small bucket is one part."""
+    counted = members.groupBy("bucket", "component").agg(F.sum("weight").alias("n"))
+    buckets = counted.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("components"))
+    buckets = saved(buckets.where("components > 1").select(
+        "bucket", F.col("largest.component").alias("largest"), (F.col("n") <= BLOCK_LINES).alias("small"),
+        F.ceil(F.col("largest.n") / BLOCK_LINES).alias("blocks"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK_LINES).alias("others")))
+    outside, number, none = F.col("component") != F.col("largest"), F.xxhash64("node"), F.lit(0).cast("long")
+    own = F.when(F.col("small"), none).when(outside, F.pmod(number, "others")).otherwise(F.col("others") + F.pmod(number, "blocks"))
+    last = F.when(F.col("small"), none).when(outside, F.col("others") + F.col("blocks") - 1).otherwise(F.col("others") - 1)
+    dealt = members.join(broadcast_if_small(buckets), "bucket").select("bucket", "node", own.alias("own"), F.explode(F.sequence(none, last)).alias("other"))
+    return _compared(dealt.select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "node"), texts)
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """PLACE of every line of ``documents`` that repeats an earlier one.
 
-    Lines are alike when their shingle sets share at least SIMILARITY of their
+    Lines are alike when their shingle sets share at least PERCENT hundredths of their
     union; the first line of a component, by PLACE, is no repetition.
     """
-    first = F.min(F.struct(*PLACE)).alias("first")
+    lines = _lines(documents)
+    signed = lines.mapInArrow(_signed, lines.drop("line").schema.add("bands", ArrayType(LongType())))
     # equal lines are one node from here on
-    nodes = saved(_with_buckets(_lines(documents)).groupBy("h1", "h2").agg(
-        first, F.count("*").alias("copies"), F.first("buckets").alias("buckets"), F.first("marks").alias("marks"))
-        .withColumn("node", F.monotonically_increasing_id()))
-    members = nodes.select("node", F.posexplode("buckets").alias("at", "bucket"))
-    centres = saved(members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high"))
-    # every line is first compared with two of its bucket, so that a bucket's pairs stay as many as its lines
-    pairs = saved(members.join(broadcast_if_small(centres), "bucket").select("node", F.explode(F.array("low", "high")).alias("centre"))
-                  .where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
-
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "first.*"))
-    texts = saved(_lines(documents).select(*PLACE, "line").join(broadcast_if_small(wanted), PLACE).select("node", "line").dropDuplicates(["node"]))
-    both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b"))
-    # lines of very unlike length or words are not looked at by character
-    near = F.least(F.length("x"), F.length("y")) >= 0.5 * F.greatest(F.length("x"), F.length("y"))
-    x, y = F.split("x", " "), F.split("y", " ")
-    common = (F.least(F.size(x), F.size(y)) < MANY_WORDS) | (F.size(F.array_intersect(x, y)) >= 0.4 * F.least(F.size(F.array_distinct(x)), F.size(F.array_distinct(y))))
-    links = both.where(near & common).select("a", "b", shingles(F.col("x")).alias("x"), shingles(F.col("y")).alias("y"))
-    groups = saved(connected_components(links.where(alike(F.col("x"), F.col("y"))).select("a", "b")))
-
-    # up to three lines are all compared by now; larger buckets may hold more links, between lines that share another mark as well
-    larger = members.join(broadcast_if_small(centres.where("n > 3").select("bucket")), "bucket").join(groups, "node", "left")
-    larger = saved(larger.select("bucket", "node", "at", F.coalesce("component", "node").alias("component")))
-    apart = saved(larger.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket"))
-    marked = larger.join(broadcast_if_small(apart), "bucket").join(nodes.select("node", F.posexplode("marks").alias("other", "mark")), "node")
-    finer = saved(marked.where(~(F.col("other") - F.col("at")).isin(0, 1)).select(F.xxhash64("bucket", "mark").alias("bucket"), "node", "component").distinct())
-    # lines that share several marks would be compared once for each; one bucket with the same lines is enough
-    apart = finer.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
-                                        F.bit_xor(F.xxhash64("node")).alias("lines")).where("low < high")
-    apart = saved(apart.groupBy("n", "lines").agg(F.min("bucket").alias("bucket")).select("bucket"))
-    finer = saved(finer.join(broadcast_if_small(apart), "bucket"))
-    sets = texts.join(broadcast_if_small(finer.select("node").distinct()), "node", "left_semi").select("node", shingles(F.col("line")).alias("s"))
-    more = saved(links_between(finer, sets))
+    nodes = saved(signed.groupBy("h1", "h2").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+                  .withColumn("node", F.monotonically_increasing_id()))
+    shared = shared_buckets(nodes.select("node", F.lit(1).alias("size"), F.explode("bands").alias("bucket")), BLOCK_LINES, BLOCK_LINES)
+    wanted = saved(shared.select("node").distinct().join(nodes, "node").select("node", "first.*"))
+    texts = saved(lines.select(*PLACE, "line").join(broadcast_if_small(wanted), PLACE).select("node", "line").dropDuplicates(["node"]))
+    members = saved(shared.join(texts.select("node", (1 + F.length("line") / LONG_LINE).alias("weight")), "node").select("bucket", "node", "weight"))
+
+    groups = saved(connected_components(links_with_centres(members, texts)))
+    apart = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    more = saved(links_between(apart, texts))
     if not more.isEmpty():
         groups = saved(connected_components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))))
     placed = nodes.join(groups, "node", "left").where("copies > 1 or component is not null").select(
         "h1", "h2", "first", F.coalesce("component", "node").alias("component"))
     kept = placed.groupBy("component").agg(F.min("first").alias("kept"))
     placed = saved(placed.join(kept, "component").select("h1", "h2", "kept"))
-    return _lines(documents).join(broadcast_if_small(placed), ["h1", "h2"]).where(F.struct(*PLACE) != F.col("kept")).select(*PLACE)
+    return lines.join(broadcast_if_small(placed), ["h1", "h2"]).where(F.struct(*PLACE) != F.col("kept")).select(*PLACE)
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:

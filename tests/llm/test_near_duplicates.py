@@ -5,8 +5,9 @@ from itertools import combinations
 
 import numpy as np
 
+from recoverlake.llm import lines
 from recoverlake.llm.components import connected_components
-from recoverlake.llm.lines import links_between, without_repeated_lines
+from recoverlake.llm.lines import without_repeated_lines
 from recoverlake.llm.near_duplicates import near_duplicates, without_near_duplicates
 from recoverlake.llm.near_vectors import near_vectors
 
@@ -145,20 +146,36 @@ def test_documents_that_share_an_id_keep_their_own_lines(spark):
     assert left == ["a line that is here and elsewhere\nfirst", "only here", "only here too", "second"]
 
 
-def test_lines_of_one_bucket_miss_no_link(spark):
+def test_lines_of_one_bucket_miss_no_link(spark, monkeypatch):
+    monkeypatch.setattr(lines, "BLOCK_LINES", 50)  # several blocks
     rng = random.Random(8)
-    sets = {}
+    texts = {}
     for group in range(60):
-        base = [rng.randrange(10**9) for _ in range(30)]
+        base = [rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(200)]
         for _ in range(1 if group % 3 else 12):
-            sets[len(sets)] = [x if rng.random() > 0.06 else rng.randrange(10**9) for x in base]
-    links = [(i, j) for (i, x), (j, y) in combinations(sets.items(), 2)
-             if len(set(x) & set(y)) >= 0.8 * len(set(x) | set(y))]
+            texts[len(texts)] = "".join(x if rng.random() > 0.013 else rng.choice("0123456789") for x in base)
+    sets = {i: {line[k:k + 5] for k in range(len(line) - 4)} for i, line in texts.items()}
+    links = [(i, j) for (i, x), (j, y) in combinations(sets.items(), 2) if len(x & y) >= 0.8 * len(x | y)]
     known = reachable(sets, links[::9])  # some links are already found
-    members = spark.createDataFrame([(1, i, known[i]) for i in sets], "bucket long, node long, component long")
-    found = links_between(members, spark.createDataFrame(list(sets.items()), "node long, s array<long>")).collect()
-    assert len(links) > 200 and len(found) > 20
-    assert reachable(sets, [*links[::9], *map(tuple, found)]) == reachable(sets, links)
+    members = spark.createDataFrame([(1, i, 1.0, known[i]) for i in sets], "bucket long, node long, weight double, component long")
+    rows = spark.createDataFrame(list(texts.items()), "node long, line string")
+    found = [tuple(r) for r in lines.links_between(members, rows).collect()]
+    assert len(links) > 200 and len(found) > 20 and {tuple(sorted(x)) for x in found} <= set(links)
+    assert reachable(sets, [*links[::9], *found]) == reachable(sets, links)
+
+
+def test_large_group_of_near_copies_leaves_one_line(spark, monkeypatch):
+    monkeypatch.setattr(lines, "BLOCK_LINES", 40)
+    rng = random.Random(9)
+    base = [rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(300)]
+    rows = []
+    for i in range(400):
+        line = list(base)
+        for at in rng.sample(range(1, 299), 3):
+            line[at] = rng.choice("0123456789")
+        rows.append((i, "".join(line)))
+    left = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text != ''").collect()
+    assert [r["doc_id"] for r in left] == [0]
 
 
 def test_empty_tables(spark):
