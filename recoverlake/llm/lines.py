@@ -93,17 +93,22 @@ def _part_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in whole_parts(batches):
         part, node = rows.column("part").to_numpy(), rows.column("node").to_numpy()
         starts = np.flatnonzero(np.diff(part, prepend=part[0] - 1))
-        links = []
+        first = []
         for lo, hi in zip(starts, [*starts[1:], len(part)]):
             if hi - lo > 1:
                 hashes, at = shingle_hashes(rows.column("line").slice(lo, hi - lo).to_pylist(), SHINGLE)
-                links += spanning_links(node[lo:hi], [np.unique(s) for s in np.split(hashes, at[1:])], PERCENT)
-        yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], ["a", "b"])
+                of_part = {}
+                for a, b in spanning_links(node[lo:hi], [np.unique(s) for s in np.split(hashes, at[1:])], PERCENT):
+                    of_part[b] = of_part.get(a, a)
+                first += of_part.items()
+        yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in first], pa.int64()), pa.array([b for _, b in first], pa.int64())], ["a", "b"])
 
 
 def _compared(parts: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) that connect the alike lines of each part, of ``parts`` (part, node) and ``texts`` (node, line)."""
-    return (parts.join(texts, "node").select("part", "node", "line").repartition("part").sortWithinPartitions("part")
+    """(a, b): lines ``a`` that links within a part connect with a smaller one, and the smallest such line.
+
+    ``parts`` has (part, node), ``texts`` (node, line)."""
+    return (parts.join(texts, "node").select("part", "node", "line").repartition("part").sortWithinPartitions("part", "node")
             .mapInArrow(_part_links, "a long, b long"))
 
 
@@ -111,15 +116,15 @@ def _lines(documents: DataFrame) -> DataFrame:
     """(PLACE, line, h1, h2) of lines that hold text; white space and case do not count."""
     rows = documents.where("doc_id is not null").select(
         "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    rows = rows.withColumn("line", F.lower(F.trim("line"))).where("line != ''")
+    rows = rows.where(F.trim("line") != "").withColumn("line", F.lower(F.trim("line")))
     return rows.withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64("line", F.lit(1))})
 
 
 def links_with_centres(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """(a, b): links between lines of ``members`` (bucket, node, weight) that have the same centre.
+    """(a, b): the smallest line ``b`` found for lines ``a`` of ``members`` (bucket, node, weight) among those with the same centre.
 
     A centre is the first line of a bucket; of its centres a line takes the one it meets most often.
-    Large groups are dealt to blocks, each with a copy of the centre."""
+    Large groups are dealt to blocks, each with a copy of the centre. A line is in ``a`` once at most."""
     first = members.groupBy("bucket").agg(F.min("node").alias("centre"))
     met = members.join(first, "bucket").groupBy("node", "centre").agg(F.count("*").alias("n"), F.first("weight").alias("weight"))
     chosen = saved(met.groupBy("node").agg(F.max_by("centre", F.struct("n", -F.col("centre"))).alias("centre"), F.first("weight").alias("weight")))
@@ -163,11 +168,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     texts = saved(lines.select(*PLACE, "line").join(broadcast_if_small(wanted), PLACE).select("node", "line").dropDuplicates(["node"]))
     members = saved(shared.join(texts.select("node", (1 + F.length("line") / LONG_LINE).alias("weight")), "node").select("bucket", "node", "weight"))
 
-    groups = saved(connected_components(links_with_centres(members, texts)))
-    apart = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = saved(links_between(apart, texts))
-    if not more.isEmpty():
-        groups = saved(connected_components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))))
+    links = saved(links_with_centres(members, texts))
+    further = broadcast_if_small(links.select(F.col("a").alias("b"), F.col("b").alias("c")))  # centres that are linked with others
+    known = saved(links.join(further, "b", "left").select(F.col("a").alias("node"), F.coalesce("c", "b").alias("component")))
+    apart = members.join(broadcast_if_small(known), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = saved(connected_components(links_between(apart, texts).unionByName(links)))
     placed = nodes.join(groups, "node", "left").where("copies > 1 or component is not null").select(
         "h1", "h2", "first", F.coalesce("component", "node").alias("component"))
     kept = placed.groupBy("component").agg(F.min("first").alias("kept"))
@@ -183,17 +188,17 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     documents without an id; a document that loses all its lines keeps an empty
     text. Rows with the same doc_id and text count as one document.
     """
-    dropped = saved(repeated_lines(documents).distinct().groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of"))
-                    .agg(F.collect_list("line_no").alias("lines")))
+    dropped = saved(repeated_lines(documents).groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of"))
+                    .agg(F.collect_set("line_no").alias("lines")))
     if (dropped.agg(F.sum(F.size("lines") + 2)).first()[0] or 0) <= 4 * BROADCAST_ROWS:
         dropped = F.broadcast(dropped)
     rows = documents.select(F.struct("*").alias("document"))  # keeps clashing column names apart
     document = F.col("document")
-    found = F.split(document["text"], "\n")
-    numbers = F.array_except(F.sequence(F.lit(0), F.size(found) - 1), F.col("lines"))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("found") - 1), F.col("lines"))
     text = F.when(F.col("lines").isNull() | document["text"].isNull(), document["text"]).otherwise(
-        F.array_join(F.transform(numbers, lambda i: F.get(found, i)), "\n"))
-    return rows.join(dropped, (document["doc_id"] == F.col("id")) & (F.xxhash64(document["text"]) == F.col("of")), "left").select(
+        F.array_join(F.transform(numbers, lambda i: F.get("found", i)), "\n"))
+    return rows.join(dropped, (document["doc_id"] == F.col("id")) & (F.xxhash64(document["text"]) == F.col("of")), "left").withColumn(
+        "found", F.when(F.col("lines").isNotNull(), F.split(document["text"], "\n"))).select(
         *((text if c == "text" else document[c]).alias(c) for c in documents.columns))
 
 
