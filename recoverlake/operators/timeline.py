@@ -26,7 +26,7 @@ from recoverlake.functions.rules import (
     pct,
     round_half_even,
 )
-from recoverlake.session import checkpoint_root
+from recoverlake.session import checkpoint_root, dealt
 
 KEY = "account_id"
 
@@ -38,8 +38,9 @@ def distinct_attempts(activities: DataFrame, *cols: str) -> DataFrame:
     over the projected columns removes the copies. It runs as a hash
     aggregate on the projected columns only, where deduplicating by id
     alone would carry every column (free-text notes included) through a
-    sort-based aggregate."""
-    return activities.select("activity_id", *cols).distinct()
+    sort-based aggregate. The rows are dealt by activity id first: they may come
+    grouped by account, and one task would then hold all ids of a hot account."""
+    return dealt(activities.select("activity_id", *cols), "activity_id").distinct()
 
 
 def _day_number(c) -> Column:
@@ -54,7 +55,7 @@ def contact_frequency_breach(activities: DataFrame, limit: int = 3, span_days: i
     daily = a.groupBy(KEY, "activity_date").agg(F.count(F.lit(1)).alias("_n"))
     w = (Window.partitionBy(KEY).orderBy(_day_number("activity_date"))
          .rangeBetween(0, span_days - 1))
-    counted = daily.select(KEY, F.col("activity_date").alias("window_start"),
+    counted = dealt(daily, KEY).select(KEY, F.col("activity_date").alias("window_start"),
                            F.sum("_n").over(w).cast("bigint").alias("window_count"))
     return counted.where(F.col("window_count") > limit)
 
@@ -68,7 +69,7 @@ def account_contact_sessions(activities: DataFrame, gap_days: int = 2) -> DataFr
         F.max((F.col("outcome") == "promise_to_pay").cast("int")).alias("_p"))
     order = Window.partitionBy(KEY).orderBy("activity_date", "_ch")
     prev = F.lag("activity_date").over(order)
-    starts = per_day.withColumn(
+    starts = dealt(per_day, KEY).withColumn(
         "_new", F.when(prev.isNull() | (F.datediff("activity_date", prev) > gap_days), 1).otherwise(0))
     running = order.rowsBetween(Window.unboundedPreceding, 0)
     sessions = starts.withColumn("_sid", F.sum("_new").over(running))
@@ -82,8 +83,11 @@ def account_contact_sessions(activities: DataFrame, gap_days: int = 2) -> DataFr
 
 
 def latest_contact_by_day(activities: DataFrame) -> DataFrame:
-    """Per (account, day): the latest attempt by logged time, then id."""
-    a = activities.where(F.col(KEY).isNotNull())
+    """Per (account, day): the latest attempt by logged time, then id.
+
+    Dealt by activity id, the rows of a hot account are reduced to days in many tasks."""
+    a = dealt(activities.where(F.col(KEY).isNotNull()).select(
+        KEY, "logged_ts", "activity_id", "channel", "agent_id", "activity_date"), "activity_id")
     latest = F.max(F.struct(F.col("logged_ts"), F.col("activity_id"),
                             F.lower(F.trim("channel")).alias("channel"), F.col("agent_id"),
                             F.col("activity_date")))

@@ -1,8 +1,9 @@
 """No task and no driver holds a whole account or all account keys."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from recoverlake.operators import cleanse
+from recoverlake.operators import analytics, cleanse, timeline
 from tests.helpers import D, raw_tables
 
 
@@ -29,3 +30,13 @@ def test_keys_are_those_of_the_clean_accounts(raw):
     silver = cleanse.SilverTables.cleanse(raw)
     assert {r[0] for r in silver.keys.collect()} == {r[0] for r in silver.accounts.select("account_id").collect()} == {"A1", None}
     assert silver.keys.count() == 2
+
+
+def test_attempts_of_one_account_are_reduced_in_many_tasks(spark, raw):
+    activities = cleanse.SilverTables.cleanse(raw).activities
+    found = timeline.distinct_attempts(activities, "account_id")
+    per_task = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(r["count"] for r in per_task) == 400
+    for df in (timeline.latest_contact_by_day(activities), analytics.most_contacted_accounts(activities)):
+        assert "hashpartitioning(activity_id" in plan(df) and "REPARTITION_BY_NUM" in plan(df)
