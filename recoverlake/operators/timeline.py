@@ -106,7 +106,7 @@ def as_of_latest(points: DataFrame, events: DataFrame, value: str) -> DataFrame:
     e = events.select(KEY, "_day", F.lit(0).alias("_is_point"), F.col(value))
     w = (Window.partitionBy(KEY).orderBy("_day", "_is_point")
          .rowsBetween(Window.unboundedPreceding, 0))
-    swept = p.unionByName(e).withColumn(value, F.last(value, ignorenulls=True).over(w))
+    swept = dealt(p.unionByName(e), KEY).withColumn(value, F.last(value, ignorenulls=True).over(w))
     return swept.where(F.col("_is_point") == 1).drop("_is_point")
 
 
