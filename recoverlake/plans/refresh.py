@@ -5,6 +5,7 @@ Layout under an output root::
     <version>/bronze/<table>            raw rows + _ingested_ts + input-order columns
     <version>/silver/<table>_clean      cleansed tables (accounts_clean, ...)
     <version>/silver/<table>_rejected   every rejected row with its reason
+    <version>/silver/unknown_accounts   account ids that rows refer to and no clean account has
     <version>/gold/<kpi>                the five KPI tables
     <version>/gold_csv/<kpi>            the same as headed CSV, if asked for
     _runlog                             one row per completed write and per finished run
@@ -169,20 +170,22 @@ def read_bronze(run: RefreshRun, fmt: str = "parquet") -> RawTables:
 
 
 def write_silver(run: RefreshRun, raw: RawTables, children: list[str]) -> dict[str, int]:
-    """Cleanse the accounts, then each of ``children`` against the stored clean
-    account keys; returns the clean rows per table."""
+    """Cleanse the accounts, then each of ``children`` against the stored list of
+    ids without a clean account; returns the clean rows per table."""
     ts = cleanse.run_timestamp(run.run_ts)
     counts = {"accounts": run.write(cleanse.silver_accounts(raw.accounts, ts), "silver",
                                     SILVER_NAMES["accounts"])}
     keys = cleanse.account_keys(run.read("silver", SILVER_NAMES["accounts"]))
+    run.write(cleanse.unknown_keys([raw.get(t) for t in children], keys), "silver", "unknown_accounts")
+    unknown = run.read("silver", "unknown_accounts")
     written = run.write_many(
-        [(cleanse.silver_child(raw.get(t), t, keys, ts), "silver", SILVER_NAMES[t]) for t in children])
+        [(cleanse.silver_child(raw.get(t), t, None, ts, unknown), "silver", SILVER_NAMES[t]) for t in children])
     return counts | {t: written[SILVER_NAMES[t]] for t in children}
 
 
 def silver_refresh(run: RefreshRun, bronze: RawTables) -> dict[str, tuple[int, int]]:
     """Cleanse bronze into silver; returns (clean, rejected) per table. The rejected
-    rows (:func:`rejected_items`) depend only on bronze and the stored keys, so
+    rows (:func:`rejected_items`) depend only on bronze and the stored ids, so
     they are written alongside the gold tables."""
     counts = write_silver(run, bronze, CLEANSED_TABLES[1:])
     out = {}
@@ -213,9 +216,9 @@ def gold_frames(silver: cleanse.SilverTables) -> dict[str, DataFrame]:
 
 
 def rejected_items(run: RefreshRun, bronze: RawTables) -> list[tuple[DataFrame, str, str]]:
-    """A table to write for each cleansed table's rejected rows, found against the stored keys."""
-    keys = cleanse.account_keys(run.read("silver", SILVER_NAMES["accounts"]))
-    return [(df, "silver", f"{t}_rejected") for t, df in cleanse.rejected_rows(bronze, keys).items()]
+    """A table to write for each cleansed table's rejected rows, found by the stored unknown ids."""
+    unknown = run.read("silver", "unknown_accounts")
+    return [(df, "silver", f"{t}_rejected") for t, df in cleanse.rejected_rows(bronze, None, unknown).items()]
 
 
 def gold_refresh(run: RefreshRun, silver: cleanse.SilverTables,

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recoverlake.operators import analytics, cleanse, timeline
+from recoverlake.session import stored
 from tests.helpers import D, raw_tables
 
 
@@ -40,3 +41,12 @@ def test_attempts_of_one_account_are_reduced_in_many_tasks(spark, raw):
     assert sum(r["count"] for r in per_task) == 400
     for df in (timeline.latest_contact_by_day(activities), analytics.most_contacted_accounts(activities)):
         assert "hashpartitioning(activity_id" in plan(df) and "REPARTITION_BY_NUM" in plan(df)
+
+
+def test_refresh_tells_orphans_apart_without_shuffling_whole_tables(spark, raw):
+    unknown = stored(cleanse.unknown_keys([raw.collection_activities, raw.payments], cleanse.valid_keys(raw.accounts)), "unknown")
+    clean = cleanse.silver_child(raw.collection_activities, "collection_activities", None, cleanse.run_timestamp(), unknown)
+    rejected = cleanse.rejected_rows(raw, None, unknown)["collection_activities"]
+    assert clean.count() == 400 and rejected.count() == 0
+    for df in (clean, rejected):
+        assert "Exchange hashpartitioning" not in plan(df)
