@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from recoverlake.functions.rules import BUCKET_LABELS, MONEY_SUM, debt_age_bucket, money, month_key, norm_label
 from recoverlake.operators.analytics import with_debtor
-from recoverlake.operators.cleanse import above_zero
+from recoverlake.operators.cleanse import above_zero, matches_key
 from recoverlake.operators.kpis import money_sum
+from recoverlake.session import dealt
 from recoverlake.sources.raw import ORDER_COLS
 from recoverlake.sources.schemas import MONEY_COLUMNS
 
@@ -44,8 +45,8 @@ def collections_dashboard_cube(accounts, activities, ptps, payments, settlements
     sums = [F.sum(m).cast(t).alias(m) for m, t in MEASURES.items()]
     attributes = with_debtor(accounts, debtors, ["region"]).select(
         F.col(KEY).alias("_key"), norm_label("region").alias("region"), "debt_age_bucket")
-    per_account = found.groupBy(KEY, "month").agg(*sums)
-    cells = per_account.join(attributes, per_account[KEY].eqNullSafe(attributes["_key"])).groupBy(
+    per_account = dealt(found, KEY).groupBy(KEY, "month").agg(*sums)
+    cells = matches_key(per_account, attributes, "inner").groupBy(
         "month", "region", "debt_age_bucket").agg(*sums)
     split = {"by_month": "month", "by_region": "region", "by_bucket": "debt_age_bucket"}
     return cells.cube(*split.values()).agg(*((F.grouping(c) == 0).alias(name) for name, c in split.items()), *sums).select(

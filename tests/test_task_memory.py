@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from recoverlake.operators import analytics, cleanse, timeline
+from recoverlake.operators import analytics, book, cleanse, timeline
 from recoverlake.session import stored
 from tests.helpers import D, raw_tables
 
@@ -50,3 +50,12 @@ def test_refresh_tells_orphans_apart_without_shuffling_whole_tables(spark, raw):
     assert clean.count() == 400 and rejected.count() == 0
     for df in (clean, rejected):
         assert "Exchange hashpartitioning" not in plan(df)
+
+
+def test_dashboard_sums_meet_accounts_without_sorting(raw):
+    silver = cleanse.SilverTables.cleanse(raw)
+    cube = book.collections_dashboard_cube(silver.accounts, silver.activities, silver.ptps, silver.payments, silver.settlements, raw.debtors)
+    text = plan(cube)
+    assert not [line for line in text.splitlines() if "SortMergeJoin" in line and "account_id" in line]
+    assert "REPARTITION_BY_NUM" in text
+    assert cube.where("not by_month and not by_region and not by_bucket").first()["contacts"] == 400
