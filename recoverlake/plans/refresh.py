@@ -6,6 +6,7 @@ Layout under an output root::
     <version>/silver/<table>_clean      cleansed tables (accounts_clean, ...)
     <version>/silver/<table>_rejected   every rejected row with its reason
     <version>/silver/unknown_accounts   account ids that rows refer to and no clean account has
+    <version>/silver/repeated_accounts  account ids with more than one valid row
     <version>/gold/<kpi>                the five KPI tables
     <version>/gold_csv/<kpi>            the same as headed CSV, if asked for
     _runlog                             one row per completed write and per finished run
@@ -216,9 +217,10 @@ def gold_frames(silver: cleanse.SilverTables) -> dict[str, DataFrame]:
 
 
 def rejected_items(run: RefreshRun, bronze: RawTables) -> list[tuple[DataFrame, str, str]]:
-    """A table to write for each cleansed table's rejected rows, found by the stored unknown ids."""
-    unknown = run.read("silver", "unknown_accounts")
-    return [(df, "silver", f"{t}_rejected") for t, df in cleanse.rejected_rows(bronze, None, unknown).items()]
+    """A table to write for each cleansed table's rejected rows, found by the stored unknown and repeated ids."""
+    run.write(cleanse.repeated_keys(bronze.accounts), "silver", "repeated_accounts")
+    listed = [run.read("silver", name) for name in ("unknown_accounts", "repeated_accounts")]
+    return [(df, "silver", f"{t}_rejected") for t, df in cleanse.rejected_rows(bronze, None, *listed).items()]
 
 
 def gold_refresh(run: RefreshRun, silver: cleanse.SilverTables,

@@ -59,3 +59,18 @@ def test_dashboard_sums_meet_accounts_without_sorting(raw):
     assert not [line for line in text.splitlines() if "SortMergeJoin" in line and "account_id" in line]
     assert "REPARTITION_BY_NUM" in text
     assert cube.where("not by_month and not by_region and not by_bucket").first()["contacts"] == 400
+
+
+def test_only_accounts_that_may_be_rejected_are_shuffled(spark):
+    """Made-up accounts: repeated, without an id, without a valid balance."""
+    rows = [("A1", 10.0, "DBT1"), ("A1", 12.0, "DBT2"), ("A1", -3.0, "DBT3"), (None, 5.0, "DBT4"), (None, 6.0, "DBT5"), ("A2", None, "DBT6"), ("A3", 7.0, "DBT7")]
+    raw = raw_tables(spark, accounts=(rows, ["account_id", "original_balance", "debtor_id"]))
+    repeated = stored(cleanse.repeated_keys(raw.accounts), "repeated")
+    assert {r[0] for r in repeated.collect()} == {"A1", None}
+    keys = cleanse.valid_keys(raw.accounts)
+    rejected = cleanse.rejected_rows(raw, None, keys.limit(0), repeated)["accounts"]
+    expected = {("DBT2", "duplicate_key"), ("DBT3", "bad_amount"), ("DBT5", "duplicate_key"), ("DBT6", "bad_amount")}
+    for df in (rejected, cleanse.rejected_rows(raw, keys)["accounts"]):
+        assert sorted((r["debtor_id"], r["reject_reason"]) for r in df.collect()) == sorted(expected)
+    text = plan(rejected)
+    assert text.index("Exchange hashpartitioning") < text.index("_again")  # the plan reads from the last step to the first
