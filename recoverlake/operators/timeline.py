@@ -50,8 +50,12 @@ def _day_number(c) -> Column:
 
 def contact_frequency_breach(activities: DataFrame, limit: int = 3, span_days: int = 7) -> DataFrame:
     """(account, window_start) where attempts in [start, start + span - 1]
-    exceed ``limit``; one candidate start per day with an attempt."""
-    a = distinct_attempts(activities, KEY, "activity_date").where(F.col(KEY).isNotNull())
+    exceed ``limit``; one candidate start per day with an attempt.
+
+    Copies of an attempt have its account and day, so dealt by these, attempts are
+    made distinct and counted in the same task."""
+    a = dealt(activities.where(F.col(KEY).isNotNull()).select("activity_id", KEY, "activity_date"),
+              KEY, "activity_date").distinct()
     daily = a.groupBy(KEY, "activity_date").agg(F.count(F.lit(1)).alias("_n"))
     w = (Window.partitionBy(KEY).orderBy(_day_number("activity_date"))
          .rangeBetween(0, span_days - 1))

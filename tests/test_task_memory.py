@@ -74,3 +74,14 @@ def test_only_accounts_that_may_be_rejected_are_shuffled(spark):
         assert sorted((r["debtor_id"], r["reject_reason"]) for r in df.collect()) == sorted(expected)
     text = plan(rejected)
     assert text.index("Exchange hashpartitioning") < text.index("_again")  # the plan reads from the last step to the first
+
+
+def test_attempts_are_counted_per_day_where_their_copies_are_removed(spark):
+    """Made-up attempts: four on two days, one of them sent twice, and one without an account."""
+    rows = [("T1", "A1", D(2024, 1, 1)), ("T1", "A1", D(2024, 1, 1)), ("T2", "A1", D(2024, 1, 1)), ("T3", "A1", D(2024, 1, 7)),
+            ("T4", "A1", D(2024, 1, 7)), ("T5", None, D(2024, 1, 1))]
+    attempts = raw_tables(spark, collection_activities=(rows, ["activity_id", "account_id", "activity_date"])).collection_activities
+    found = timeline.contact_frequency_breach(attempts)
+    dealt = [line for line in plan(found).splitlines() if "Exchange" in line and "activity_date" in line]
+    assert len(dealt) == 1 and "REPARTITION_BY_NUM" in dealt[0]
+    assert [tuple(r) for r in found.collect()] == [("A1", D(2024, 1, 1), 4)]
