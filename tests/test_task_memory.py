@@ -85,3 +85,13 @@ def test_attempts_are_counted_per_day_where_their_copies_are_removed(spark):
     dealt = [line for line in plan(found).splitlines() if "Exchange" in line and "activity_date" in line]
     assert len(dealt) == 1 and "REPARTITION_BY_NUM" in dealt[0]
     assert [tuple(r) for r in found.collect()] == [("A1", D(2024, 1, 1), 4)]
+
+
+def test_account_sums_meet_accounts_in_all_partitions(spark):
+    """Made-up payments of an account without an id and of one whose id is empty."""
+    raw = raw_tables(spark, accounts=([("", 10.0), (None, 5.0), ("A1", 7.0)], ["account_id", "original_balance"]),
+                     payments=([("P1", "", 1.0), ("P2", None, 2.0), ("P3", None, 2.0)], ["payment_id", "account_id", "amount"]))
+    s = cleanse.SilverTables.cleanse(raw)
+    facts = analytics.account_facts(s.accounts, s.activities, s.ptps, s.payments, s.settlements)
+    assert {r["account_id"]: float(r["paid"]) for r in facts.collect()} == {"": 1.0, None: 4.0, "A1": 0.0}
+    assert "REPARTITION_BY_NUM" in plan(facts)
