@@ -19,8 +19,10 @@ def shared_buckets(members: DataFrame, block_rows: int, block_size: int) -> Data
     compare). Of buckets with exactly the same nodes, only the one with the
     smallest number is kept. ``blocks`` is the number of parts to deal the bucket
     into so that none holds many more than ``block_rows`` nodes or ``block_size``.
+    Rows are shuffled before they are counted: most buckets hold one node, and their
+    checksums would take more space than the rows.
     """
-    found = members.groupBy("bucket").agg(
+    found = members.select("bucket", "node", "size").repartition("bucket").groupBy("bucket").agg(
         F.count("*").alias("n"), F.sum("size").alias("size"),
         F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).where("n > 1")
     blocks = F.greatest(F.ceil(F.col("n") / block_rows), F.ceil(F.col("size") / block_size))

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
-from recoverlake.llm import lines
+from recoverlake.llm import buckets, lines
 from recoverlake.llm.components import connected_components
 from recoverlake.llm.lines import without_repeated_lines
 from recoverlake.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -178,6 +178,15 @@ def test_large_group_of_near_copies_leaves_one_line(spark, monkeypatch):
     assert [r["doc_id"] for r in left] == [0]
 
 
+def test_bucket_rows_are_shuffled_before_they_are_counted(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(buckets, "saved", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    members = spark.createDataFrame([(1, 7, 1), (2, 7, 1), (1, 8, 1), (2, 8, 1), (3, 9, 1)], "node long, bucket long, size int")
+    assert sorted(map(tuple, buckets.shared_buckets(members, 10, 10).collect())) == [(7, 1, 1), (7, 1, 2)]
+    below = plans[0].split("Exchange hashpartitioning(bucket", 1)[1]
+    assert "Aggregate" not in below  # sums of a bucket with one node take more space than its row
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(documents).count() == without_repeated_lines(documents).count() == 0
