@@ -178,7 +178,7 @@ def write_silver(run: RefreshRun, raw: RawTables, children: list[str]) -> dict[s
                                     SILVER_NAMES["accounts"])}
     keys = cleanse.account_keys(run.read("silver", SILVER_NAMES["accounts"]))
     run.write(cleanse.unknown_keys([raw.get(t) for t in children], keys), "silver", "unknown_accounts")
-    unknown = run.read("silver", "unknown_accounts")
+    unknown = cleanse.id_list(run.read("silver", "unknown_accounts"))
     written = run.write_many(
         [(cleanse.silver_child(raw.get(t), t, None, ts, unknown), "silver", SILVER_NAMES[t]) for t in children])
     return counts | {t: written[SILVER_NAMES[t]] for t in children}
@@ -219,7 +219,7 @@ def gold_frames(silver: cleanse.SilverTables) -> dict[str, DataFrame]:
 def rejected_items(run: RefreshRun, bronze: RawTables) -> list[tuple[DataFrame, str, str]]:
     """A table to write for each cleansed table's rejected rows, found by the stored unknown and repeated ids."""
     run.write(cleanse.repeated_keys(bronze.accounts), "silver", "repeated_accounts")
-    listed = [run.read("silver", name) for name in ("unknown_accounts", "repeated_accounts")]
+    listed = [cleanse.id_list(run.read("silver", name)) for name in ("unknown_accounts", "repeated_accounts")]
     return [(df, "silver", f"{t}_rejected") for t, df in cleanse.rejected_rows(bronze, None, *listed).items()]
 
 

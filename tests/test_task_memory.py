@@ -1,10 +1,15 @@
 """No task and no driver holds a whole account or all account keys."""
 
+import datetime as dt
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from recoverlake.operators import analytics, book, cleanse, timeline
+from recoverlake.plans import refresh
 from recoverlake.session import stored
+from recoverlake.sources.schemas import CLEANSED_TABLES
 from tests.helpers import D, raw_tables
 
 
@@ -52,6 +57,25 @@ def test_refresh_tells_orphans_apart_without_shuffling_whole_tables(spark, raw):
         assert "Exchange hashpartitioning" not in plan(df)
 
 
+def test_id_lists_above_the_byte_limit_do_not_shuffle_whole_tables(spark, raw, monkeypatch):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1b")
+    try:
+        run = refresh.RefreshRun(spark, tempfile.mkdtemp(prefix="recoverlake-lists-"), dt.datetime(2026, 6, 1))
+        written = {}
+        write = refresh.RefreshRun.write_many
+        monkeypatch.setattr(refresh.RefreshRun, "write_many", lambda self, items: written.update(
+            {table: plan(df) for df, _, table in items}) or write(self, items))
+        refresh.write_silver(run, raw, CLEANSED_TABLES[1:])
+        written |= {table: plan(df) for df, _, table in refresh.rejected_items(run, raw)}
+    finally:
+        spark.conf.set(limit, before)
+    for table in CLEANSED_TABLES[1:]:
+        for name in (refresh.SILVER_NAMES[table], f"{table}_rejected"):
+            assert "BroadcastHashJoin" in written[name] and "Exchange hashpartitioning" not in written[name], name
+
+
 def test_dashboard_sums_meet_accounts_without_sorting(raw):
     silver = cleanse.SilverTables.cleanse(raw)
     cube = book.collections_dashboard_cube(silver.accounts, silver.activities, silver.ptps, silver.payments, silver.settlements, raw.debtors)
